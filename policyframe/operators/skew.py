@@ -47,3 +47,21 @@ def replicate_rows(df: DataFrame, copies: str = "_copies", chunk: int = REPLICAT
         .drop("_chunk")
     )
     return small.unionByName(large).drop("_replica", copies)
+
+
+def salted_join(
+    big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner", salts: int = 64
+) -> DataFrame:
+    """Join on a low-cardinality key without sending each key to a single task.
+
+    Rows of ``big`` get a seeded pseudo-random salt in ``[0, salts)`` (so even
+    exact copies of one row spread out); each row of ``small`` is repeated
+    once per salt.  Every key is then spread over ``salts`` tasks, whatever
+    its size, at the cost of ``salts`` copies of the small side.  The join
+    result does not depend on which salt a row gets, only the spread does.
+    ``how`` is 'inner' or 'left' (``big`` on the left).
+    """
+    salted_big = big.withColumn("_salt", F.floor(F.rand(seed=7) * salts).cast("long"))
+    every_salt = F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
+    salted_small = small.withColumn("_salt", F.explode(every_salt))
+    return salted_big.join(salted_small, [*on, "_salt"], how).drop("_salt")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from policyframe.operators import billing, history, marts, quality, reports
 from policyframe.plans.models import build_models
 from policyframe.sources.book import read_book
 
@@ -115,3 +116,220 @@ def product_dimension(spark: SparkSession, root: str) -> DataFrame:
 def coverage_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Distinct coverage terms."""
     return _models(spark, root).coverage_dimension
+
+
+# Status history analyses
+
+
+def status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """One row per status change that has a predecessor."""
+    return history.status_transitions(_models(spark, root).stage_status_history)
+
+
+def monthly_status_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Status transitions per month and (from, to) pair."""
+    return reports.monthly_status_flows(status_transitions(spark, root))
+
+
+def status_as_of(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """Status periods that contain ``day`` (default today)."""
+    return history.status_as_of(_models(spark, root).status_periods, day)
+
+
+def status_known_at(spark: SparkSession, root: str, moment=None) -> DataFrame:
+    """Each policy's status as known at ``moment`` (default now)."""
+    return history.status_known_at(_models(spark, root).stage_status_history, moment)
+
+
+def policy_status_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Policies whose stored status differs from their newest history status."""
+    m = _models(spark, root)
+    return reports.policy_status_mismatch(m.stage_policies, m.stage_status_history)
+
+
+def active_past_expiry(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Policies still active although expired before ``as_of`` (default today)."""
+    m = _models(spark, root)
+    return reports.active_past_expiry(m.stage_policies, m.stage_status_history, as_of)
+
+
+# Active book analyses
+
+
+def portfolio_summary_yearly(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Yearly KPIs per product and insured segment."""
+    m = _models(spark, root, as_of)
+    return marts.portfolio_summary_yearly(m.latest_status, m.stage_premiums, m.stage_claims, m.active_portfolio)
+
+
+def active_book_segments(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Policies and insured persons per segment of the active book."""
+    return reports.active_book_segments(_models(spark, root, as_of).active_portfolio)
+
+
+def coverage_count(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Coverages per active policy."""
+    return reports.coverage_count(_models(spark, root, as_of).coverage_summary)
+
+
+def coverage_type_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Coverage analysis per coverage type over the active book."""
+    return reports.coverage_type_summary(_models(spark, root, as_of).coverage_summary)
+
+
+def policy_month_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Premiums and claims per active policy-month, claim-only months included."""
+    m = _models(spark, root)
+    return reports.policy_month_totals(m.latest_status, m.stage_premiums, m.stage_claims)
+
+
+def dropped_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Active claims in months without premium, left out of the monthly summary."""
+    m = _models(spark, root)
+    return reports.dropped_claims(m.active_claims, m.stage_premiums)
+
+
+def approx_segment_policy_count(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Sketch-based monthly paying-policy counts per segment."""
+    m = _models(spark, root, as_of)
+    return reports.approx_segment_policy_count(
+        m.latest_status, m.stage_premiums, m.stage_claims, m.active_portfolio
+    )
+
+
+def kpi_reconciliation(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Monthly reconciliation of active money with the summary and its dropped claims."""
+    m = _models(spark, root, as_of)
+    return reports.kpi_reconciliation(m.latest_status, m.stage_premiums, m.stage_claims, m.portfolio_summary)
+
+
+# Whole-book analyses
+
+
+def claims_outside_term(spark: SparkSession, root: str) -> DataFrame:
+    """Claims dated outside their policy's term."""
+    m = _models(spark, root)
+    return reports.claims_outside_term(m.stage_claims, m.stage_policies)
+
+
+def cohort_loss_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Loss ratio per product and issue-year cohort."""
+    m = _models(spark, root)
+    return reports.cohort_loss_ratio(m.stage_policies, m.stage_premiums, m.stage_claims)
+
+
+def product_year_premium(spark: SparkSession, root: str) -> DataFrame:
+    """Premium per product and recorded payment year."""
+    m = _models(spark, root)
+    return reports.product_year_premium(m.stage_policies, m.stage_premiums)
+
+
+def product_year_loss_ratio(spark: SparkSession, root: str, low: float = 0.85, high: float = 1.05) -> DataFrame:
+    """Loss ratio per product-year flagged against the band [low, high]."""
+    m = _models(spark, root)
+    return reports.product_year_loss_ratio(
+        reports.product_year_premium(m.stage_policies, m.stage_premiums),
+        reports.product_year_claims(m.stage_policies, m.stage_claims),
+        low,
+        high,
+    )
+
+
+def expand_coverage_templates(spark: SparkSession, root: str) -> DataFrame:
+    """Each policy with the coverage set of its product, from the observed catalogue."""
+    m = _models(spark, root)
+    catalogue = reports.coverage_catalogue(m.stage_policies, m.stage_coverages)
+    return reports.expand_coverage_templates(m.stage_policies, catalogue)
+
+
+# Months in force
+
+
+def billing_calendar(spark: SparkSession, root: str, first=billing.DEFAULT_FIRST, last=billing.DEFAULT_LAST) -> DataFrame:
+    """Policy-months that an active period overlaps within [first, last]."""
+    return billing.billing_calendar(_models(spark, root).status_periods, first, last)
+
+
+def monthly_in_force(spark: SparkSession, root: str, first=billing.DEFAULT_FIRST, last=billing.DEFAULT_LAST) -> DataFrame:
+    """Policies in force per month of [first, last]."""
+    return billing.monthly_in_force(billing_calendar(spark, root, first, last))
+
+
+def missing_premium_months(
+    spark: SparkSession, root: str, first=billing.DEFAULT_FIRST, last=billing.DEFAULT_LAST
+) -> DataFrame:
+    """Policy-months in force without a payment."""
+    return billing.missing_premium_months(
+        billing_calendar(spark, root, first, last), _models(spark, root).stage_premiums
+    )
+
+
+# Data quality
+
+
+def _relations(spark: SparkSession, root: str, as_of=None) -> dict[str, DataFrame]:
+    book = read_book(spark, root)
+    models = build_models(book, as_of)
+    return {**dict(book.items()), **dict(models.items())}
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of the staging models' declared not-null columns."""
+    return quality.check_not_null(_relations(spark, root))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated values of the staging models' declared unique columns."""
+    return quality.check_unique(_relations(spark, root))
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Status and gender values outside the accepted lists."""
+    return quality.check_accepted_values(_relations(spark, root))
+
+
+def check_unique_combination(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated (policy_id, coverage_id) pairs among coverages."""
+    return quality.check_unique_combination(_models(spark, root).stage_coverages)
+
+
+def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Premium and claim rows whose policy is unknown."""
+    m = _models(spark, root)
+    return quality.check_relationships(m.stage_premiums, m.stage_claims, m.stage_policies)
+
+
+def check_end_after_start(spark: SparkSession, root: str) -> DataFrame:
+    """History rows and periods ending before they start."""
+    m = _models(spark, root)
+    return quality.check_end_after_start(m.stage_status_history, m.status_periods, m.latest_status)
+
+
+def check_expiry_after_effective(spark: SparkSession, root: str) -> DataFrame:
+    """Policies expiring before they take effect."""
+    return quality.check_expiry_after_effective(_models(spark, root).stage_policies)
+
+
+def check_updated_after_effective(spark: SparkSession, root: str) -> DataFrame:
+    """Policies last updated before their effective day."""
+    return quality.check_updated_after_effective(_models(spark, root).stage_policies)
+
+
+def quality_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """All 117 declared checks over raw tables and models."""
+    return quality.quality_report(_relations(spark, root, as_of))
+
+
+def source_freshness(spark: SparkSession, root: str, now=None, column: str = "updated_at") -> DataFrame:
+    """Staleness of the policies source against 24 and 48 hours."""
+    return quality.source_freshness(read_book(spark, root).policies, now, column)
+
+
+def unlinked_references(spark: SparkSession, root: str) -> DataFrame:
+    """Orphan and NULL references over the six links of the book."""
+    return quality.unlinked_references(dict(read_book(spark, root).items()))
+
+
+def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct rows and repeated keys per raw table."""
+    return quality.duplicate_row_report(dict(read_book(spark, root).items()))

@@ -181,3 +181,317 @@ PRODUCT_DIMENSION = _with(_STAGING) + "SELECT DISTINCT product_id, product_name,
 COVERAGE_DIMENSION = _with(_STAGING) + """
 SELECT DISTINCT coverage_id, coverage_type, coverage_limit, deductible AS coverage_deductible
 FROM stage_coverages"""
+
+_COVERAGE_SUMMARY = """
+coverage_summary AS (
+    SELECT c.policy_id, c.coverage_id, c.coverage_type, c.coverage_limit,
+           c.deductible AS coverage_deductible, p.product_id, p.insured_gender,
+           p.insured_region, p.insured_age_group
+    FROM active_coverages c LEFT JOIN active_portfolio p ON c.policy_id = p.policy_id)"""
+
+_SUMMARY = """
+portfolio_summary AS (
+    SELECT product_id, insured_gender, insured_region, insured_age_group, year, month,
+           count(DISTINCT policy_id) AS policy_count, sum(premium_amount) AS total_premium,
+           sum(claim_amount) AS total_claim, sum(claim_count) AS claim_count
+    FROM summary_rows GROUP BY 1, 2, 3, 4, 5, 6)"""
+
+_TRANSITIONS = """
+chained AS (
+    SELECT policy_id, status, start_date,
+           lag(status) OVER w AS from_status, row_number() OVER w AS rn
+    FROM stage_status_history
+    WINDOW w AS (PARTITION BY policy_id
+                 ORDER BY start_date ASC NULLS LAST, updated_at ASC NULLS LAST,
+                          status ASC NULLS LAST, end_date ASC NULLS LAST)),
+status_transitions AS (
+    SELECT policy_id, from_status, status AS to_status, start_date AS transition_date
+    FROM chained WHERE rn > 1)"""
+
+_DROPPED = """
+dropped_claims AS (
+    SELECT c.* FROM active_claims c
+    WHERE NOT EXISTS (
+        SELECT 1 FROM active_premiums p
+        WHERE p.policy_id = c.policy_id AND p.premium_year = c.claim_year
+          AND p.premium_month = c.claim_month))"""
+
+_BILLING = """
+clipped AS (
+    SELECT policy_id, greatest(start_date, DATE '2023-01-01') AS s,
+           least(coalesce(end_date, DATE '2025-12-31'), DATE '2025-12-31') AS e
+    FROM status_periods
+    WHERE policy_status = 'active' AND start_date IS NOT NULL),
+billing_calendar AS (
+    SELECT DISTINCT policy_id, CAST(year(m) AS INTEGER) AS year, CAST(month(m) AS INTEGER) AS month
+    FROM (SELECT policy_id,
+                 unnest(generate_series(CAST(date_trunc('month', s) AS TIMESTAMP),
+                                        CAST(date_trunc('month', e) AS TIMESTAMP),
+                                        INTERVAL 1 MONTH)) AS m
+          FROM clipped WHERE e >= s))"""
+
+_PRODUCT_YEAR_PREMIUM = """
+product_year_premium AS (
+    SELECT pol.product_id, pr.active_year AS year, CAST(sum(pr.amount) AS BIGINT) AS total_premium
+    FROM stage_premiums pr JOIN stage_policies pol ON pr.policy_id = pol.policy_id
+    GROUP BY 1, 2)"""
+
+STATUS_TRANSITIONS = _with(_STAGING, _TRANSITIONS) + "SELECT * FROM status_transitions"
+
+MONTHLY_STATUS_FLOWS = _with(_STAGING, _TRANSITIONS) + """
+SELECT CAST(year(transition_date) AS INTEGER) AS year, CAST(month(transition_date) AS INTEGER) AS month,
+       from_status, to_status, CAST(count(*) AS BIGINT) AS transitions
+FROM status_transitions GROUP BY 1, 2, 3, 4"""
+
+STATUS_AS_OF = _with(_STAGING, _PERIODS) + """
+SELECT policy_id, policy_status, start_date, end_date, updated_at FROM status_periods
+WHERE start_date <= current_date AND (end_date IS NULL OR current_date <= end_date)"""
+
+STATUS_KNOWN_AT = _with(_STAGING) + """
+SELECT policy_id, status AS policy_status, start_date, end_date, updated_at FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY policy_id
+        ORDER BY updated_at DESC NULLS LAST, start_date DESC NULLS LAST,
+                 status DESC NULLS LAST, end_date DESC NULLS LAST) AS rn
+    FROM stage_status_history WHERE updated_at <= current_localtimestamp())
+WHERE rn = 1"""
+
+POLICY_STATUS_MISMATCH = _with(_STAGING, _LATEST) + """
+SELECT p.policy_id, p.status AS stored_status, k.status AS latest_status, k.start_date AS latest_start_date
+FROM stage_policies p JOIN picked k ON p.policy_id = k.policy_id
+WHERE p.status IS DISTINCT FROM k.status"""
+
+ACTIVE_PAST_EXPIRY = _with(_STAGING, _LATEST) + """
+SELECT p.policy_id, p.product_id, p.effective_date, p.expiry_date,
+       CAST(date_diff('day', p.expiry_date, current_date) AS INTEGER) AS days_past_expiry
+FROM stage_policies p JOIN picked k ON p.policy_id = k.policy_id
+WHERE k.status = 'active' AND p.expiry_date < current_date"""
+
+ACTIVE_BOOK_SEGMENTS = _with(*_CORE) + """
+SELECT product_id, insured_gender, insured_region, insured_age_group,
+       CAST(count(DISTINCT policy_id) AS BIGINT) AS policy_count,
+       CAST(count(DISTINCT insured_id) AS BIGINT) AS insured_count
+FROM active_portfolio GROUP BY 1, 2, 3, 4"""
+
+COVERAGE_COUNT = _with(*_CORE, _COVERAGE_SUMMARY) + """
+SELECT policy_id, CAST(count(coverage_id) AS BIGINT) AS coverage_count FROM coverage_summary GROUP BY 1"""
+
+COVERAGE_TYPE_SUMMARY = _with(*_CORE, _COVERAGE_SUMMARY) + """
+SELECT coverage_type, CAST(count(DISTINCT policy_id) AS BIGINT) AS policy_count,
+       CAST(count(*) AS BIGINT) AS coverage_rows, CAST(sum(coverage_limit) AS BIGINT) AS total_limit,
+       CAST(avg(coverage_deductible) AS DOUBLE) AS mean_deductible
+FROM coverage_summary WHERE coverage_id IS NOT NULL GROUP BY 1"""
+
+POLICY_MONTH_TOTALS = _with(*_CORE) + """
+, pm AS (
+    SELECT policy_id, premium_year AS year, premium_month AS month,
+           sum(premium_amount) AS premium_total, count(*) AS premium_rows
+    FROM active_premiums GROUP BY 1, 2, 3),
+cm AS (
+    SELECT policy_id, claim_year AS year, claim_month AS month,
+           sum(claim_amount) AS claim_total, count(*) AS claim_count
+    FROM active_claims GROUP BY 1, 2, 3)
+SELECT coalesce(pm.policy_id, cm.policy_id) AS policy_id,
+       CASE WHEN pm.policy_id IS NOT NULL THEN pm.year ELSE cm.year END AS year,
+       CASE WHEN pm.policy_id IS NOT NULL THEN pm.month ELSE cm.month END AS month,
+       CAST(pm.premium_total AS BIGINT) AS premium_total,
+       CAST(coalesce(pm.premium_rows, 0) AS BIGINT) AS premium_rows,
+       CAST(cm.claim_total AS DOUBLE) AS claim_total,
+       CAST(coalesce(cm.claim_count, 0) AS BIGINT) AS claim_count
+FROM pm FULL OUTER JOIN cm
+  ON pm.policy_id = cm.policy_id AND pm.year IS NOT DISTINCT FROM cm.year
+ AND pm.month IS NOT DISTINCT FROM cm.month"""
+
+DROPPED_CLAIMS = _with(*_CORE, _DROPPED) + "SELECT * FROM dropped_claims"
+
+KPI_RECONCILIATION = _with(*_CORE, _SUMMARY_ROWS, _SUMMARY, _DROPPED) + """
+, months AS (
+    SELECT premium_year AS year, premium_month AS month FROM active_premiums
+    UNION SELECT claim_year, claim_month FROM active_claims),
+pin AS (SELECT premium_year AS year, premium_month AS month, sum(premium_amount) AS v
+        FROM active_premiums GROUP BY 1, 2),
+cin AS (SELECT claim_year AS year, claim_month AS month, sum(claim_amount) AS v
+        FROM active_claims GROUP BY 1, 2),
+rep AS (SELECT year, month, sum(total_premium) AS p, sum(total_claim) AS c
+        FROM portfolio_summary GROUP BY 1, 2),
+dro AS (SELECT claim_year AS year, claim_month AS month, sum(claim_amount) AS v
+        FROM dropped_claims GROUP BY 1, 2)
+SELECT m.year, m.month,
+       CAST(coalesce(pin.v, 0) AS BIGINT) AS premium_in,
+       CAST(coalesce(rep.p, 0) AS BIGINT) AS premium_reported,
+       CAST(coalesce(cin.v, 0) AS DOUBLE) AS claim_in,
+       CAST(coalesce(rep.c, 0) AS DOUBLE) AS claim_reported,
+       CAST(coalesce(dro.v, 0) AS DOUBLE) AS claim_dropped
+FROM months m
+LEFT JOIN pin ON m.year IS NOT DISTINCT FROM pin.year AND m.month IS NOT DISTINCT FROM pin.month
+LEFT JOIN cin ON m.year IS NOT DISTINCT FROM cin.year AND m.month IS NOT DISTINCT FROM cin.month
+LEFT JOIN rep ON m.year IS NOT DISTINCT FROM rep.year AND m.month IS NOT DISTINCT FROM rep.month
+LEFT JOIN dro ON m.year IS NOT DISTINCT FROM dro.year AND m.month IS NOT DISTINCT FROM dro.month"""
+
+CLAIMS_OUTSIDE_TERM = _with(_STAGING) + """
+SELECT c.claim_id, c.policy_id, c.claim_date, p.effective_date, p.expiry_date,
+       CASE WHEN c.claim_date < p.effective_date THEN 'before' ELSE 'after' END AS position
+FROM stage_claims c JOIN stage_policies p ON c.policy_id = p.policy_id
+WHERE c.claim_date < p.effective_date OR c.claim_date > p.expiry_date"""
+
+COHORT_LOSS_RATIO = _with(_STAGING) + """
+, pp AS (SELECT policy_id, sum(amount) AS s FROM stage_premiums GROUP BY 1),
+cc AS (SELECT policy_id, sum(claim_amount) AS s FROM stage_claims GROUP BY 1),
+totals AS (
+    SELECT p.product_id, CAST(year(p.effective_date) AS INTEGER) AS issue_year,
+           CAST(count(DISTINCT p.policy_id) AS BIGINT) AS policy_count,
+           CAST(sum(coalesce(pp.s, 0)) AS BIGINT) AS total_premium,
+           CAST(sum(coalesce(cc.s, 0)) AS DOUBLE) AS total_claim
+    FROM stage_policies p
+    LEFT JOIN pp ON p.policy_id = pp.policy_id
+    LEFT JOIN cc ON p.policy_id = cc.policy_id
+    GROUP BY 1, 2)
+SELECT *, total_claim / nullif(total_premium, 0) AS loss_ratio FROM totals"""
+
+PRODUCT_YEAR_PREMIUM = _with(_STAGING, _PRODUCT_YEAR_PREMIUM) + "SELECT * FROM product_year_premium"
+
+PRODUCT_YEAR_LOSS_RATIO = _with(_STAGING, _PRODUCT_YEAR_PREMIUM) + """
+, cl AS (
+    SELECT pol.product_id, CAST(year(c.claim_date) AS INTEGER) AS year, sum(c.claim_amount) AS total_claim
+    FROM stage_claims c JOIN stage_policies pol ON c.policy_id = pol.policy_id GROUP BY 1, 2),
+rows_ AS (
+    SELECT r.product_id, r.year, r.total_premium,
+           CAST(coalesce(cl.total_claim, 0) AS DOUBLE) AS total_claim
+    FROM product_year_premium r
+    LEFT JOIN cl ON r.product_id = cl.product_id AND r.year = cl.year
+    WHERE r.total_premium <> 0)
+SELECT *, total_claim / total_premium AS loss_ratio,
+       (total_claim / total_premium BETWEEN 0.85 AND 1.05) AS in_band
+FROM rows_"""
+
+EXPAND_COVERAGE_TEMPLATES = _with(_STAGING) + """
+, catalogue AS (
+    SELECT DISTINCT p.product_id, c.coverage_id
+    FROM stage_coverages c JOIN stage_policies p ON c.policy_id = p.policy_id
+    WHERE p.product_id IS NOT NULL AND c.coverage_id IS NOT NULL)
+SELECT p.policy_id, p.product_id, k.coverage_id
+FROM stage_policies p JOIN catalogue k ON p.product_id = k.product_id"""
+
+BILLING_CALENDAR = _with(_STAGING, _PERIODS, _BILLING) + "SELECT * FROM billing_calendar"
+
+MONTHLY_IN_FORCE = _with(_STAGING, _PERIODS, _BILLING) + """
+SELECT year, month, CAST(count(DISTINCT policy_id) AS BIGINT) AS policy_count
+FROM billing_calendar GROUP BY 1, 2"""
+
+MISSING_PREMIUM_MONTHS = _with(_STAGING, _PERIODS, _BILLING) + """
+SELECT b.policy_id, b.year, b.month FROM billing_calendar b
+WHERE NOT EXISTS (
+    SELECT 1 FROM stage_premiums p
+    WHERE p.policy_id = b.policy_id AND p.payment_date IS NOT NULL
+      AND year(p.payment_date) = b.year AND month(p.payment_date) = b.month)"""
+
+
+# Data checks: the staging columns declared not-null and unique, and the accepted values.
+_NOT_NULL_COLUMNS = {
+    "stage_policies": ["policy_id", "insured_id", "product_id", "status", "effective_date", "expiry_date", "updated_at"],
+    "stage_status_history": ["policy_id", "status", "start_date", "updated_at"],
+    "stage_insureds": ["insured_id", "name", "gender", "birth_date", "region"],
+    "stage_products": ["product_id", "product_name", "renewal_flag"],
+    "stage_coverages": ["policy_id", "coverage_id", "coverage_type", "coverage_limit", "deductible"],
+    "stage_premiums": ["premium_id", "policy_id", "amount", "payment_date", "payment_method", "active_year"],
+    "stage_claims": ["claim_id", "policy_id", "claim_amount", "claim_date", "claim_type", "claim_status"],
+}
+_UNIQUE_COLUMNS = [
+    ("stage_policies", "policy_id"),
+    ("stage_insureds", "insured_id"),
+    ("stage_products", "product_id"),
+    ("stage_premiums", "premium_id"),
+    ("stage_claims", "claim_id"),
+]
+_STATUSES = "('active', 'cancelled', 'expired', 'pending')"
+_GENDERS = "('M', 'F', 'Other')"
+
+CHECK_NOT_NULL = _with(_STAGING) + "\nUNION ALL\n".join(
+    f"SELECT '{rel}' AS relation, '{col}' AS column_name, "
+    f"CAST(count(*) FILTER (WHERE {col} IS NULL) AS BIGINT) AS null_rows FROM {rel}"
+    for rel, cols in _NOT_NULL_COLUMNS.items()
+    for col in cols
+)
+
+CHECK_UNIQUE = _with(_STAGING) + "\nUNION ALL\n".join(
+    f"SELECT '{rel}' AS relation, '{col}' AS column_name, CAST({col} AS VARCHAR) AS value, "
+    f"CAST(count(*) AS BIGINT) AS occurrences FROM {rel} WHERE {col} IS NOT NULL "
+    f"GROUP BY {col} HAVING count(*) > 1"
+    for rel, col in _UNIQUE_COLUMNS
+)
+
+CHECK_ACCEPTED_VALUES = _with(_STAGING) + "\nUNION ALL\n".join(
+    f"SELECT '{rel}' AS relation, '{col}' AS column_name, {col} AS value, "
+    f"CAST(count(*) AS BIGINT) AS occurrences FROM {rel} WHERE {col} NOT IN {values} GROUP BY {col}"
+    for rel, col, values in (
+        ("stage_policies", "status", _STATUSES),
+        ("stage_status_history", "status", _STATUSES),
+        ("stage_insureds", "gender", _GENDERS),
+    )
+)
+
+CHECK_UNIQUE_COMBINATION = _with(_STAGING) + """
+SELECT policy_id, coverage_id, CAST(count(*) AS BIGINT) AS occurrences
+FROM stage_coverages GROUP BY 1, 2 HAVING count(*) > 1"""
+
+CHECK_RELATIONSHIPS = _with(_STAGING) + """
+SELECT 'stage_premiums' AS relation, premium_id AS child_id, policy_id FROM stage_premiums c
+WHERE policy_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stage_policies p WHERE p.policy_id = c.policy_id)
+UNION ALL
+SELECT 'stage_claims', claim_id, policy_id FROM stage_claims c
+WHERE policy_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stage_policies p WHERE p.policy_id = c.policy_id)"""
+
+CHECK_END_AFTER_START = _with(_STAGING, _LATEST, _PERIODS) + """
+SELECT 'stage_status_history' AS relation, policy_id, status AS policy_status, start_date, end_date, updated_at
+FROM stage_status_history WHERE end_date < start_date
+UNION ALL
+SELECT 'status_periods', policy_id, policy_status, start_date, end_date, updated_at
+FROM status_periods WHERE end_date < start_date
+UNION ALL
+SELECT 'latest_status', policy_id, policy_status, start_date, end_date, updated_at
+FROM latest_status WHERE end_date < start_date"""
+
+CHECK_EXPIRY_AFTER_EFFECTIVE = _with(_STAGING) + "SELECT * FROM stage_policies WHERE expiry_date < effective_date"
+
+CHECK_UPDATED_AFTER_EFFECTIVE = _with(_STAGING) + """
+SELECT * FROM stage_policies WHERE updated_at < CAST(effective_date AS TIMESTAMP)"""
+
+# The six links of the book: child table, child column, parent table, parent column.
+_LINKS = [
+    ("policies", "insured_id", "insureds", "insured_id"),
+    ("policies", "product_id", "products", "product_id"),
+    ("policy_status_history", "policy_id", "policies", "policy_id"),
+    ("coverages", "policy_id", "policies", "policy_id"),
+    ("premiums", "policy_id", "policies", "policy_id"),
+    ("claims", "policy_id", "policies", "policy_id"),
+]
+
+UNLINKED_REFERENCES = "\nUNION ALL\n".join(
+    f"""SELECT '{child}' AS child_table, '{col}' AS child_column, '{parent}' AS parent_table,
+       CAST(count(*) FILTER (WHERE k IS NOT NULL AND k NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)) AS BIGINT) AS orphan_rows,
+       CAST(count(DISTINCT k) FILTER (WHERE k IS NOT NULL AND k NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)) AS BIGINT) AS orphan_values,
+       CAST(count(*) FILTER (WHERE k IS NULL) AS BIGINT) AS null_rows
+FROM (SELECT {col} AS k FROM {child})"""
+    for child, col, parent, pcol in _LINKS
+)
+
+# Raw tables with their first column.
+_FIRST_COLUMNS = [
+    ("products", "product_id"),
+    ("insureds", "insured_id"),
+    ("policies", "policy_id"),
+    ("policy_status_history", "policy_id"),
+    ("coverages", "policy_id"),
+    ("premiums", "premium_id"),
+    ("claims", "claim_id"),
+]
+
+DUPLICATE_ROW_REPORT = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name,
+       CAST((SELECT count(*) FROM {t}) AS BIGINT) AS row_count,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS distinct_rows,
+       CAST((SELECT count(DISTINCT {k}) FROM {t}) AS BIGINT) AS key_values,
+       CAST((SELECT count(*) FROM (SELECT {k} FROM {t} WHERE {k} IS NOT NULL GROUP BY 1 HAVING count(*) >= 2)) AS BIGINT)
+           AS repeated_key_values"""
+    for t, k in _FIRST_COLUMNS
+)
