@@ -42,10 +42,25 @@ def segment_policy_months(
 
     One row per (premium policy-month, active_portfolio row of the policy);
     a policy without a portfolio row keeps one row with an all-NULL segment.
-    Columns: segment..., year, month, policy_id, premium_amount, claim_amount,
-    claim_count (claims absent or NULL as 0).
+    Columns: policy_id, year, month, premium_amount, claim_amount,
+    claim_count (claims absent or NULL as 0), then the segment.
     """
-    money = premium_months(premiums).join(claim_months(claims), MONTH_KEYS, "left")
+    return segment_rows_from_months(premium_months(premiums), claim_months(claims), latest, portfolio)
+
+
+def segment_rows_from_months(
+    premium_by_month: DataFrame, claim_by_month: DataFrame, latest: DataFrame, portfolio: DataFrame
+) -> DataFrame:
+    """``segment_policy_months`` from policy-month sums of all payments and claims.
+
+    ``premium_by_month`` has ``(policy_id, year, month, _premium)`` and
+    ``claim_by_month`` ``(policy_id, year, month, _claim, _claim_rows)``, over
+    every policy; the active scope and the repeat factor of repeated policies
+    rows are applied here.
+    """
+    money = premium_by_month.select(*MONTH_KEYS, "_premium").join(
+        claim_by_month.select(*MONTH_KEYS, "_claim", "_claim_rows"), MONTH_KEYS, "left"
+    )
     scaled = money.join(active_multiplicity(latest), "policy_id").select(
         "policy_id",
         "year",
@@ -57,7 +72,8 @@ def segment_policy_months(
     return scaled.join(segments(portfolio), "policy_id", "left")
 
 
-def _summarize(rows: DataFrame, period_keys: list[str]) -> DataFrame:
+def summarize_segments(rows: DataFrame, period_keys: list[str]) -> DataFrame:
+    """Segment totals and KPIs of ``segment_policy_months`` rows per segment and period."""
     keys = SEGMENT_COLUMNS + period_keys
     per_policy = rows.groupBy(*keys, "policy_id").agg(
         F.sum("premium_amount").alias("premium_amount"),
@@ -90,7 +106,7 @@ def portfolio_summary(
     tables, ``portfolio`` the ``active_portfolio``.  NULL keys group together;
     claims in a month without premium are not counted.
     """
-    return _summarize(segment_policy_months(latest, premiums, claims, portfolio), ["year", "month"])
+    return summarize_segments(segment_policy_months(latest, premiums, claims, portfolio), ["year", "month"])
 
 
 def portfolio_summary_yearly(
@@ -101,7 +117,7 @@ def portfolio_summary_yearly(
     Ratios are computed on the yearly totals, not averaged over months.
     """
     rows = segment_policy_months(latest, premiums, claims, portfolio).drop("month")
-    return _summarize(rows, ["year"])
+    return summarize_segments(rows, ["year"])
 
 
 def coverage_summary(active_coverages: DataFrame, portfolio: DataFrame) -> DataFrame:

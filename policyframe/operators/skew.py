@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest number of copies that one row expands into inside a single task.
@@ -65,3 +65,26 @@ def salted_join(
     every_salt = F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
     salted_small = small.withColumn("_salt", F.explode(every_salt))
     return salted_big.join(salted_small, [*on, "_salt"], how).drop("_salt")
+
+
+def next_greater(
+    pairs: DataFrame, key: str, value: str, bucket, out: str = "_next"
+) -> DataFrame:
+    """For distinct non-NULL ``(key, value)`` pairs, add the key's next greater value.
+
+    ``bucket`` is an order-preserving, coarse column of ``value`` (a day for
+    a timestamp).  Neighbours are found inside ``(key, bucket)`` groups, and
+    the last value of a bucket takes the first value of the key's next
+    bucket from a window over bucket summaries only.  No task sorts all
+    values of one key, however many it has.
+    """
+    v = pairs.withColumn("_bucket", bucket)
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy(value)
+    v = v.withColumn("_next_in_bucket", F.lead(value).over(in_bucket))
+    firsts = v.groupBy(key, "_bucket").agg(F.min(value).alias("_first"))
+    firsts = firsts.withColumn(
+        "_next_bucket_first", F.lead("_first").over(Window.partitionBy(key).orderBy("_bucket"))
+    ).select(key, "_bucket", "_next_bucket_first")
+    return v.join(firsts, [key, "_bucket"]).select(
+        key, value, F.coalesce("_next_in_bucket", "_next_bucket_first").alias(out)
+    )

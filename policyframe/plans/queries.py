@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from policyframe.operators import billing, history, marts, quality, reports
+from policyframe.plans import jobs
 from policyframe.plans.models import build_models
+from policyframe.session import workspace
 from policyframe.sources.book import read_book
+from policyframe.streaming import incremental
 
 
 def _models(spark: SparkSession, root: str, as_of=None):
@@ -333,3 +336,37 @@ def unlinked_references(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows, distinct rows and repeated keys per raw table."""
     return quality.duplicate_row_report(dict(read_book(spark, root).items()))
+
+
+# Jobs that store tables under the session's workspace folder
+
+
+def _warehouse(spark: SparkSession, job: str) -> str:
+    return f"{workspace(spark)}/{job}"
+
+
+def raw_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load and store the seven raw tables; rows stored per table."""
+    return jobs.raw_load(spark, root, _warehouse(spark, "raw_load"))
+
+
+def run_models(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Load the raw tables, then build and publish the eighteen models; rows per model."""
+    warehouse = _warehouse(spark, "run_models")
+    jobs.store_raw_tables(read_book(spark, root), warehouse)
+    return jobs.run_models(spark, warehouse, as_of)
+
+
+def full_build(spark: SparkSession, root: str, as_of=None, now=None) -> DataFrame:
+    """Raw load, model build and data checks; rows, checks and failures per relation."""
+    return jobs.full_build(spark, root, _warehouse(spark, "full_build"), as_of, now)
+
+
+def marts_csv_export(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Write the five marts as CSV folders; rows written per mart."""
+    return jobs.marts_csv_export(spark, root, _warehouse(spark, "marts_csv_export"), as_of)
+
+
+def policy_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 snapshot of the policies table."""
+    return incremental.policy_snapshot(read_book(spark, root).policies)

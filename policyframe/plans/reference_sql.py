@@ -495,3 +495,133 @@ DUPLICATE_ROW_REPORT = "\nUNION ALL\n".join(
            AS repeated_key_values"""
     for t, k in _FIRST_COLUMNS
 )
+
+# Every model as a named relation, for the build reports.
+_ALL_MODELS = """
+portfolio_summary_kpis AS (
+    SELECT *, """ + _KPIS.strip() + """
+    FROM portfolio_summary),
+status_timeline AS (
+    SELECT d.policy_id, d.year, d.month, s.policy_status, s.start_date, s.end_date, s.updated_at
+    FROM (SELECT *, make_date(year, month, 1) AS month_start FROM (
+            SELECT policy_id, premium_year AS year, premium_month AS month FROM active_premiums
+            UNION SELECT policy_id, claim_year, claim_month FROM active_claims)) d
+    LEFT JOIN status_periods s
+      ON d.policy_id = s.policy_id AND s.start_date <= d.month_start
+     AND (s.end_date IS NULL OR d.month_start <= s.end_date)),
+product_dimension AS (SELECT DISTINCT product_id, product_name, renewal_flag FROM stage_products),
+coverage_dimension AS (
+    SELECT DISTINCT coverage_id, coverage_type, coverage_limit, deductible AS coverage_deductible
+    FROM stage_coverages)"""
+
+_MODELS_WITH = _with(*_CORE, _PERIODS, _SUMMARY_ROWS, _SUMMARY, _COVERAGE_SUMMARY, _ALL_MODELS)
+
+_MODEL_RELATIONS = [
+    "stage_policies", "stage_status_history", "stage_insureds", "stage_products", "stage_coverages",
+    "stage_premiums", "stage_claims", "latest_status", "status_periods", "active_premiums", "active_claims",
+    "active_coverages", "active_portfolio", "portfolio_summary", "coverage_summary", "status_timeline",
+    "product_dimension", "coverage_dimension",
+]
+_RAW_RELATIONS = ["products", "insureds", "policies", "policy_status_history", "coverages", "premiums", "claims"]
+
+
+def _count_rows(names: list[str], key: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS {key}, CAST(count(*) AS BIGINT) AS row_count FROM {n}" for n in names
+    )
+
+
+RAW_LOAD = _count_rows(_RAW_RELATIONS, "table_name")
+
+RUN_MODELS = _MODELS_WITH + _count_rows(_MODEL_RELATIONS, "model")
+
+MARTS_CSV_EXPORT = _MODELS_WITH + _count_rows(
+    ["portfolio_summary", "coverage_summary", "status_timeline", "product_dimension", "coverage_dimension"],
+    "mart",
+)
+
+CSV_INGEST = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, CAST(count(*) AS BIGINT) AS row_count, true AS matches FROM {n}"
+    for n in _RAW_RELATIONS
+)
+
+
+def _check_sql(check) -> str:
+    """One report row: the failures of a declared check, counted in DuckDB."""
+    table, name, cols = check.table_name, check.check_name, list(check.columns)
+    col = cols[0] if cols else None
+    if name == "not_null":
+        failures, source = f"count(*) FILTER (WHERE {col} IS NULL)", table
+    elif name == "unique":
+        failures = (f"(SELECT count(*) FROM (SELECT {col} FROM {table} WHERE {col} IS NOT NULL "
+                    f"GROUP BY 1 HAVING count(*) > 1))")
+        source = None
+    elif name == "accepted_values":
+        values = ", ".join(f"'{v}'" for v in check.accepted)
+        failures, source = f"count(DISTINCT {col}) FILTER (WHERE {col} NOT IN ({values}))", table
+    elif name == "unique_combination":
+        failures = f"(SELECT count(*) FROM (SELECT 1 FROM {table} GROUP BY {', '.join(cols)} HAVING count(*) > 1))"
+        source = None
+    elif name == "relationships":
+        parent, pcol = check.parent
+        failures = (f"count(*) FILTER (WHERE {col} IS NOT NULL AND NOT EXISTS "
+                    f"(SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{col}))")
+        source = f"{table} c"
+    elif name == "end_after_start":
+        failures, source = "count(*) FILTER (WHERE end_date < start_date)", table
+    elif name == "expiry_after_effective":
+        failures, source = "count(*) FILTER (WHERE expiry_date < effective_date)", table
+    else:
+        failures, source = "count(*) FILTER (WHERE updated_at < CAST(effective_date AS TIMESTAMP))", table
+    sql = (f"SELECT '{table}' AS table_name, '{name}' AS check_name, '{','.join(cols)}' AS column_names, "
+           f"CAST({failures} AS BIGINT) AS failures")
+    return sql + (f" FROM {source}" if source else "")
+
+
+def _report_sql() -> str:
+    from policyframe.operators.quality import DECLARED_CHECKS
+
+    return "\nUNION ALL\n".join(_check_sql(check) for check in DECLARED_CHECKS)
+
+
+_REPORT = _report_sql()
+
+QUALITY_REPORT = _MODELS_WITH.replace("portfolio_summary AS (", "portfolio_summary_sums AS (").replace(
+    "portfolio_summary_kpis AS (", "portfolio_summary AS ("
+).replace("FROM portfolio_summary),", "FROM portfolio_summary_sums),").replace(
+    "FROM portfolio_summary GROUP BY", "FROM portfolio_summary_sums GROUP BY"
+) + f"""
+, report AS ({_REPORT})
+SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM report"""
+
+FULL_BUILD = QUALITY_REPORT.rsplit("SELECT *, CASE", 1)[0] + f"""
+, counts AS ({_count_rows(_RAW_RELATIONS + _MODEL_RELATIONS, "relation")})
+SELECT c.relation, c.row_count,
+       CAST(count(r.table_name) AS BIGINT) AS checks,
+       CAST(count(*) FILTER (WHERE r.failures > 0) AS BIGINT) AS failed_checks
+FROM counts c LEFT JOIN report r ON r.table_name = c.relation
+GROUP BY c.relation, c.row_count"""
+
+PREMIUMS_UPSERT = _with(_STAGING) + "SELECT DISTINCT * FROM stage_premiums"
+
+STATUS_HISTORY_STREAM_LATEST = _with(_STAGING, _LATEST) + """
+SELECT policy_id, status AS policy_status, start_date, end_date, updated_at FROM picked"""
+
+PREMIUMS_STREAM_POLICY_MONTH = """
+SELECT policy_id, CAST(year(payment_date) AS INTEGER) AS year, CAST(month(payment_date) AS INTEGER) AS month,
+       CAST(sum(amount) AS BIGINT) AS premium_total, CAST(count(*) AS BIGINT) AS payment_count
+FROM premiums GROUP BY 1, 2, 3"""
+
+STATUS_PERIODS_MERGE = STATUS_PERIODS
+
+POLICY_SNAPSHOT = _with(_STAGING) + """
+, versions AS (SELECT DISTINCT * FROM stage_policies WHERE updated_at IS NOT NULL),
+times AS (
+    SELECT policy_id, updated_at,
+           lead(updated_at) OVER (PARTITION BY policy_id ORDER BY updated_at) AS valid_to
+    FROM (SELECT DISTINCT policy_id, updated_at FROM versions))
+SELECT v.policy_id, v.insured_id, v.product_id, v.status, v.effective_date, v.expiry_date, v.updated_at,
+       v.updated_at AS valid_from, t.valid_to
+FROM versions v JOIN times t ON v.policy_id = t.policy_id AND v.updated_at = t.updated_at"""
+
+PORTFOLIO_SUMMARY_INCREMENTAL = PORTFOLIO_SUMMARY

@@ -1,0 +1,50 @@
+"""Batch-partitioned stored tables for rows that arrive over time.
+
+A *log* is a Parquet folder partitioned by ``batch``: each applied batch
+writes exactly one sub-folder ``batch=<id>``, replacing it if it exists.  A
+batch that is applied again after a failure (Structured Streaming replays the
+last uncommitted micro-batch with the same id) therefore rewrites its own
+partition and never duplicates or loses rows.  Readers resolve the current
+state from all partitions with ordinary aggregations and windows, so no
+write ever rewrites earlier batches.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from policyframe.sources.tables import path_exists, write_table
+
+BATCH = "batch"
+
+
+def batch_folder(store: str, batch_id: int) -> str:
+    return f"{store.rstrip('/')}/{BATCH}={int(batch_id)}"
+
+
+def write_batch(df: DataFrame, store: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> int:
+    """Store ``df`` as partition ``batch_id`` of the log, replacing it; return rows written."""
+    return write_table(df, batch_folder(store, batch_id), partition_by=partition_by)
+
+
+def read_log(spark: SparkSession, store: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """All rows of a log with their ``batch`` column; an absent log is empty.
+
+    ``before`` keeps only batches with a smaller id, which lets a replayed
+    batch ignore what its own earlier attempt wrote.
+    """
+    with_batch = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    if not path_exists(spark, store):
+        return spark.createDataFrame([], with_batch)
+    df = spark.read.schema(with_batch).parquet(store)
+    if before is not None:
+        df = df.where(F.col(BATCH) < F.lit(int(before)))
+    return df
+
+
+def latest_batch_per_key(log: DataFrame, key: str) -> DataFrame:
+    """Rows of each key from the newest batch that wrote that key (per-key replacement)."""
+    newest = log.groupBy(key).agg(F.max(BATCH).alias(BATCH))
+    return log.join(newest, [key, BATCH], "left_semi")
