@@ -16,12 +16,12 @@ Failing checks are reported, never raised: the report is itself a table.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyframe.functions.calendar import as_timestamp
+from policyframe.operators.frames import union_all
 
 # Values allowed for policy and status-history statuses, and for insured gender.
 ACCEPTED_STATUSES = ("active", "cancelled", "expired", "pending")
@@ -173,7 +173,7 @@ def check_not_null(relations: dict[str, DataFrame], checks: list[Check] = STAGIN
                 ).alias("r")
             ).select("r.*")
         )
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(parts)
 
 
 def _value_counts(df: DataFrame, relation: str, column: str) -> DataFrame:
@@ -193,7 +193,7 @@ def check_unique(relations: dict[str, DataFrame], checks: list[Check] | None = N
         _value_counts(relations[c.table_name], c.table_name, c.columns[0]).where(F.col("occurrences") > 1)
         for c in checks
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(parts)
 
 
 def check_accepted_values(relations: dict[str, DataFrame], checks: list[Check] | None = None) -> DataFrame:
@@ -210,7 +210,7 @@ def check_accepted_values(relations: dict[str, DataFrame], checks: list[Check] |
         )
         for c in checks
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(parts)
 
 
 def check_unique_combination(coverages: DataFrame, columns=("policy_id", "coverage_id")) -> DataFrame:
@@ -251,7 +251,7 @@ def check_end_after_start(history: DataFrame, periods: DataFrame, latest: DataFr
             ("latest_status", latest),
         )
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(parts)
 
 
 def check_expiry_after_effective(policies: DataFrame) -> DataFrame:
@@ -268,12 +268,17 @@ def check_updated_after_effective(policies: DataFrame) -> DataFrame:
 
 
 def _row_check_counts(relation: str, df: DataFrame, checks: list[Check]) -> DataFrame:
-    def condition(check: Check) -> Column:
+    """Failures of a relation's single-pass checks, from one aggregation over it."""
+
+    def failures(check: Check) -> Column:
         if check.check_name == "not_null":
-            return F.col(check.columns[0]).isNull()
-        return ROW_RULES[check.check_name]()
+            return F.count_if(F.col(check.columns[0]).isNull())
+        if check.check_name == "accepted_values":
+            c = F.col(check.columns[0])
+            return F.count_distinct(F.when(~c.isin(list(check.accepted)), c))
+        return F.count_if(ROW_RULES[check.check_name]())
 
-    counts = df.agg(*[F.count_if(condition(c)).alias(f"_c{i}") for i, c in enumerate(checks)])
+    counts = df.agg(*[failures(c).alias(f"_c{i}") for i, c in enumerate(checks)])
     return counts.select(
         F.explode(
             F.array(
@@ -308,12 +313,6 @@ def _group_check(check: Check, relations: dict[str, DataFrame]) -> DataFrame:
             df.where(F.col(c).isNotNull()).groupBy(c).count().where(F.col("count") > 1)
             .agg(F.count(F.lit(1)).alias("failures"))
         )
-    elif check.check_name == "accepted_values":
-        c = check.columns[0]
-        failures = (
-            df.where(~F.col(c).isin(list(check.accepted)))
-            .agg(F.count_distinct(c).alias("failures"))
-        )
     elif check.check_name == "unique_combination":
         failures = check_unique_combination(df, check.columns).agg(F.count(F.lit(1)).alias("failures"))
     elif check.check_name == "relationships":
@@ -326,7 +325,8 @@ def _group_check(check: Check, relations: dict[str, DataFrame]) -> DataFrame:
     return _one(check, failures)
 
 
-_ROW_CHECKS = {"not_null", *ROW_RULES}
+# Checks answered by one aggregation pass over their relation.
+_ROW_CHECKS = {"not_null", "accepted_values", *ROW_RULES}
 
 
 def quality_report(relations: dict[str, DataFrame], checks: list[Check] = DECLARED_CHECKS) -> DataFrame:
@@ -346,7 +346,7 @@ def quality_report(relations: dict[str, DataFrame], checks: list[Check] = DECLAR
             for c in checks
             if c.table_name == relation and c.check_name not in _ROW_CHECKS
         )
-    report = reduce(DataFrame.unionByName, parts)
+    report = union_all(parts)
     return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
@@ -417,7 +417,7 @@ def unlinked_references(tables: dict[str, DataFrame], links=BOOK_LINKS) -> DataF
         )
         for child, column, parent, parent_column in links
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(parts)
 
 
 def duplicate_rows(df: DataFrame, table_name: str) -> DataFrame:
@@ -437,4 +437,4 @@ def duplicate_rows(df: DataFrame, table_name: str) -> DataFrame:
 
 def duplicate_row_report(tables: dict[str, DataFrame]) -> DataFrame:
     """``duplicate_rows`` for every table of ``tables`` (one row each)."""
-    return reduce(DataFrame.unionByName, [duplicate_rows(df, name) for name, df in tables.items()])
+    return union_all([duplicate_rows(df, name) for name, df in tables.items()])

@@ -8,7 +8,7 @@ for ``product_dimension`` never touches the premiums.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -40,68 +40,100 @@ MODEL_NAMES = (
 STORED_MODELS = ("coverage_summary", "product_dimension", "coverage_dimension")
 
 
-@dataclass(frozen=True)
 class Models:
-    stage_policies: DataFrame
-    stage_status_history: DataFrame
-    stage_insureds: DataFrame
-    stage_products: DataFrame
-    stage_coverages: DataFrame
-    stage_premiums: DataFrame
-    stage_claims: DataFrame
-    latest_status: DataFrame
-    status_periods: DataFrame
-    active_premiums: DataFrame
-    active_claims: DataFrame
-    active_coverages: DataFrame
-    active_portfolio: DataFrame
-    portfolio_summary: DataFrame
-    coverage_summary: DataFrame
-    status_timeline: DataFrame
-    product_dimension: DataFrame
-    coverage_dimension: DataFrame
+    """The eighteen models of one book, each built on first access.
+
+    Building a DataFrame makes Spark analyze its plan, so a query that needs
+    one model does not pay for constructing the other seventeen.
+    """
+
+    def __init__(self, book: Book, as_of=None):
+        self.book = book
+        self.as_of = as_of
 
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
 
     def items(self) -> list[tuple[str, DataFrame]]:
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        return [(name, self.get(name)) for name in MODEL_NAMES]
+
+    @cached_property
+    def stage_policies(self) -> DataFrame:
+        return staging.stage_policies(self.book.policies)
+
+    @cached_property
+    def stage_status_history(self) -> DataFrame:
+        return staging.stage_status_history(self.book.policy_status_history)
+
+    @cached_property
+    def stage_insureds(self) -> DataFrame:
+        return staging.stage_insureds(self.book.insureds)
+
+    @cached_property
+    def stage_products(self) -> DataFrame:
+        return staging.stage_products(self.book.products)
+
+    @cached_property
+    def stage_coverages(self) -> DataFrame:
+        return staging.stage_coverages(self.book.coverages)
+
+    @cached_property
+    def stage_premiums(self) -> DataFrame:
+        return staging.stage_premiums(self.book.premiums)
+
+    @cached_property
+    def stage_claims(self) -> DataFrame:
+        return staging.stage_claims(self.book.claims)
+
+    @cached_property
+    def latest_status(self) -> DataFrame:
+        return history.latest_status(self.stage_status_history, self.stage_policies)
+
+    @cached_property
+    def status_periods(self) -> DataFrame:
+        return history.status_periods(self.stage_status_history)
+
+    @cached_property
+    def active_premiums(self) -> DataFrame:
+        return portfolio.active_premiums(self.latest_status, self.stage_premiums)
+
+    @cached_property
+    def active_claims(self) -> DataFrame:
+        return portfolio.active_claims(self.latest_status, self.stage_claims)
+
+    @cached_property
+    def active_coverages(self) -> DataFrame:
+        return portfolio.active_coverages(self.latest_status, self.stage_coverages)
+
+    @cached_property
+    def active_portfolio(self) -> DataFrame:
+        return portfolio.active_portfolio(self.latest_status, self.stage_insureds, self.as_of)
+
+    @cached_property
+    def portfolio_summary(self) -> DataFrame:
+        return marts.portfolio_summary(
+            self.latest_status, self.stage_premiums, self.stage_claims, self.active_portfolio
+        )
+
+    @cached_property
+    def coverage_summary(self) -> DataFrame:
+        return marts.coverage_summary(self.active_coverages, self.active_portfolio)
+
+    @cached_property
+    def status_timeline(self) -> DataFrame:
+        return marts.status_timeline(
+            self.status_periods, self.latest_status, self.stage_premiums, self.stage_claims
+        )
+
+    @cached_property
+    def product_dimension(self) -> DataFrame:
+        return marts.product_dimension(self.stage_products)
+
+    @cached_property
+    def coverage_dimension(self) -> DataFrame:
+        return marts.coverage_dimension(self.stage_coverages)
 
 
 def build_models(book: Book, as_of=None) -> Models:
     """All eighteen models over ``book``; ``as_of`` (default today) sets insured ages."""
-    sp = staging.stage_policies(book.policies)
-    sh = staging.stage_status_history(book.policy_status_history)
-    si = staging.stage_insureds(book.insureds)
-    spr = staging.stage_products(book.products)
-    sc = staging.stage_coverages(book.coverages)
-    spm = staging.stage_premiums(book.premiums)
-    scl = staging.stage_claims(book.claims)
-
-    latest = history.latest_status(sh, sp)
-    periods = history.status_periods(sh)
-    prem = portfolio.active_premiums(latest, spm)
-    clm = portfolio.active_claims(latest, scl)
-    cov = portfolio.active_coverages(latest, sc)
-    book_rows = portfolio.active_portfolio(latest, si, as_of)
-
-    return Models(
-        stage_policies=sp,
-        stage_status_history=sh,
-        stage_insureds=si,
-        stage_products=spr,
-        stage_coverages=sc,
-        stage_premiums=spm,
-        stage_claims=scl,
-        latest_status=latest,
-        status_periods=periods,
-        active_premiums=prem,
-        active_claims=clm,
-        active_coverages=cov,
-        active_portfolio=book_rows,
-        portfolio_summary=marts.portfolio_summary(latest, spm, scl, book_rows),
-        coverage_summary=marts.coverage_summary(cov, book_rows),
-        status_timeline=marts.status_timeline(periods, latest, spm, scl),
-        product_dimension=marts.product_dimension(spr),
-        coverage_dimension=marts.coverage_dimension(sc),
-    )
+    return Models(book, as_of)

@@ -72,3 +72,14 @@ def assert_same_bag(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) ->
             f"{sum(actual.values())} rows vs reference {sum(expected.values())}; "
             f"missing {missing}; unexpected {extra}"
         )
+
+
+def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
+    """Two Spark frames hold the same rows as bags, doubles compared to 8 significant digits."""
+    assert actual.columns == expected.columns, f"{actual.columns} vs {expected.columns}"
+    got, want = spark_bag(actual), spark_bag(expected)
+    if got != want:
+        raise AssertionError(
+            f"{sum(got.values())} rows vs {sum(want.values())}; missing {list((want - got).items())[:5]}; "
+            f"unexpected {list((got - want).items())[:5]}"
+        )
