@@ -55,3 +55,24 @@ def missing_premium_months(calendar: DataFrame, premiums: DataFrame) -> DataFram
         .distinct()
     )
     return calendar.join(paid, ["policy_id", "year", "month"], "left_anti").select("policy_id", "year", "month")
+
+
+def coverage_units_in_force(calendar: DataFrame, policies: DataFrame, coverages: DataFrame) -> DataFrame:
+    """Coverage units in force per calendar month and product.
+
+    For each month of ``billing_calendar`` and each product: the policies in
+    force, their coverage rows and their total sum insured (coverage limits),
+    the usual basis for spreading a contract's service over its coverage
+    period.  Coverages are summed per policy before they meet the calendar,
+    and a policy takes every product its policies rows name.
+    """
+    cover = coverages.groupBy("policy_id").agg(
+        F.count("coverage_id").alias("_coverages"), F.sum("coverage_limit").alias("_sum_insured")
+    )
+    products = policies.select("policy_id", "product_id").distinct()
+    rows = calendar.join(products, "policy_id").join(cover, "policy_id", "left")
+    return rows.groupBy("year", "month", "product_id").agg(
+        F.count_distinct("policy_id").alias("policies_in_force"),
+        F.coalesce(F.sum("_coverages"), F.lit(0)).cast("long").alias("coverage_rows"),
+        F.sum("_sum_insured").alias("sum_insured"),
+    )

@@ -327,3 +327,30 @@ def expand_coverage_templates(policies: DataFrame, catalogue: DataFrame) -> Data
     """
     book = policies.select("policy_id", "product_id").where(F.col("product_id").isNotNull())
     return salted_join(book, catalogue, ["product_id"]).select("policy_id", "product_id", "coverage_id")
+
+
+# Statuses counted by the persistency report, in report order.
+PERSISTENCY_STATUSES = ("active", "pending", "cancelled", "expired")
+
+
+def persistency_by_cohort(policies: DataFrame, history: DataFrame) -> DataFrame:
+    """Policies per product and issue-year cohort by their current status, and the share still active.
+
+    The current status is the newest history row's (exact text); a policy
+    without history counts in ``no_history``.  ``persistency`` is active
+    policies over all policies of the cohort.
+    """
+    picked = newest_history_rows(history).select("policy_id", F.col("status").alias("_status"))
+    # A policy has one current status, so after this distinct each policy is
+    # one row of its cohort and plain conditional counts are distinct counts.
+    per_policy = (
+        policies.select("policy_id", "product_id", F.year("effective_date").alias("issue_year"))
+        .join(picked, "policy_id", "left")
+        .distinct()
+    )
+    counts = per_policy.groupBy("product_id", "issue_year").agg(
+        F.count("policy_id").alias("policy_count"),
+        *[F.count_if(F.col("_status") == s).alias(s) for s in PERSISTENCY_STATUSES],
+        F.count_if(F.col("policy_id").isNotNull() & F.col("_status").isNull()).alias("no_history"),
+    )
+    return counts.withColumn("persistency", safe_ratio("active", "policy_count"))

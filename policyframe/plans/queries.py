@@ -370,3 +370,19 @@ def marts_csv_export(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 def policy_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 snapshot of the policies table."""
     return incremental.policy_snapshot(read_book(spark, root).policies)
+
+
+def coverage_units_in_force(
+    spark: SparkSession, root: str, first=billing.DEFAULT_FIRST, last=billing.DEFAULT_LAST
+) -> DataFrame:
+    """Policies, coverage rows and sum insured in force per month and product."""
+    m = _models(spark, root)
+    return billing.coverage_units_in_force(
+        billing.billing_calendar(m.status_periods, first, last), m.stage_policies, m.stage_coverages
+    )
+
+
+def persistency_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Current-status counts and persistency per product and issue-year cohort."""
+    m = _models(spark, root)
+    return reports.persistency_by_cohort(m.stage_policies, m.stage_status_history)

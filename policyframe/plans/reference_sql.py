@@ -625,3 +625,30 @@ SELECT v.policy_id, v.insured_id, v.product_id, v.status, v.effective_date, v.ex
 FROM versions v JOIN times t ON v.policy_id = t.policy_id AND v.updated_at = t.updated_at"""
 
 PORTFOLIO_SUMMARY_INCREMENTAL = PORTFOLIO_SUMMARY
+
+COVERAGE_UNITS_IN_FORCE = _with(_STAGING, _PERIODS, _BILLING) + """
+, cover AS (
+    SELECT policy_id, count(coverage_id) AS n, sum(coverage_limit) AS s FROM stage_coverages GROUP BY 1),
+products_ AS (SELECT DISTINCT policy_id, product_id FROM stage_policies)
+SELECT b.year, b.month, p.product_id,
+       CAST(count(DISTINCT b.policy_id) AS BIGINT) AS policies_in_force,
+       CAST(coalesce(sum(c.n), 0) AS BIGINT) AS coverage_rows,
+       CAST(sum(c.s) AS BIGINT) AS sum_insured
+FROM billing_calendar b JOIN products_ p ON b.policy_id = p.policy_id
+LEFT JOIN cover c ON b.policy_id = c.policy_id
+GROUP BY 1, 2, 3"""
+
+PERSISTENCY_BY_COHORT = _with(_STAGING, _LATEST) + """
+, rows_ AS (
+    SELECT p.policy_id, p.product_id, CAST(year(p.effective_date) AS INTEGER) AS issue_year, k.status
+    FROM stage_policies p LEFT JOIN picked k ON p.policy_id = k.policy_id)
+SELECT product_id, issue_year,
+       CAST(count(DISTINCT policy_id) AS BIGINT) AS policy_count,
+       CAST(count(DISTINCT policy_id) FILTER (WHERE status = 'active') AS BIGINT) AS active,
+       CAST(count(DISTINCT policy_id) FILTER (WHERE status = 'pending') AS BIGINT) AS pending,
+       CAST(count(DISTINCT policy_id) FILTER (WHERE status = 'cancelled') AS BIGINT) AS cancelled,
+       CAST(count(DISTINCT policy_id) FILTER (WHERE status = 'expired') AS BIGINT) AS expired,
+       CAST(count(DISTINCT policy_id) FILTER (WHERE status IS NULL) AS BIGINT) AS no_history,
+       CAST(count(DISTINCT policy_id) FILTER (WHERE status = 'active') AS DOUBLE)
+           / nullif(count(DISTINCT policy_id), 0) AS persistency
+FROM rows_ GROUP BY 1, 2"""

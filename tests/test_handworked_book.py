@@ -152,3 +152,22 @@ def test_dropped_claims_and_reconciliation(spark, book):
     total_out = sum(r.claim_reported + r.claim_dropped for r in recon.values())
     assert total_in == total_out == 1364.0
     assert sum(r.premium_in for r in recon.values()) == sum(r.premium_reported for r in recon.values()) == 710
+
+
+def test_marts_csv_round_trip(spark, book, tmp_path):
+    from policyframe.plans import jobs
+    from policyframe.plans.models import build_models
+    from policyframe.sources.book import read_book
+    from policyframe.sources.csv import read_csv
+
+    target = str(tmp_path / "export")
+    written = {r.mart: r.row_count for r in jobs.marts_csv_export(spark, book, target, AS_OF).collect()}
+    models = build_models(read_book(spark, book), AS_OF)
+    for name, count in written.items():
+        mart = models.get(name)
+        back = read_csv(spark, f"{target}/{name}", mart.schema)
+        assert count == mart.count()
+        assert jobs.bag_equal(back, mart), name
+    lines = (tmp_path / "export" / "status_timeline").glob("*.csv")
+    text = "".join(p.read_text() for p in lines)
+    assert "2024-03-01 09:30:00" in text and "09:30:00.000000" not in text
