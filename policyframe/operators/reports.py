@@ -103,37 +103,26 @@ def coverage_type_summary(coverage_summary: DataFrame) -> DataFrame:
 def policy_month_totals(latest: DataFrame, premiums: DataFrame, claims: DataFrame) -> DataFrame:
     """Premiums and claims of each active policy-month, claim-only months included.
 
-    Premium and claim months are stacked and summed per policy-month (NULL
-    year or month is a value), instead of a full outer join.
+    Premium months and claim months, each already one row per policy-month,
+    meet in a full outer join on the policy and a NULL-safe year and month
+    (a NULL year or month is a value of its own).
     """
-    prem = active_premium_months(latest, premiums).select(
-        "policy_id",
-        "year",
-        "month",
-        F.col("premium_amount").alias("premium_total"),
-        F.col("premium_rows"),
-        F.lit(None).cast("double").alias("claim_total"),
-        F.lit(0).cast("long").alias("claim_count"),
+    prem = active_premium_months(latest, premiums).alias("p")
+    clm = active_claim_months(latest, claims).alias("c")
+    same_month = (
+        (F.col("p.policy_id") == F.col("c.policy_id"))
+        & F.col("p.year").eqNullSafe(F.col("c.year"))
+        & F.col("p.month").eqNullSafe(F.col("c.month"))
     )
-    clm = active_claim_months(latest, claims).select(
-        "policy_id",
-        "year",
-        "month",
-        F.lit(None).cast("long").alias("premium_total"),
-        F.lit(0).cast("long").alias("premium_rows"),
-        F.col("claim_amount").alias("claim_total"),
-        F.col("claim_count"),
-    )
-    return (
-        prem.unionByName(clm)
-        .groupBy("policy_id", "year", "month")
-        .agg(
-            F.sum("premium_total").alias("premium_total"),
-            F.sum("premium_rows").alias("premium_rows"),
-            F.sum("claim_total").alias("claim_total"),
-            F.sum("claim_count").alias("claim_count"),
-        )
-        .select("policy_id", "year", "month", "premium_total", "premium_rows", "claim_total", "claim_count")
+    has_premium = F.col("p.policy_id").isNotNull()
+    return prem.join(clm, same_month, "full").select(
+        F.coalesce("p.policy_id", "c.policy_id").alias("policy_id"),
+        F.when(has_premium, F.col("p.year")).otherwise(F.col("c.year")).alias("year"),
+        F.when(has_premium, F.col("p.month")).otherwise(F.col("c.month")).alias("month"),
+        F.col("p.premium_amount").alias("premium_total"),
+        zero_fill("p.premium_rows").cast("long").alias("premium_rows"),
+        F.col("c.claim_amount").alias("claim_total"),
+        zero_fill("c.claim_count").cast("long").alias("claim_count"),
     )
 
 
@@ -181,35 +170,35 @@ def kpi_reconciliation(
     """Per month: active premiums and claims in, what the summary reports, and what it drops.
 
     Months are those with an active payment or claim (NULL is a month of its
-    own).  All five figures come from policy-month aggregates stacked and
-    summed per month.
+    own).  Each figure is summed per month from policy-month aggregates, and
+    the per-month figures meet in outer joins on a NULL-safe year and month.
     """
     prem = active_premium_months(latest, premiums)
     clm = active_claim_months(latest, claims)
     dropped = clm.join(prem.select("policy_id", "year", "month"), ["policy_id", "year", "month"], "left_anti")
 
-    def part(df: DataFrame, **values) -> DataFrame:
-        cols = {
-            "premium_in": F.lit(None).cast("long"),
-            "premium_reported": F.lit(None).cast("long"),
-            "claim_in": F.lit(None).cast("double"),
-            "claim_reported": F.lit(None).cast("double"),
-            "claim_dropped": F.lit(None).cast("double"),
-        }
-        cols.update(values)
-        return df.select("year", "month", *[v.alias(k) for k, v in cols.items()])
-
-    stacked = (
-        part(prem, premium_in=F.col("premium_amount"))
-        .unionByName(part(clm, claim_in=F.col("claim_amount")))
-        .unionByName(
-            part(summary, premium_reported=F.col("total_premium"), claim_reported=F.col("total_claim"))
-        )
-        .unionByName(part(dropped, claim_dropped=F.col("claim_amount")))
-    )
-    totals = stacked.groupBy("year", "month").agg(
-        *[F.sum(c).alias(c) for c in ("premium_in", "premium_reported", "claim_in", "claim_reported", "claim_dropped")]
+    def monthly(df: DataFrame, **sums) -> DataFrame:
+        return df.groupBy("year", "month").agg(*[F.sum(col).alias(name) for name, col in sums.items()])
+
+    def same_month(left: DataFrame, right: DataFrame):
+        return left["year"].eqNullSafe(right["_year"]) & left["month"].eqNullSafe(right["_month"])
+
+    def keyed(df: DataFrame) -> DataFrame:
+        return df.withColumnsRenamed({"year": "_year", "month": "_month"})
+
+    money_in = monthly(prem, premium_in="premium_amount").withColumn("_paid", F.lit(True))
+    claims_in = keyed(monthly(clm, claim_in="claim_amount"))
+    paid = F.col("_paid").isNotNull()
+    months = money_in.join(claims_in, same_month(money_in, claims_in), "full").select(
+        F.when(paid, F.col("year")).otherwise(F.col("_year")).alias("year"),
+        F.when(paid, F.col("month")).otherwise(F.col("_month")).alias("month"),
+        "premium_in",
+        "claim_in",
     )
+    reported = keyed(monthly(summary, premium_reported="total_premium", claim_reported="total_claim"))
+    lost = keyed(monthly(dropped, claim_dropped="claim_amount"))
+    with_reported = months.join(reported, same_month(months, reported), "left").drop("_year", "_month")
+    totals = with_reported.join(lost, same_month(with_reported, lost), "left").drop("_year", "_month")
     return totals.select(
         "year",
         "month",

@@ -23,6 +23,11 @@ RECOMMENDED_SQL_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Timestamps in the book carry no zone; keep session arithmetic in UTC.
     "spark.sql.session.timeZone": "UTC",
+    # When a union's inputs share a hash partitioning, Spark may plan an
+    # aggregation over the union without a shuffle; adaptive execution can then
+    # coalesce the inputs to different partition counts, and rows of one key
+    # end up in different tasks.  Keep a union's partitioning unknown.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 
