@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from policyframe.functions.calendar import month_start
 from policyframe.functions.kpis import with_kpis, zero_fill
-from policyframe.operators.history import active_rows, period_contains
+from policyframe.operators.history import active_rows
 from policyframe.operators.portfolio import (
     SEGMENT_COLUMNS,
     active_multiplicity,
@@ -164,22 +164,39 @@ def status_timeline(
 
     No period on day 1 (a policy that starts mid-month) gives one row with a
     NULL status; overlapping or repeated periods give one row each.
+
+    Each period is expanded into the month starts it contains, clipped to the
+    first and last activity month of its own policy, and matched on
+    ``(policy_id, month_start)``.  Periods of one policy do not overlap, so a
+    policy yields about as many expanded rows as it has months and periods
+    together, never their product, and the month in the join key spreads a
+    busy policy over many tasks.
     """
     calendar = activity_calendar(latest, premiums, claims).withColumn(
         "_month_start", month_start("year", "month")
     )
-    spans = periods.select(
-        F.col("policy_id").alias("_period_policy"),
-        "policy_status",
-        "start_date",
-        "end_date",
-        "updated_at",
+    bounds = calendar.where(F.col("_month_start").isNotNull()).groupBy("policy_id").agg(
+        F.min("_month_start").alias("_first"), F.max("_month_start").alias("_last")
     )
-    joined = calendar.join(
-        spans,
-        (calendar["policy_id"] == spans["_period_policy"]) & period_contains(calendar["_month_start"]),
-        "left",
+    start = F.col("start_date")
+    first_covered = F.when(F.dayofmonth(start) == 1, start).otherwise(F.add_months(F.trunc(start, "month"), 1))
+    lo = F.greatest(first_covered, F.col("_first"))
+    hi = F.least(F.coalesce(F.trunc("end_date", "month"), F.col("_last")), F.col("_last"))
+    covered = (
+        periods.where(start.isNotNull())
+        .join(bounds, "policy_id")
+        .select("policy_id", "policy_status", "start_date", "end_date", "updated_at", lo.alias("_lo"), hi.alias("_hi"))
+        .where(F.col("_lo") <= F.col("_hi"))
+        .select(
+            "policy_id",
+            F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("_month_start"),
+            "policy_status",
+            "start_date",
+            "end_date",
+            "updated_at",
+        )
     )
+    joined = calendar.join(covered, ["policy_id", "_month_start"], "left")
     return joined.select(
         "policy_id", "year", "month", "policy_status", "start_date", "end_date", "updated_at"
     )
