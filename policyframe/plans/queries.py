@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from policyframe.operators import billing, history, marts, quality, reports
+from policyframe.operators import billing, history, marts, portfolio, quality, reports
 from policyframe.plans import jobs
 from policyframe.plans.models import build_models
 from policyframe.session import workspace
@@ -386,3 +386,23 @@ def persistency_by_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Current-status counts and persistency per product and issue-year cohort."""
     m = _models(spark, root)
     return reports.persistency_by_cohort(m.stage_policies, m.stage_status_history)
+
+
+def activity_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct policy-months with a payment or claim of an active policy."""
+    m = _models(spark, root)
+    return marts.activity_calendar(m.latest_status, m.stage_premiums, m.stage_claims)
+
+
+def monthly_premiums(spark: SparkSession, root: str) -> DataFrame:
+    """Active premiums summed per policy and payment month (NULL months form their own group)."""
+    m = _models(spark, root)
+    return portfolio.active_premium_months(m.latest_status, m.stage_premiums).select(
+        "policy_id", "year", "month", "premium_amount"
+    )
+
+
+def monthly_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Active claims summed and counted per policy and claim month."""
+    m = _models(spark, root)
+    return portfolio.active_claim_months(m.latest_status, m.stage_claims)

@@ -652,3 +652,18 @@ SELECT product_id, issue_year,
        CAST(count(DISTINCT policy_id) FILTER (WHERE status = 'active') AS DOUBLE)
            / nullif(count(DISTINCT policy_id), 0) AS persistency
 FROM rows_ GROUP BY 1, 2"""
+
+ACTIVITY_CALENDAR = _with(*_CORE) + """
+SELECT policy_id, premium_year AS year, premium_month AS month FROM active_premiums
+UNION
+SELECT policy_id, claim_year, claim_month FROM active_claims"""
+
+MONTHLY_PREMIUMS = _with(*_CORE) + """
+SELECT policy_id, premium_year AS year, premium_month AS month,
+       CAST(sum(premium_amount) AS BIGINT) AS premium_amount
+FROM active_premiums GROUP BY 1, 2, 3"""
+
+MONTHLY_CLAIMS = _with(*_CORE) + """
+SELECT policy_id, claim_year AS year, claim_month AS month,
+       CAST(sum(claim_amount) AS DOUBLE) AS claim_amount, CAST(count(*) AS BIGINT) AS claim_count
+FROM active_claims GROUP BY 1, 2, 3"""

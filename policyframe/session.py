@@ -31,6 +31,27 @@ RECOMMENDED_SQL_CONF = {
 }
 
 
+# Target size of one shuffle partition once adaptive execution has coalesced them.
+ADVISORY_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Partition settings for a run over ``input_bytes`` of Parquet on ``total_cores`` cores.
+
+    Scans read about 256 MB per task.  The initial shuffle partition count
+    allows about 128 MB per partition of the input and at least four waves of
+    tasks; adaptive execution then coalesces small partitions towards the
+    advisory size, so the count is an upper bound, not a fixed cost.
+    """
+    shuffle_partitions = max(4 * total_cores, -(-input_bytes // (128 * 1024 * 1024)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(ADVISORY_PARTITION_BYTES),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(ADVISORY_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * ADVISORY_PARTITION_BYTES),
+    }
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set ``RECOMMENDED_SQL_CONF`` on a session."""
     for key, value in RECOMMENDED_SQL_CONF.items():

@@ -24,7 +24,7 @@ QUERIES = [
     "check_unique_combination", "check_relationships", "check_end_after_start", "check_expiry_after_effective",
     "check_updated_after_effective", "unlinked_references", "duplicate_row_report", "quality_report",
     "raw_load", "run_models", "full_build", "marts_csv_export", "coverage_units_in_force",
-    "persistency_by_cohort",
+    "persistency_by_cohort", "activity_calendar", "monthly_premiums", "monthly_claims",
 ]
 
 
