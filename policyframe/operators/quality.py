@@ -347,7 +347,9 @@ def quality_report(relations: dict[str, DataFrame], checks: list[Check] = DECLAR
             if c.table_name == relation and c.check_name not in _ROW_CHECKS
         )
     report = union_all(parts)
-    return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+    return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail")).select(
+        *REPORT_COLUMNS
+    )
 
 
 # Freshness, links and duplicates

@@ -17,7 +17,7 @@ def book(spark, tmp_path_factory):
     return write_book(spark, str(tmp_path_factory.mktemp("book")))
 
 
-def as_rows(df, order=None):
+def as_rows(df):
     out = [tuple(r) for r in df.collect()]
     return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
 
