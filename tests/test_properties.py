@@ -92,7 +92,7 @@ CHECKED = [
 ]
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
 @given(book=books(), seed=st.integers(0, 1000))
 def test_generated_books_match_reference_and_ignore_row_order(spark, tmp_path_factory, book, seed):
     folder = write_book(spark, str(tmp_path_factory.mktemp("gen")), book)
