@@ -8,4 +8,5 @@
 * ``billing``   - months in force and premiums due
 * ``quality``   - declared data checks and the quality report
 * ``skew``      - helpers that keep hot keys and copies spread over tasks
+* ``frames``    - stacking many frames of one layout
 """

@@ -9,7 +9,8 @@ through Catalyst.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,25 +27,58 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
 
 
-@dataclass(frozen=True)
 class Book:
-    """The seven raw tables of a policy book, as lazy DataFrames."""
+    """The seven raw tables of a policy book, as lazy DataFrames.
 
-    products: DataFrame
-    insureds: DataFrame
-    policies: DataFrame
-    policy_status_history: DataFrame
-    coverages: DataFrame
-    premiums: DataFrame
-    claims: DataFrame
+    Each table is given either as a DataFrame or as a function that reads
+    it; a reader runs on first access only, so a query that uses three
+    tables never lists the files of the other four.
+    """
+
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        missing = set(RAW_TABLES) - set(tables)
+        if missing:
+            raise ValueError(f"missing tables: {sorted(missing)}")
+        self._tables = dict(tables)
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        value = self._tables[name]
+        if not isinstance(value, DataFrame):
+            value = self._tables[name] = value()
+        return value
 
     def items(self) -> list[tuple[str, DataFrame]]:
         return [(name, self.table(name)) for name in RAW_TABLES]
 
+    @property
+    def products(self) -> DataFrame:
+        return self.table("products")
+
+    @property
+    def insureds(self) -> DataFrame:
+        return self.table("insureds")
+
+    @property
+    def policies(self) -> DataFrame:
+        return self.table("policies")
+
+    @property
+    def policy_status_history(self) -> DataFrame:
+        return self.table("policy_status_history")
+
+    @property
+    def coverages(self) -> DataFrame:
+        return self.table("coverages")
+
+    @property
+    def premiums(self) -> DataFrame:
+        return self.table("premiums")
+
+    @property
+    def claims(self) -> DataFrame:
+        return self.table("claims")
+
 
 def read_book(spark: SparkSession, root: str) -> Book:
-    """Read all seven raw tables of a book folder."""
-    return Book(**{name: read_raw(spark, root, name) for name in RAW_TABLES})
+    """The seven raw tables of a book folder, each read on first use."""
+    return Book(**{name: partial(read_raw, spark, root, name) for name in RAW_TABLES})
