@@ -307,14 +307,13 @@ def _one(check: Check, failures: DataFrame) -> DataFrame:
 
 def _group_check(check: Check, relations: dict[str, DataFrame]) -> DataFrame:
     df = relations[check.table_name]
-    if check.check_name == "unique":
-        c = check.columns[0]
-        failures = (
-            df.where(F.col(c).isNotNull()).groupBy(c).count().where(F.col("count") > 1)
-            .agg(F.count(F.lit(1)).alias("failures"))
-        )
-    elif check.check_name == "unique_combination":
-        failures = check_unique_combination(df, check.columns).agg(F.count(F.lit(1)).alias("failures"))
+    if check.check_name in ("unique", "unique_combination"):
+        # Rows per key, then the keys held by two or more rows (NULL never repeats for unique).
+        held = df.groupBy(*check.columns).agg(F.count(F.lit(1)).alias("_rows"))
+        repeated = F.col("_rows") > 1
+        if check.check_name == "unique":
+            repeated = repeated & F.col(check.columns[0]).isNotNull()
+        failures = held.agg(F.count_if(repeated).alias("failures"))
     elif check.check_name == "relationships":
         parent_relation, parent_column = check.parent
         failures = orphans(df, check.columns[0], relations[parent_relation], parent_column).agg(
