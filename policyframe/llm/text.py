@@ -21,8 +21,11 @@ def words(text: Column) -> Column:
     return F.when(trimmed == "", F.lit([]).cast("array<string>")).otherwise(F.split(trimmed, SPACES_PATTERN))
 
 
-def word_windows(word_list: Column, width: int) -> Column:
-    """64-bit hashes of every ``width``-word window, in text order; a shorter text has one window of all its words."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size(word_list) - width, F.lit(0)))
-    hashed = F.transform(starts, lambda i: F.xxhash64(*(F.get(word_list, i + k) for k in range(width))))
-    return F.when(F.size(word_list) == 0, F.lit([]).cast("array<bigint>")).otherwise(hashed)
+def span_list(spans: Column, kinds: tuple[str, ...] = ()) -> Column:
+    """Spans as text, kind:start:end joined by commas; with ``kinds``, only spans of these."""
+    some = F.filter(spans, lambda s: s["kind"].isin(*kinds)) if kinds else spans
+    return F.array_join(F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def span_count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
