@@ -15,7 +15,7 @@ import pyarrow as pa
 
 U64 = np.uint64
 GOLDEN = U64(0x9E3779B97F4A7C15)
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 _INVERSE = U64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -39,7 +39,7 @@ def _power_table(base: int, count: int) -> np.ndarray:
 
 def powers(base: np.uint64, count: int) -> np.ndarray:
     """``base`` to the powers 0, 1, 2, ..., from a table that is made once per process and size."""
-    return _power_table(int(base), 1 << max(count, 2 * SLICE_BYTES).bit_length())[:count]
+    return _power_table(int(base), 1 << max(count, SLICE_BYTES).bit_length())[:count]
 
 
 @dataclass(frozen=True)

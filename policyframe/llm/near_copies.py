@@ -34,29 +34,31 @@ BASE = 1.2
 LIFT = 32
 # Candidates estimated this far below the threshold (over five standard errors) are dropped.
 MARGIN = 0.2
+# Members of large groups get finer registers, whose estimates are this close.
+FINE_REGISTERS, FINE_MARGIN = 1024, 0.06
 BLOCK = 1024
 
 
-def registers(elements: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
-    """One line of ``REGISTERS`` bytes per row from its distinct elements; all zero for an empty set.
+def registers(elements: np.ndarray, row: np.ndarray, rows: int, count: int = REGISTERS) -> np.ndarray:
+    """One line of ``count`` bytes per row from its distinct elements; all zero for an empty set.
 
     Elements send points in rising order and stop at a limit beyond which few
     registers gain; rows with a register still empty go again with a higher limit.
     """
     sizes = np.bincount(row, minlength=rows)
-    smallest = np.full((rows, REGISTERS), np.inf)
-    limit = (np.log(REGISTERS) + 4) / np.maximum(sizes, 1)
+    smallest = np.full((rows, count), np.inf)
+    limit = (np.log(count) + 4) / np.maximum(sizes, 1)
     todo = sizes > 0
     while todo.any():
         picked = todo[row]
         state, at, point = elements[picked], row[picked], np.zeros(picked.sum())
         while len(state):
             state = mix(state + GOLDEN)
-            point = point - np.log(((state >> U64(11)) + U64(1)) * 2.0**-53) / REGISTERS
+            point = point - np.log(((state >> U64(11)) + U64(1)) * 2.0**-53) / count
             near = point <= limit[at]
             state, at, point = state[near], at[near], point[near]
-            register = (mix(state) % U64(REGISTERS)).astype(np.int64)
-            np.minimum.at(smallest.reshape(-1), at * REGISTERS + register, point)
+            register = (mix(state) % U64(count)).astype(np.int64)
+            np.minimum.at(smallest.reshape(-1), at * count + register, point)
         todo = todo & np.isinf(smallest).any(axis=1)
         limit = limit * 2
     levels = np.floor(LIFT - np.log(smallest) / np.log(BASE))
@@ -84,7 +86,7 @@ def likeliest_overlap(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b:
     return overlap
 
 
-def sketches(docs: DataFrame, width: int) -> DataFrame:
+def sketches(docs: DataFrame, width: int, count: int = REGISTERS) -> DataFrame:
     """doc_id, n_shingles, set_key (equal for equal sets only; NULL without words) and registers."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +99,7 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
                 for k in range(2):
                     sums = np.concatenate([[U64(0)], np.cumsum(mix(elements + U64(k + 1)))])
                     keys[:, k] = sums[ends[1:]] - sums[ends[:-1]]
-                lines = registers(elements, row, part.rows)
+                lines = registers(elements, row, part.rows, count)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"].slice(part.first_row, part.rows),
@@ -138,7 +140,8 @@ def _overlapping(pairs: DataFrame, width: int, threshold: int) -> DataFrame:
 
 
 def _registers_of(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, REGISTERS)
+    lines = column.to_pylist()
+    return np.frombuffer(b"".join(lines), np.uint8).reshape(len(lines), -1)
 
 
 def _likely(pairs: DataFrame, threshold: int) -> DataFrame:
@@ -178,20 +181,22 @@ def _unconnected_pairs(members: DataFrame, threshold: int, closest: bool) -> Dat
         sizes, lines = table["n_shingles"].to_numpy(), _registers_of(table["registers"].combine_chunks())
         side = table["block"].to_numpy()
         left, right = np.flatnonzero(side == key[1].as_py()), np.flatnonzero(side == key[2].as_py())
+        apart = key[1].as_py() != key[2].as_py()
+        least = FINE_REGISTERS * (threshold / 100 - FINE_MARGIN)
         found: list[np.ndarray] = [np.zeros((0, 2), np.int64)]
         for i in left:
-            rest = right[(home[right] != home[i]) & ((ids[right] > ids[i]) | closest | (key[1].as_py() != key[2].as_py()))]
-            same = (lines[rest] == lines[i]).sum(axis=1)
-            rest = rest[same >= REGISTERS * (threshold / 100 - MARGIN)]
+            rest = right[(home[right] != home[i]) & ((ids[right] > ids[i]) | closest | apart)]
             if len(rest):
-                overlap = likeliest_overlap(lines[rest], lines[i], sizes[rest], np.full(len(rest), sizes[i]))
-                likely = overlap >= threshold / 100 - MARGIN
-                rest, overlap = rest[likely], overlap[likely]
-            if closest and len(rest):
-                rest = rest[[overlap.argmax()]]
-            found.append(np.stack([np.maximum(ids[rest], ids[i]), np.minimum(ids[rest], ids[i])], axis=1))
-        pairs = np.concatenate(found)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+                same = (lines[rest] == lines[i]).sum(axis=1)
+                rest = rest[same == max(same.max(), least)][:1] if closest else rest[same >= least]
+                found.append(np.stack([rest, np.full(len(rest), i)], axis=1))
+        a, b = np.concatenate(found).T
+        keep = np.zeros(len(a), bool)
+        for start in range(0, len(a), BLOCK):
+            x, y = a[start : start + BLOCK], b[start : start + BLOCK]
+            keep[start : start + BLOCK] = likeliest_overlap(lines[x], lines[y], sizes[x], sizes[y]) >= threshold / 100 - FINE_MARGIN
+        a, b = ids[a[keep]], ids[b[keep]]
+        return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
 
     return met.groupBy("bucket", "low", "high").applyInArrow(compared, "a bigint, b bigint").distinct()
 
@@ -239,7 +244,9 @@ def near_copy_groups(docs: DataFrame, width: int = 5, threshold: int = 80) -> Da
             "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
         )
         mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        open_members = placed.join(mixed.where("low != high").select("bucket"), "bucket").join(facts, "doc_id")
+        unsure = placed.join(mixed.where("low != high").select("bucket"), "bucket")
+        fine = sketches(texts.join(unsure.select("doc_id").distinct(), "doc_id"), width, FINE_REGISTERS).drop("set_key")
+        open_members = unsure.join(fine, "doc_id")
         more = settled(_unconnected_pairs(open_members, threshold, closest).join(tried, ["a", "b"], "left_anti"))
         links, tried = confirmed(more), tried.union(more)
         if not links.isEmpty():
