@@ -143,53 +143,21 @@ def dropped_claims(active_claims: DataFrame, premiums: DataFrame) -> DataFrame:
     )
 
 
-# Groups whose sketch estimate is at most this many policies are counted exactly.
-EXACT_COUNT_LIMIT = 200
-
-
 def approx_segment_policy_count(
-    latest: DataFrame, premiums: DataFrame, claims: DataFrame, portfolio: DataFrame, lg_config_k: int = 14
+    latest: DataFrame, premiums: DataFrame, claims: DataFrame, portfolio: DataFrame, lg_nominal: int = 14
 ) -> DataFrame:
-    """Monthly paying-policy counts per segment from mergeable HLL sketches.
-
-    Groups are those of ``portfolio_summary``.  One aggregation builds a
-    sketch per group (partially on the map side); with ``lg_config_k = 14``
-    the relative standard error is under 1%.  A sketch of a small group
-    never reports more policies than it saw, so every group whose estimate
-    is at most ``EXACT_COUNT_LIMIT`` is counted exactly instead, from its own
-    rows only: counts of 100 or less are always exact.  ``total_premium`` is
-    exact.
+    """Monthly paying-policy counts per segment from mergeable theta sketches.
+
+    Groups are those of ``portfolio_summary``.  One aggregation builds a sketch
+    per group, partially on the map side.  A sketch counts exactly up to
+    ``2 ** lg_nominal`` policies; beyond, its relative standard error is under
+    1% by default.  ``total_premium`` is exact.
     """
     rows = segment_policy_months(latest, premiums, claims, portfolio)
-    keys = SEGMENT_COLUMNS + ["year", "month"]
-    estimated = rows.groupBy(*keys).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("policy_id", lg_config_k)).cast("double").alias("_estimate"),
+    return rows.groupBy(*SEGMENT_COLUMNS, "year", "month").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("policy_id", lg_nominal)).cast("double").alias("policy_count_estimate"),
         F.sum("premium_amount").alias("total_premium"),
     )
-    small = estimated.where(F.col("_estimate") <= EXACT_COUNT_LIMIT).select(
-        *[F.col(k).alias(f"_{k}") for k in keys]
-    )
-
-    def same_group(left: DataFrame, right: DataFrame):
-        cond = None
-        for k in keys:
-            term = left[k].eqNullSafe(right[f"_{k}"])
-            cond = term if cond is None else cond & term
-        return cond
-
-    exact = (
-        rows.join(small, same_group(rows, small), "left_semi")
-        .select(*keys, "policy_id")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).cast("double").alias("_exact"))
-        .select(*[F.col(k).alias(f"_{k}") for k in keys], "_exact")
-    )
-    return estimated.join(exact, same_group(estimated, exact), "left").select(
-        *keys,
-        F.coalesce("_exact", "_estimate").alias("policy_count_estimate"),
-        "total_premium",
-    )
 
 
 def kpi_reconciliation(

@@ -15,6 +15,7 @@ from policyframe.plans import jobs
 from policyframe.plans.models import build_models
 from policyframe.session import workspace
 from policyframe.sources.book import read_book
+from policyframe.sources.tables import publish_view, read_table, write_table
 from policyframe.streaming import incremental
 
 
@@ -96,14 +97,21 @@ def active_portfolio(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 # Marts and dimensions
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as table ``name`` of the session's workspace folder, replaced in full, and return the stored table."""
+    path = f"{workspace(df.sparkSession)}/tables/{name}"
+    write_table(df, path)
+    return read_table(df.sparkSession, path, df.schema)
+
+
 def portfolio_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Monthly loss ratio, frequency, severity and per-policy amounts by segment."""
-    return _models(spark, root, as_of).portfolio_summary
+    return publish_view(_models(spark, root, as_of).portfolio_summary, "portfolio_summary")
 
 
 def coverage_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Active policy coverages with product and insured segment."""
-    return _models(spark, root, as_of).coverage_summary
+    return _stored(_models(spark, root, as_of).coverage_summary, "coverage_summary")
 
 
 def status_timeline(spark: SparkSession, root: str) -> DataFrame:
@@ -113,12 +121,12 @@ def status_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 def product_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Distinct products."""
-    return _models(spark, root).product_dimension
+    return _stored(_models(spark, root).product_dimension, "product_dimension")
 
 
 def coverage_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Distinct coverage terms."""
-    return _models(spark, root).coverage_dimension
+    return _stored(_models(spark, root).coverage_dimension, "coverage_dimension")
 
 
 # Status history analyses
@@ -320,7 +328,7 @@ def check_updated_after_effective(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """All 117 declared checks over raw tables and models."""
-    return quality.quality_report(_relations(spark, root, as_of))
+    return _stored(quality.quality_report(_relations(spark, root, as_of)), "quality_report")
 
 
 def source_freshness(spark: SparkSession, root: str, now=None, column: str = "updated_at") -> DataFrame:

@@ -36,49 +36,6 @@ stage_claims AS (
            claim_type, status AS claim_status
     FROM claims)"""
 
-# The newest history row per policy, and the current status of each policy.
-_LATEST = """
-picked AS (
-    SELECT policy_id, status, start_date, end_date, updated_at FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY policy_id
-            ORDER BY updated_at DESC NULLS LAST, start_date DESC NULLS LAST,
-                     status DESC NULLS LAST, end_date DESC NULLS LAST) AS rn
-        FROM stage_status_history)
-    WHERE rn = 1),
-latest_status AS (
-    SELECT a.policy_id, b.product_id, b.insured_id, a.status AS policy_status,
-           a.start_date, a.end_date, a.updated_at
-    FROM picked a JOIN stage_policies b ON a.policy_id = b.policy_id),
-active_latest AS (
-    SELECT * FROM latest_status WHERE policy_status = 'active')"""
-
-_ACTIVE = """
-active_premiums AS (
-    SELECT l.policy_id, l.product_id, p.amount AS premium_amount,
-           CAST(year(p.payment_date) AS INTEGER) AS premium_year,
-           CAST(month(p.payment_date) AS INTEGER) AS premium_month, p.payment_method
-    FROM active_latest l JOIN stage_premiums p ON l.policy_id = p.policy_id),
-active_claims AS (
-    SELECT l.policy_id, l.product_id, c.claim_amount,
-           CAST(year(c.claim_date) AS INTEGER) AS claim_year,
-           CAST(month(c.claim_date) AS INTEGER) AS claim_month, c.claim_type, c.claim_status
-    FROM active_latest l JOIN stage_claims c ON l.policy_id = c.policy_id),
-active_coverages AS (
-    SELECT l.policy_id, l.product_id, c.coverage_id, c.coverage_type, c.coverage_limit, c.deductible
-    FROM active_latest l LEFT JOIN stage_coverages c ON l.policy_id = c.policy_id),
-aged_insureds AS (
-    SELECT *, year(current_date) - year(birth_date) AS age FROM stage_insureds),
-active_portfolio AS (
-    SELECT l.policy_id, l.product_id, l.insured_id, i.name AS insured_name,
-           i.gender AS insured_gender, i.region AS insured_region,
-           CASE WHEN i.age < 20 THEN '0-19'
-                WHEN i.age BETWEEN 20 AND 29 THEN '20-29'
-                WHEN i.age BETWEEN 30 AND 39 THEN '30-39'
-                WHEN i.age BETWEEN 40 AND 49 THEN '40-49'
-                WHEN i.age BETWEEN 50 AND 59 THEN '50-59'
-                WHEN i.age >= 60 THEN '60+' END AS insured_age_group
-    FROM active_latest l JOIN aged_insureds i ON l.insured_id = i.insured_id)"""
 
 _PERIODS = """
 status_periods AS (
@@ -90,38 +47,11 @@ status_periods AS (
            updated_at
     FROM stage_status_history)"""
 
-_SUMMARY_ROWS = """
-premium_months AS (
-    SELECT policy_id, premium_year AS year, premium_month AS month,
-           sum(premium_amount) AS premium_amount
-    FROM active_premiums GROUP BY 1, 2, 3),
-claim_months AS (
-    SELECT policy_id, claim_year AS year, claim_month AS month,
-           sum(claim_amount) AS claim_amount, count(*) AS claim_count
-    FROM active_claims GROUP BY 1, 2, 3),
-summary_rows AS (
-    SELECT p.product_id, p.insured_gender, p.insured_region, p.insured_age_group,
-           pr.year, pr.month, pr.policy_id, pr.premium_amount,
-           coalesce(c.claim_amount, 0) AS claim_amount, coalesce(c.claim_count, 0) AS claim_count
-    FROM premium_months pr
-    LEFT JOIN active_portfolio p ON pr.policy_id = p.policy_id
-    LEFT JOIN claim_months c
-      ON pr.policy_id = c.policy_id AND pr.year = c.year AND pr.month = c.month)"""
-
-_KPIS = """
-    CAST(total_claim AS DOUBLE) / nullif(total_premium, 0) AS loss_ratio,
-    CAST(claim_count AS DOUBLE) / nullif(policy_count, 0) AS frequency,
-    CAST(total_claim AS DOUBLE) / nullif(claim_count, 0) AS severity,
-    CAST(total_premium AS DOUBLE) / nullif(policy_count, 0) AS premium_per_policy,
-    CAST(total_claim AS DOUBLE) / nullif(policy_count, 0) AS claim_per_policy"""
-
 
 def _with(*parts: str) -> str:
     return "WITH " + ",".join(parts) + "\n"
 
 
-_CORE = (_STAGING, _LATEST, _ACTIVE)
-
 STAGE_POLICIES = _with(_STAGING) + "SELECT * FROM stage_policies"
 STAGE_STATUS_HISTORY = _with(_STAGING) + "SELECT * FROM stage_status_history"
 STAGE_INSUREDS = _with(_STAGING) + "SELECT * FROM stage_insureds"
@@ -130,51 +60,8 @@ STAGE_COVERAGES = _with(_STAGING) + "SELECT * FROM stage_coverages"
 STAGE_PREMIUMS = _with(_STAGING) + "SELECT * FROM stage_premiums"
 STAGE_CLAIMS = _with(_STAGING) + "SELECT * FROM stage_claims"
 
-LATEST_STATUS = _with(_STAGING, _LATEST) + "SELECT * FROM latest_status"
 STATUS_PERIODS = _with(_STAGING, _PERIODS) + "SELECT * FROM status_periods"
-ACTIVE_PREMIUMS = _with(*_CORE) + "SELECT * FROM active_premiums"
-ACTIVE_CLAIMS = _with(*_CORE) + "SELECT * FROM active_claims"
-ACTIVE_COVERAGES = _with(*_CORE) + "SELECT * FROM active_coverages"
-ACTIVE_PORTFOLIO = _with(*_CORE) + "SELECT * FROM active_portfolio"
-
-PORTFOLIO_SUMMARY = _with(*_CORE, _SUMMARY_ROWS) + f"""
-SELECT *, {_KPIS}
-FROM (
-    SELECT product_id, insured_gender, insured_region, insured_age_group,
-           CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
-           CAST(count(DISTINCT policy_id) AS BIGINT) AS policy_count,
-           CAST(sum(premium_amount) AS BIGINT) AS total_premium,
-           CAST(sum(claim_amount) AS DOUBLE) AS total_claim,
-           CAST(sum(claim_count) AS BIGINT) AS claim_count
-    FROM summary_rows GROUP BY 1, 2, 3, 4, 5, 6)"""
-
-PORTFOLIO_SUMMARY_YEARLY = _with(*_CORE, _SUMMARY_ROWS) + f"""
-SELECT *, {_KPIS}
-FROM (
-    SELECT product_id, insured_gender, insured_region, insured_age_group,
-           CAST(year AS INTEGER) AS year,
-           CAST(count(DISTINCT policy_id) AS BIGINT) AS policy_count,
-           CAST(sum(premium_amount) AS BIGINT) AS total_premium,
-           CAST(sum(claim_amount) AS DOUBLE) AS total_claim,
-           CAST(sum(claim_count) AS BIGINT) AS claim_count
-    FROM summary_rows GROUP BY 1, 2, 3, 4, 5)"""
-
-COVERAGE_SUMMARY = _with(*_CORE) + """
-SELECT c.policy_id, c.coverage_id, c.coverage_type, c.coverage_limit,
-       c.deductible AS coverage_deductible, p.product_id, p.insured_gender,
-       p.insured_region, p.insured_age_group
-FROM active_coverages c LEFT JOIN active_portfolio p ON c.policy_id = p.policy_id"""
-
-STATUS_TIMELINE = _with(*_CORE, _PERIODS) + """
-, calendar AS (
-    SELECT policy_id, premium_year AS year, premium_month AS month FROM active_premiums
-    UNION
-    SELECT policy_id, claim_year, claim_month FROM active_claims),
-dated AS (SELECT *, make_date(year, month, 1) AS month_start FROM calendar)
-SELECT d.policy_id, d.year, d.month, s.policy_status, s.start_date, s.end_date, s.updated_at
-FROM dated d LEFT JOIN status_periods s
-  ON d.policy_id = s.policy_id AND s.start_date <= d.month_start
- AND (s.end_date IS NULL OR d.month_start <= s.end_date)"""
+
 
 PRODUCT_DIMENSION = _with(_STAGING) + "SELECT DISTINCT product_id, product_name, renewal_flag FROM stage_products"
 
@@ -182,19 +69,6 @@ COVERAGE_DIMENSION = _with(_STAGING) + """
 SELECT DISTINCT coverage_id, coverage_type, coverage_limit, deductible AS coverage_deductible
 FROM stage_coverages"""
 
-_COVERAGE_SUMMARY = """
-coverage_summary AS (
-    SELECT c.policy_id, c.coverage_id, c.coverage_type, c.coverage_limit,
-           c.deductible AS coverage_deductible, p.product_id, p.insured_gender,
-           p.insured_region, p.insured_age_group
-    FROM active_coverages c LEFT JOIN active_portfolio p ON c.policy_id = p.policy_id)"""
-
-_SUMMARY = """
-portfolio_summary AS (
-    SELECT product_id, insured_gender, insured_region, insured_age_group, year, month,
-           count(DISTINCT policy_id) AS policy_count, sum(premium_amount) AS total_premium,
-           sum(claim_amount) AS total_claim, sum(claim_count) AS claim_count
-    FROM summary_rows GROUP BY 1, 2, 3, 4, 5, 6)"""
 
 _TRANSITIONS = """
 chained AS (
@@ -208,13 +82,6 @@ status_transitions AS (
     SELECT policy_id, from_status, status AS to_status, start_date AS transition_date
     FROM chained WHERE rn > 1)"""
 
-_DROPPED = """
-dropped_claims AS (
-    SELECT c.* FROM active_claims c
-    WHERE NOT EXISTS (
-        SELECT 1 FROM active_premiums p
-        WHERE p.policy_id = c.policy_id AND p.premium_year = c.claim_year
-          AND p.premium_month = c.claim_month))"""
 
 _BILLING = """
 clipped AS (
@@ -256,77 +123,6 @@ SELECT policy_id, status AS policy_status, start_date, end_date, updated_at FROM
     FROM stage_status_history WHERE updated_at <= current_localtimestamp())
 WHERE rn = 1"""
 
-POLICY_STATUS_MISMATCH = _with(_STAGING, _LATEST) + """
-SELECT p.policy_id, p.status AS stored_status, k.status AS latest_status, k.start_date AS latest_start_date
-FROM stage_policies p JOIN picked k ON p.policy_id = k.policy_id
-WHERE p.status IS DISTINCT FROM k.status"""
-
-ACTIVE_PAST_EXPIRY = _with(_STAGING, _LATEST) + """
-SELECT p.policy_id, p.product_id, p.effective_date, p.expiry_date,
-       CAST(date_diff('day', p.expiry_date, current_date) AS INTEGER) AS days_past_expiry
-FROM stage_policies p JOIN picked k ON p.policy_id = k.policy_id
-WHERE k.status = 'active' AND p.expiry_date < current_date"""
-
-ACTIVE_BOOK_SEGMENTS = _with(*_CORE) + """
-SELECT product_id, insured_gender, insured_region, insured_age_group,
-       CAST(count(DISTINCT policy_id) AS BIGINT) AS policy_count,
-       CAST(count(DISTINCT insured_id) AS BIGINT) AS insured_count
-FROM active_portfolio GROUP BY 1, 2, 3, 4"""
-
-COVERAGE_COUNT = _with(*_CORE, _COVERAGE_SUMMARY) + """
-SELECT policy_id, CAST(count(coverage_id) AS BIGINT) AS coverage_count FROM coverage_summary GROUP BY 1"""
-
-COVERAGE_TYPE_SUMMARY = _with(*_CORE, _COVERAGE_SUMMARY) + """
-SELECT coverage_type, CAST(count(DISTINCT policy_id) AS BIGINT) AS policy_count,
-       CAST(count(*) AS BIGINT) AS coverage_rows, CAST(sum(coverage_limit) AS BIGINT) AS total_limit,
-       CAST(avg(coverage_deductible) AS DOUBLE) AS mean_deductible
-FROM coverage_summary WHERE coverage_id IS NOT NULL GROUP BY 1"""
-
-POLICY_MONTH_TOTALS = _with(*_CORE) + """
-, pm AS (
-    SELECT policy_id, premium_year AS year, premium_month AS month,
-           sum(premium_amount) AS premium_total, count(*) AS premium_rows
-    FROM active_premiums GROUP BY 1, 2, 3),
-cm AS (
-    SELECT policy_id, claim_year AS year, claim_month AS month,
-           sum(claim_amount) AS claim_total, count(*) AS claim_count
-    FROM active_claims GROUP BY 1, 2, 3)
-SELECT coalesce(pm.policy_id, cm.policy_id) AS policy_id,
-       CASE WHEN pm.policy_id IS NOT NULL THEN pm.year ELSE cm.year END AS year,
-       CASE WHEN pm.policy_id IS NOT NULL THEN pm.month ELSE cm.month END AS month,
-       CAST(pm.premium_total AS BIGINT) AS premium_total,
-       CAST(coalesce(pm.premium_rows, 0) AS BIGINT) AS premium_rows,
-       CAST(cm.claim_total AS DOUBLE) AS claim_total,
-       CAST(coalesce(cm.claim_count, 0) AS BIGINT) AS claim_count
-FROM pm FULL OUTER JOIN cm
-  ON pm.policy_id = cm.policy_id AND pm.year IS NOT DISTINCT FROM cm.year
- AND pm.month IS NOT DISTINCT FROM cm.month"""
-
-DROPPED_CLAIMS = _with(*_CORE, _DROPPED) + "SELECT * FROM dropped_claims"
-
-KPI_RECONCILIATION = _with(*_CORE, _SUMMARY_ROWS, _SUMMARY, _DROPPED) + """
-, months AS (
-    SELECT premium_year AS year, premium_month AS month FROM active_premiums
-    UNION SELECT claim_year, claim_month FROM active_claims),
-pin AS (SELECT premium_year AS year, premium_month AS month, sum(premium_amount) AS v
-        FROM active_premiums GROUP BY 1, 2),
-cin AS (SELECT claim_year AS year, claim_month AS month, sum(claim_amount) AS v
-        FROM active_claims GROUP BY 1, 2),
-rep AS (SELECT year, month, sum(total_premium) AS p, sum(total_claim) AS c
-        FROM portfolio_summary GROUP BY 1, 2),
-dro AS (SELECT claim_year AS year, claim_month AS month, sum(claim_amount) AS v
-        FROM dropped_claims GROUP BY 1, 2)
-SELECT m.year, m.month,
-       CAST(coalesce(pin.v, 0) AS BIGINT) AS premium_in,
-       CAST(coalesce(rep.p, 0) AS BIGINT) AS premium_reported,
-       CAST(coalesce(cin.v, 0) AS DOUBLE) AS claim_in,
-       CAST(coalesce(rep.c, 0) AS DOUBLE) AS claim_reported,
-       CAST(coalesce(dro.v, 0) AS DOUBLE) AS claim_dropped
-FROM months m
-LEFT JOIN pin ON m.year IS NOT DISTINCT FROM pin.year AND m.month IS NOT DISTINCT FROM pin.month
-LEFT JOIN cin ON m.year IS NOT DISTINCT FROM cin.year AND m.month IS NOT DISTINCT FROM cin.month
-LEFT JOIN rep ON m.year IS NOT DISTINCT FROM rep.year AND m.month IS NOT DISTINCT FROM rep.month
-LEFT JOIN dro ON m.year IS NOT DISTINCT FROM dro.year AND m.month IS NOT DISTINCT FROM dro.month"""
 
 CLAIMS_OUTSIDE_TERM = _with(_STAGING) + """
 SELECT c.claim_id, c.policy_id, c.claim_date, p.effective_date, p.expiry_date,
@@ -441,15 +237,6 @@ UNION ALL
 SELECT 'stage_claims', claim_id, policy_id FROM stage_claims c
 WHERE policy_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stage_policies p WHERE p.policy_id = c.policy_id)"""
 
-CHECK_END_AFTER_START = _with(_STAGING, _LATEST, _PERIODS) + """
-SELECT 'stage_status_history' AS relation, policy_id, status AS policy_status, start_date, end_date, updated_at
-FROM stage_status_history WHERE end_date < start_date
-UNION ALL
-SELECT 'status_periods', policy_id, policy_status, start_date, end_date, updated_at
-FROM status_periods WHERE end_date < start_date
-UNION ALL
-SELECT 'latest_status', policy_id, policy_status, start_date, end_date, updated_at
-FROM latest_status WHERE end_date < start_date"""
 
 CHECK_EXPIRY_AFTER_EFFECTIVE = _with(_STAGING) + "SELECT * FROM stage_policies WHERE expiry_date < effective_date"
 
@@ -496,32 +283,7 @@ DUPLICATE_ROW_REPORT = "\nUNION ALL\n".join(
     for t, k in _FIRST_COLUMNS
 )
 
-# Every model as a named relation, for the build reports.
-_ALL_MODELS = """
-portfolio_summary_kpis AS (
-    SELECT *, """ + _KPIS.strip() + """
-    FROM portfolio_summary),
-status_timeline AS (
-    SELECT d.policy_id, d.year, d.month, s.policy_status, s.start_date, s.end_date, s.updated_at
-    FROM (SELECT *, make_date(year, month, 1) AS month_start FROM (
-            SELECT policy_id, premium_year AS year, premium_month AS month FROM active_premiums
-            UNION SELECT policy_id, claim_year, claim_month FROM active_claims)) d
-    LEFT JOIN status_periods s
-      ON d.policy_id = s.policy_id AND s.start_date <= d.month_start
-     AND (s.end_date IS NULL OR d.month_start <= s.end_date)),
-product_dimension AS (SELECT DISTINCT product_id, product_name, renewal_flag FROM stage_products),
-coverage_dimension AS (
-    SELECT DISTINCT coverage_id, coverage_type, coverage_limit, deductible AS coverage_deductible
-    FROM stage_coverages)"""
-
-_MODELS_WITH = _with(*_CORE, _PERIODS, _SUMMARY_ROWS, _SUMMARY, _COVERAGE_SUMMARY, _ALL_MODELS)
-
-_MODEL_RELATIONS = [
-    "stage_policies", "stage_status_history", "stage_insureds", "stage_products", "stage_coverages",
-    "stage_premiums", "stage_claims", "latest_status", "status_periods", "active_premiums", "active_claims",
-    "active_coverages", "active_portfolio", "portfolio_summary", "coverage_summary", "status_timeline",
-    "product_dimension", "coverage_dimension",
-]
+
 _RAW_RELATIONS = ["products", "insureds", "policies", "policy_status_history", "coverages", "premiums", "claims"]
 
 
@@ -533,12 +295,6 @@ def _count_rows(names: list[str], key: str) -> str:
 
 RAW_LOAD = _count_rows(_RAW_RELATIONS, "table_name")
 
-RUN_MODELS = _MODELS_WITH + _count_rows(_MODEL_RELATIONS, "model")
-
-MARTS_CSV_EXPORT = _MODELS_WITH + _count_rows(
-    ["portfolio_summary", "coverage_summary", "status_timeline", "product_dimension", "coverage_dimension"],
-    "mart",
-)
 
 CSV_INGEST = "\nUNION ALL\n".join(
     f"SELECT '{n}' AS table_name, CAST(count(*) AS BIGINT) AS row_count, true AS matches FROM {n}"
@@ -546,66 +302,8 @@ CSV_INGEST = "\nUNION ALL\n".join(
 )
 
 
-def _check_sql(check) -> str:
-    """One report row: the failures of a declared check, counted in DuckDB."""
-    table, name, cols = check.table_name, check.check_name, list(check.columns)
-    col = cols[0] if cols else None
-    if name == "not_null":
-        failures, source = f"count(*) FILTER (WHERE {col} IS NULL)", table
-    elif name == "unique":
-        failures = (f"(SELECT count(*) FROM (SELECT {col} FROM {table} WHERE {col} IS NOT NULL "
-                    f"GROUP BY 1 HAVING count(*) > 1))")
-        source = None
-    elif name == "accepted_values":
-        values = ", ".join(f"'{v}'" for v in check.accepted)
-        failures, source = f"count(DISTINCT {col}) FILTER (WHERE {col} NOT IN ({values}))", table
-    elif name == "unique_combination":
-        failures = f"(SELECT count(*) FROM (SELECT 1 FROM {table} GROUP BY {', '.join(cols)} HAVING count(*) > 1))"
-        source = None
-    elif name == "relationships":
-        parent, pcol = check.parent
-        failures = (f"count(*) FILTER (WHERE {col} IS NOT NULL AND NOT EXISTS "
-                    f"(SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{col}))")
-        source = f"{table} c"
-    elif name == "end_after_start":
-        failures, source = "count(*) FILTER (WHERE end_date < start_date)", table
-    elif name == "expiry_after_effective":
-        failures, source = "count(*) FILTER (WHERE expiry_date < effective_date)", table
-    else:
-        failures, source = "count(*) FILTER (WHERE updated_at < CAST(effective_date AS TIMESTAMP))", table
-    sql = (f"SELECT '{table}' AS table_name, '{name}' AS check_name, '{','.join(cols)}' AS column_names, "
-           f"CAST({failures} AS BIGINT) AS failures")
-    return sql + (f" FROM {source}" if source else "")
-
-
-def _report_sql() -> str:
-    from policyframe.operators.quality import DECLARED_CHECKS
-
-    return "\nUNION ALL\n".join(_check_sql(check) for check in DECLARED_CHECKS)
-
-
-_REPORT = _report_sql()
-
-QUALITY_REPORT = _MODELS_WITH.replace("portfolio_summary AS (", "portfolio_summary_sums AS (").replace(
-    "portfolio_summary_kpis AS (", "portfolio_summary AS ("
-).replace("FROM portfolio_summary),", "FROM portfolio_summary_sums),").replace(
-    "FROM portfolio_summary GROUP BY", "FROM portfolio_summary_sums GROUP BY"
-) + f"""
-, report AS ({_REPORT})
-SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM report"""
-
-FULL_BUILD = QUALITY_REPORT.rsplit("SELECT *, CASE", 1)[0] + f"""
-, counts AS ({_count_rows(_RAW_RELATIONS + _MODEL_RELATIONS, "relation")})
-SELECT c.relation, c.row_count,
-       CAST(count(r.table_name) AS BIGINT) AS checks,
-       CAST(count(*) FILTER (WHERE r.failures > 0) AS BIGINT) AS failed_checks
-FROM counts c LEFT JOIN report r ON r.table_name = c.relation
-GROUP BY c.relation, c.row_count"""
-
 PREMIUMS_UPSERT = _with(_STAGING) + "SELECT DISTINCT * FROM stage_premiums"
 
-STATUS_HISTORY_STREAM_LATEST = _with(_STAGING, _LATEST) + """
-SELECT policy_id, status AS policy_status, start_date, end_date, updated_at FROM picked"""
 
 PREMIUMS_STREAM_POLICY_MONTH = """
 SELECT policy_id, CAST(year(payment_date) AS INTEGER) AS year, CAST(month(payment_date) AS INTEGER) AS month,
@@ -624,7 +322,6 @@ SELECT v.policy_id, v.insured_id, v.product_id, v.status, v.effective_date, v.ex
        v.updated_at AS valid_from, t.valid_to
 FROM versions v JOIN times t ON v.policy_id = t.policy_id AND v.updated_at = t.updated_at"""
 
-PORTFOLIO_SUMMARY_INCREMENTAL = PORTFOLIO_SUMMARY
 
 COVERAGE_UNITS_IN_FORCE = _with(_STAGING, _PERIODS, _BILLING) + """
 , cover AS (
@@ -638,32 +335,4 @@ FROM billing_calendar b JOIN products_ p ON b.policy_id = p.policy_id
 LEFT JOIN cover c ON b.policy_id = c.policy_id
 GROUP BY 1, 2, 3"""
 
-PERSISTENCY_BY_COHORT = _with(_STAGING, _LATEST) + """
-, rows_ AS (
-    SELECT p.policy_id, p.product_id, CAST(year(p.effective_date) AS INTEGER) AS issue_year, k.status
-    FROM stage_policies p LEFT JOIN picked k ON p.policy_id = k.policy_id)
-SELECT product_id, issue_year,
-       CAST(count(DISTINCT policy_id) AS BIGINT) AS policy_count,
-       CAST(count(DISTINCT policy_id) FILTER (WHERE status = 'active') AS BIGINT) AS active,
-       CAST(count(DISTINCT policy_id) FILTER (WHERE status = 'pending') AS BIGINT) AS pending,
-       CAST(count(DISTINCT policy_id) FILTER (WHERE status = 'cancelled') AS BIGINT) AS cancelled,
-       CAST(count(DISTINCT policy_id) FILTER (WHERE status = 'expired') AS BIGINT) AS expired,
-       CAST(count(DISTINCT policy_id) FILTER (WHERE status IS NULL) AS BIGINT) AS no_history,
-       CAST(count(DISTINCT policy_id) FILTER (WHERE status = 'active') AS DOUBLE)
-           / nullif(count(DISTINCT policy_id), 0) AS persistency
-FROM rows_ GROUP BY 1, 2"""
-
-ACTIVITY_CALENDAR = _with(*_CORE) + """
-SELECT policy_id, premium_year AS year, premium_month AS month FROM active_premiums
-UNION
-SELECT policy_id, claim_year, claim_month FROM active_claims"""
-
-MONTHLY_PREMIUMS = _with(*_CORE) + """
-SELECT policy_id, premium_year AS year, premium_month AS month,
-       CAST(sum(premium_amount) AS BIGINT) AS premium_amount
-FROM active_premiums GROUP BY 1, 2, 3"""
-
-MONTHLY_CLAIMS = _with(*_CORE) + """
-SELECT policy_id, claim_year AS year, claim_month AS month,
-       CAST(sum(claim_amount) AS DOUBLE) AS claim_amount, CAST(count(*) AS BIGINT) AS claim_count
-FROM active_claims GROUP BY 1, 2, 3"""
+

@@ -23,8 +23,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table of a book folder with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
+    """Read one raw table of a book folder with its declared schema; a missing column is an error."""
+    path = table_path(root, name)
+    missing = [c for c in RAW_SCHEMAS[name].names if c not in spark.read.parquet(path).columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
 
 
 class Book:

@@ -8,6 +8,8 @@ output is needed to report sizes.
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,22 +23,41 @@ def write_table(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
 ) -> int:
-    """Store ``df`` at ``path``, replacing what was there; return rows written.
+    """Store ``df`` at ``path`` in place of what was there; return rows written.
 
-    The file commit protocol publishes the files only when the job commits,
-    so a stopped write leaves the previous table readable and a rerun
-    replaces it with identical content.
+    The rows go to a new folder first, which takes the place of the old one
+    only when it is complete, so a stopped write leaves the previous table
+    readable.  The previous table stays beside the new one, under a name that
+    Spark's readers skip (``_replaced-...``), until its owner removes it.
     """
     observation = Observation("rows_written")
-    writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if options:
         writer = writer.options(**options)
-    writer.format(fmt).save(path)
+    parent, name = posixpath.split(path.rstrip("/"))
+    # Spark reads folders with "=" in their names even if they start with "_".
+    version = f"{uuid.uuid4().hex}-{name.replace('=', '-')}"
+    written = f"{parent}/_written-{version}"
+    writer.format(fmt).save(written)
+    if path_exists(df.sparkSession, path):
+        _rename(df.sparkSession, path, f"{parent}/_replaced-{version}")
+    _rename(df.sparkSession, written, path)
     return int(observation.get["rows"])
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    files, source = _file_system(spark, old)
+    if not files.rename(source, _file_system(spark, new)[1]):
+        raise OSError(f"could not rename {old} to {new}")
+
+
 def read_table(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
     """Read a stored table, with an explicit schema when one is given."""
     reader = spark.read.format(fmt)
@@ -53,17 +74,18 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system that Spark uses for it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    files, hadoop_path = _file_system(spark, path)
+    return bool(files.exists(hadoop_path))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    files, hadoop_path = _file_system(spark, path)
+    files.mkdirs(hadoop_path)
 
 
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders directly under ``path`` (empty if missing)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
+    files, hadoop_path = _file_system(spark, path)
+    if not files.exists(hadoop_path):
         return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory())
+    return sorted(s.getPath().getName() for s in files.listStatus(hadoop_path) if s.isDirectory())

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from policyframe.sources.tables import path_exists, write_table
+from policyframe.sources.tables import list_subdirs, make_folder, path_exists, write_table
 
 BATCH = "batch"
 
@@ -24,6 +24,25 @@ def batch_folder(store: str, batch_id: int) -> str:
     return f"{store.rstrip('/')}/{BATCH}={int(batch_id)}"
 
 
+def store_batch_id(spark: SparkSession, store: str, feed: str, number: int) -> int:
+    """The batch id that ``store`` gives to micro-batch ``number`` of a feed.
+
+    Several feeds may share a store, and each counts its micro-batches from 0.
+    The store therefore numbers all batches in order of arrival and notes which
+    one belongs to which feed; a micro-batch that comes again keeps its id.
+    Feeds of one store must not run at the same time.
+    """
+    notes = f"{store.rstrip('/')}/_feeds"
+    known = [note.split(".") for note in list_subdirs(spark, notes)]
+    for batch_id, of_feed, of_number in known:
+        if (of_feed, of_number) == (feed, str(number)):
+            return int(batch_id)
+    written = [name.removeprefix(f"{BATCH}=") for name in list_subdirs(spark, store) if name.startswith(f"{BATCH}=")]
+    batch_id = 1 + max([-1, *map(int, written), *(int(note[0]) for note in known)])
+    make_folder(spark, f"{notes}/{batch_id}.{feed}.{number}")
+    return batch_id
+
+
 def write_batch(df: DataFrame, store: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> int:
     """Store ``df`` as partition ``batch_id`` of the log, replacing it; return rows written."""
     return write_table(df, batch_folder(store, batch_id), partition_by=partition_by)
