@@ -51,7 +51,7 @@ def fit(texts: pa.Array, grades: np.ndarray, penalty: float = 1e-4, steps: int =
 
     Grades are whole numbers from 0.  ``penalty`` pulls weights to exactly 0, so
     only features that matter stay; a feature must occur in ``least_texts`` texts,
-    and twice as often as average in those graded above 0.
+    and twice as often in those graded above 0 as in the others.
     A table with a single grade gives a model without weights.
     """
     bad = grades > 0
@@ -63,7 +63,7 @@ def fit(texts: pa.Array, grades: np.ndarray, penalty: float = 1e-4, steps: int =
     feature, row = np.concatenate(found), np.concatenate(rows)
     in_all = np.bincount(feature, minlength=1 << FEATURE_BITS)
     in_bad = np.bincount(feature[bad[row]], minlength=1 << FEATURE_BITS)
-    telling = (in_all >= least_texts) & (in_bad * len(grades) >= 2 * in_all * bad.sum())
+    telling = (in_all >= least_texts) & (in_bad * (~bad).sum() >= 2 * (in_all - in_bad) * bad.sum())
     feature, row = feature[telling[feature]], row[telling[feature]]
     names, feature = np.unique(feature, return_inverse=True)
     levels = max(int(grades.max(initial=0)), 1)
