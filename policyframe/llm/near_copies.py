@@ -6,7 +6,7 @@ registers, and a register keeps the logarithm of its smallest point.  The
 share of equal registers follows the overlap of two sets, so sets that agree in
 a whole band of registers are candidates.  A likelihood estimate from the
 registers drops candidates that are clearly apart; the rest are compared on
-their full texts.
+their full sets.
 
 Documents with equal sets count once.  Within a band value, every member is
 first compared with the smallest one; only members that are still unconnected
@@ -86,8 +86,11 @@ def likeliest_overlap(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b:
     return overlap
 
 
-def sketches(docs: DataFrame, width: int, count: int = REGISTERS) -> DataFrame:
-    """doc_id, n_shingles, set_key (equal for equal sets only; NULL without words) and registers."""
+def sketches(docs: DataFrame, width: int, count: int = REGISTERS, whole: bool = False) -> DataFrame:
+    """doc_id, n_shingles, set_key (equal for equal sets only; NULL without words) and registers.
+
+    With ``whole``, ``elements`` holds the set itself, as sorted 64-bit hashes; else it is NULL.
+    """
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,12 +109,13 @@ def sketches(docs: DataFrame, width: int, count: int = REGISTERS) -> DataFrame:
                         pa.array(sizes),
                         pa.array([k.tobytes() if n else None for k, n in zip(keys, sizes)], pa.binary()),
                         pa.array([line.tobytes() for line in lines], pa.binary()),
+                        pa.array([elements[a:b].tobytes() if whole else None for a, b in zip(ends, ends[1:])], pa.binary()),
                     ],
-                    names=["doc_id", "n_shingles", "set_key", "registers"],
+                    names=["doc_id", "n_shingles", "set_key", "registers", "elements"],
                 )
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return texts.mapInArrow(sketched, "doc_id bigint, n_shingles bigint, set_key binary, registers binary")
+    return texts.mapInArrow(sketched, "doc_id bigint, n_shingles bigint, set_key binary, registers binary, elements binary")
 
 
 def _overlapping(pairs: DataFrame, width: int, threshold: int) -> DataFrame:
@@ -159,12 +163,13 @@ def _likely(pairs: DataFrame, threshold: int) -> DataFrame:
     return pairs.mapInArrow(plausible, "a bigint, b bigint")
 
 
-def _unconnected_pairs(members: DataFrame, threshold: int, closest: bool) -> DataFrame:
-    """Plausible pairs between different components that share a band value.
+def _missing_links(members: DataFrame, threshold: int) -> DataFrame:
+    """Links between different components that share a band value.
 
-    ``members`` has bucket, doc_id, n_shingles, registers, component.  A large
+    ``members`` has bucket, doc_id, component, registers and elements.  A large
     bucket is split into blocks, and every two blocks meet in a task of their
-    own.  With ``closest``, each document names only its most similar partner.
+    own.  Partners are compared on their full sets, the likeliest first; once
+    two components are linked, their other members need no comparison.
     """
     blocks = (F.floor(F.count("*").over(Window.partitionBy("bucket")) / BLOCK) + 1).cast("int")
     dealt = members.withColumn("blocks", blocks).withColumn(
@@ -173,30 +178,28 @@ def _unconnected_pairs(members: DataFrame, threshold: int, closest: bool) -> Dat
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     met = dealt.withColumn("other", F.explode(every)).select(
         "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block",
-        "doc_id", "component", "n_shingles", "registers",
+        "doc_id", "component", "registers", "elements",
     )
+    least = FINE_REGISTERS * (threshold / 100 - FINE_MARGIN)
 
     def compared(key: tuple, table: pa.Table) -> pa.Table:
-        ids, home = table["doc_id"].to_numpy(), table["component"].to_numpy()
-        sizes, lines = table["n_shingles"].to_numpy(), _registers_of(table["registers"].combine_chunks())
-        side = table["block"].to_numpy()
+        ids, home = table["doc_id"].to_numpy(), table["component"].to_numpy().copy()
+        lines, side = _registers_of(table["registers"].combine_chunks()), table["block"].to_numpy()
+        sets = [np.frombuffer(elements, np.uint64) for elements in table["elements"].to_pylist()]
         left, right = np.flatnonzero(side == key[1].as_py()), np.flatnonzero(side == key[2].as_py())
-        apart = key[1].as_py() != key[2].as_py()
-        least = FINE_REGISTERS * (threshold / 100 - FINE_MARGIN)
-        found: list[np.ndarray] = [np.zeros((0, 2), np.int64)]
+        found = []
         for i in left:
-            rest = right[(home[right] != home[i]) & ((ids[right] > ids[i]) | closest | apart)]
-            if len(rest):
-                same = (lines[rest] == lines[i]).sum(axis=1)
-                rest = rest[same == max(same.max(), least)][:1] if closest else rest[same >= least]
-                found.append(np.stack([rest, np.full(len(rest), i)], axis=1))
-        a, b = np.concatenate(found).T
-        keep = np.zeros(len(a), bool)
-        for start in range(0, len(a), BLOCK):
-            x, y = a[start : start + BLOCK], b[start : start + BLOCK]
-            keep[start : start + BLOCK] = likeliest_overlap(lines[x], lines[y], sizes[x], sizes[y]) >= threshold / 100 - FINE_MARGIN
-        a, b = ids[a[keep]], ids[b[keep]]
-        return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+            rest = right[home[right] != home[i]]
+            same = (lines[rest] == lines[i]).sum(axis=1)
+            likely = np.flatnonzero(same >= least)
+            for j in rest[likely[np.argsort(-same[likely])]]:
+                if home[i] != home[j]:
+                    common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                    if 100 * common >= threshold * (len(sets[i]) + len(sets[j]) - common):
+                        found.append((ids[i], ids[j]))
+                        home[home == home[j]] = home[i]
+        pairs = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     return met.groupBy("bucket", "low", "high").applyInArrow(compared, "a bigint, b bigint").distinct()
 
@@ -211,7 +214,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, threshold: int = 80) -> Da
     with nothing and stay alone.  Rows that repeat a doc_id give repeated rows.
     A pair at the threshold is missed with a chance below 1 in 10,000.
     """
-    sketched = settled(sketches(docs, width))
+    sketched = settled(sketches(docs, width).drop("elements"))
     copies = sketched.where("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min("registers").alias("registers")
     )
@@ -233,24 +236,18 @@ def near_copy_groups(docs: DataFrame, width: int = 5, threshold: int = 80) -> Da
     def side(frame: DataFrame, name: str) -> DataFrame:
         return frame.select(*(F.col(c).alias({"doc_id": name, "n_shingles": f"size_{name}"}.get(c, f"{c}_{name}")) for c in frame.columns))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        return settled(_overlapping(pairs.join(side(texts, "a"), "a").join(side(texts, "b"), "b"), width, threshold))
-
     stars = members.select(F.col("doc_id").alias("a"), F.col("center").alias("b")).distinct()
-    tried = settled(_likely(stars.join(side(facts, "a"), "a").join(side(facts, "b"), "b"), threshold))
-    groups = components(confirmed(tried))
-    for closest in (True, False):
-        placed = members.select("bucket", "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left").select(
-            "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
-        )
-        mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        unsure = placed.join(mixed.where("low != high").select("bucket"), "bucket")
-        fine = sketches(texts.join(unsure.select("doc_id").distinct(), "doc_id"), width, FINE_REGISTERS).drop("set_key")
-        open_members = unsure.join(fine, "doc_id")
-        more = settled(_unconnected_pairs(open_members, threshold, closest).join(tried, ["a", "b"], "left_anti"))
-        links, tried = confirmed(more), tried.union(more)
-        if not links.isEmpty():
-            groups = components(groups.select("node", "component").toDF("a", "b").union(links))
+    likely = _likely(stars.join(side(facts, "a"), "a").join(side(facts, "b"), "b"), threshold)
+    links = _overlapping(likely.join(side(texts, "a"), "a").join(side(texts, "b"), "b"), width, threshold)
+    groups = components(links)
+    placed = members.select("bucket", "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
+    )
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    unsure = settled(placed.join(mixed.where("low != high").select("bucket"), "bucket"))
+    fine = sketches(texts.join(unsure.select("doc_id").distinct(), "doc_id"), width, FINE_REGISTERS, whole=True)
+    missing = _missing_links(unsure.join(fine.select("doc_id", "registers", "elements"), "doc_id"), threshold)
+    groups = components(groups.select("node", "component").toDF("a", "b").union(missing))
     of_set = sets.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id")
     )
