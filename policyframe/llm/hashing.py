@@ -15,7 +15,7 @@ import pyarrow as pa
 
 U64 = np.uint64
 GOLDEN = U64(0x9E3779B97F4A7C15)
-SLICE_BYTES = 1 << 20
+SLICE_BYTES, SLICE_ROWS = 1 << 20, 2048
 _INVERSE = U64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -56,7 +56,7 @@ class Slice:
 
 
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[Slice]:
-    """A text column in runs of whole rows of about ``most`` bytes; NULL is an empty text."""
+    """A text column in runs of whole rows of about ``most`` bytes, ``SLICE_ROWS`` at most; NULL is an empty text."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -68,6 +68,7 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[Slice]:
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most, "right")) - 1)
+        end = min(end, row + SLICE_ROWS) if most == SLICE_BYTES else end
         yield Slice(row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
         row = end
 

@@ -35,7 +35,7 @@ LIFT = 32
 # Candidates estimated this far below the threshold (over five standard errors) are dropped.
 MARGIN = 0.2
 # Members of large groups get finer registers, whose estimates are this close.
-FINE_REGISTERS, FINE_MARGIN = 1024, 0.06
+FINE_REGISTERS, FINE_MARGIN = 512, 0.07
 BLOCK = 1024
 
 
@@ -89,7 +89,7 @@ def likeliest_overlap(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b:
 def sketches(docs: DataFrame, width: int, count: int = REGISTERS, whole: bool = False) -> DataFrame:
     """doc_id, n_shingles, set_key (equal for equal sets only; NULL without words) and registers.
 
-    With ``whole``, ``elements`` holds the set itself, as sorted 64-bit hashes; else it is NULL.
+    With ``whole``, ``elements`` holds the set itself, as the sorted high halves of its hashes; else it is NULL.
     """
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,13 +103,14 @@ def sketches(docs: DataFrame, width: int, count: int = REGISTERS, whole: bool =
                     sums = np.concatenate([[U64(0)], np.cumsum(mix(elements + U64(k + 1)))])
                     keys[:, k] = sums[ends[1:]] - sums[ends[:-1]]
                 lines = registers(elements, row, part.rows, count)
+                high = (elements >> U64(32)).astype(np.uint32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"].slice(part.first_row, part.rows),
                         pa.array(sizes),
                         pa.array([k.tobytes() if n else None for k, n in zip(keys, sizes)], pa.binary()),
                         pa.array([line.tobytes() for line in lines], pa.binary()),
-                        pa.array([elements[a:b].tobytes() if whole else None for a, b in zip(ends, ends[1:])], pa.binary()),
+                        pa.array([high[a:b].tobytes() if whole else None for a, b in zip(ends, ends[1:])], pa.binary()),
                     ],
                     names=["doc_id", "n_shingles", "set_key", "registers", "elements"],
                 )
@@ -163,11 +164,11 @@ def _likely(pairs: DataFrame, threshold: int) -> DataFrame:
     return pairs.mapInArrow(plausible, "a bigint, b bigint")
 
 
-def _missing_links(members: DataFrame, threshold: int) -> DataFrame:
+def _missing_links(members: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """Links between different components that share a band value.
 
-    ``members`` has bucket, doc_id, component, registers and elements.  A large
-    bucket is split into blocks, and every two blocks meet in a task of their
+    ``members`` has bucket, doc_id and component; ``sets`` has doc_id, registers
+    and elements.  A large bucket is split into blocks, and every two blocks meet in a task of their
     own.  Partners are compared on their full sets, the likeliest first; once
     two components are linked, their other members need no comparison.
     """
@@ -178,14 +179,14 @@ def _missing_links(members: DataFrame, threshold: int) -> DataFrame:
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     met = dealt.withColumn("other", F.explode(every)).select(
         "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block",
-        "doc_id", "component", "registers", "elements",
-    )
+        "doc_id", "component",
+    ).join(sets.select("doc_id", "registers", "elements"), "doc_id")
     least = FINE_REGISTERS * (threshold / 100 - FINE_MARGIN)
 
     def compared(key: tuple, table: pa.Table) -> pa.Table:
         ids, home = table["doc_id"].to_numpy(), table["component"].to_numpy().copy()
         lines, side = _registers_of(table["registers"].combine_chunks()), table["block"].to_numpy()
-        sets = [np.frombuffer(elements, np.uint64) for elements in table["elements"].to_pylist()]
+        sets = [np.frombuffer(elements, np.uint32) for elements in table["elements"].to_pylist()]
         left, right = np.flatnonzero(side == key[1].as_py()), np.flatnonzero(side == key[2].as_py())
         found = []
         for i in left:
@@ -246,7 +247,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, threshold: int = 80) -> Da
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     unsure = settled(placed.join(mixed.where("low != high").select("bucket"), "bucket"))
     fine = sketches(texts.join(unsure.select("doc_id").distinct(), "doc_id"), width, FINE_REGISTERS, whole=True)
-    missing = _missing_links(unsure.join(fine.select("doc_id", "registers", "elements"), "doc_id"), threshold)
+    missing = _missing_links(unsure, fine, threshold)
     groups = components(groups.select("node", "component").toDF("a", "b").union(missing))
     of_set = sets.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id")
