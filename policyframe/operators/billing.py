@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from policyframe.functions.calendar import as_date
@@ -43,8 +43,11 @@ def billing_calendar(periods: DataFrame, first=DEFAULT_FIRST, last=DEFAULT_LAST)
 
 
 def monthly_in_force(calendar: DataFrame) -> DataFrame:
-    """Policies in force per calendar month; months with none are absent."""
-    return calendar.groupBy("year", "month").agg(F.count_distinct("policy_id").alias("policy_count"))
+    """Policies in force per calendar month; months with none are absent.
+
+    The calendar lists a policy once a month, so its rows are the policies.
+    """
+    return calendar.groupBy("year", "month").agg(F.count("policy_id").alias("policy_count"))
 
 
 def missing_premium_months(calendar: DataFrame, premiums: DataFrame) -> DataFrame:
@@ -63,11 +66,12 @@ def coverage_units_in_force(calendar: DataFrame, policies: DataFrame, coverages:
     For each month of ``billing_calendar`` and each product: the policies in
     force, their coverage rows and their total sum insured (coverage limits),
     the usual basis for spreading a contract's service over its coverage
-    period.  Coverages are summed per policy before they meet the calendar,
+    period.  Rows without a coverage ID are no coverage: they count in neither
+    figure.  Coverages are summed per policy before they meet the calendar,
     and a policy takes every product its policies rows name.
     """
-    cover = coverages.groupBy("policy_id").agg(
-        F.count("coverage_id").alias("_coverages"), F.sum("coverage_limit").alias("_sum_insured")
+    cover = coverages.where(F.col("coverage_id").isNotNull()).groupBy("policy_id").agg(
+        F.count(F.lit(1)).alias("_coverages"), F.sum("coverage_limit").alias("_sum_insured")
     )
     products = policies.select("policy_id", "product_id").distinct()
     rows = calendar.join(products, "policy_id").join(cover, "policy_id", "left")
@@ -76,3 +80,79 @@ def coverage_units_in_force(calendar: DataFrame, policies: DataFrame, coverages:
         F.coalesce(F.sum("_coverages"), F.lit(0)).cast("long").alias("coverage_rows"),
         F.sum("_sum_insured").alias("sum_insured"),
     )
+
+
+def coverage_type_monthly(calendar: DataFrame, coverages: DataFrame) -> DataFrame:
+    """Coverages in force per calendar month and coverage type, whatever the policy's status today.
+
+    Every coverage row with an ID counts in each month of its policy's
+    ``billing_calendar``.  Rows are summed per policy and type first, so a
+    policy joins its months with one row per type, which also makes the joined
+    rows of a type its distinct policies.
+    """
+    per_policy = coverages.where(F.col("coverage_id").isNotNull()).groupBy("policy_id", "coverage_type").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("coverage_limit").alias("_limit"),
+        F.sum("deductible").alias("_deductible"),
+        F.count("deductible").alias("_deductibles"),
+    )
+    return calendar.join(per_policy, "policy_id").groupBy("year", "month", "coverage_type").agg(
+        F.count(F.lit(1)).alias("policy_count"),
+        F.sum("_rows").alias("coverage_rows"),
+        F.sum("_limit").alias("total_limit"),
+        F.try_divide(F.sum("_deductible"), F.sum("_deductibles")).alias("mean_deductible"),
+    )
+
+
+def covered_days(periods: DataFrame, last=DEFAULT_LAST) -> DataFrame:
+    """``(policy_id, year, month, covered_days)``: days up to ``last`` inside an active period.
+
+    A month's days are the bits of one number.  Combining the numbers of all
+    periods counts a day once, however many periods hold it, and needs no
+    ordering of a policy's periods.
+    """
+    hi = as_date(last)
+    spans = (
+        periods.where((F.col("policy_status") == F.lit("active")) & F.col("start_date").isNotNull())
+        .select("policy_id", "start_date", F.least(F.coalesce("end_date", hi), hi).alias("_end"))
+        .where(F.col("_end") >= F.col("start_date"))
+    )
+    every_month = F.sequence(F.trunc("start_date", "month"), F.trunc("_end", "month"), F.expr("INTERVAL 1 MONTH"))
+    months = spans.select("*", F.explode(every_month).alias("_month"))
+    first_day = F.dayofmonth(F.greatest("start_date", "_month"))
+    last_day = F.dayofmonth(F.least("_end", F.last_day("_month")))
+
+    def days_through(day):
+        return F.call_function("shiftleft", F.lit(1).cast("long"), day)
+
+    return (
+        months.select("policy_id", "_month", (days_through(last_day) - days_through(first_day - 1)).alias("_days"))
+        .groupBy("policy_id", "_month")
+        .agg(F.bit_count(F.bit_or("_days")).cast("int").alias("covered_days"))
+        .select("policy_id", F.year("_month").alias("year"), F.month("_month").alias("month"), "covered_days")
+    )
+
+
+def earned_premium_monthly(periods: DataFrame, premiums: DataFrame, last=DEFAULT_LAST) -> DataFrame:
+    """Each policy's premium spread by day over the time it is in force, up to the closing date ``last``.
+
+    The premium is every payment of the policy but those dated after ``last``.
+    A month earns its share of the policy's covered days.  A policy that paid
+    but was never covered gets one row with a NULL month and all its premium,
+    so the earned premium always adds up to the premium paid.
+    """
+    paid = (
+        premiums.where(F.col("payment_date").isNull() | (F.col("payment_date") <= as_date(last)))
+        .groupBy("policy_id")
+        .agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("_premium"))
+    )
+    all_days = F.sum("covered_days").over(Window.partitionBy("policy_id"))
+    months = covered_days(periods, last).withColumn("_all_days", all_days)
+    premium = F.coalesce("_premium", F.lit(0))
+    return months.join(paid, "policy_id", "full").select(
+        "policy_id",
+        "year",
+        "month",
+        F.coalesce("covered_days", F.lit(0)).alias("covered_days"),
+        F.coalesce(premium * F.col("covered_days") / F.col("_all_days"), premium.cast("double")).alias("earned_premium"),
+    )

@@ -244,6 +244,71 @@ def cohort_loss_ratio(policies: DataFrame, premiums: DataFrame, claims: DataFram
     return totals.withColumn("loss_ratio", safe_ratio("total_claim", "total_premium"))
 
 
+def contract_profitability(policies: DataFrame, premiums: DataFrame, claims: DataFrame) -> DataFrame:
+    """Every contract with its money and its group: product, issue year and profitability.
+
+    A contract is a distinct policy, product and issue year.  It is 'onerous'
+    when the claims of its policy exceed the premiums, else 'profitable'.
+    """
+    paid = premiums.groupBy("policy_id").agg(F.sum("amount").alias("_premium"))
+    claimed = claims.groupBy("policy_id").agg(F.sum("claim_amount").alias("_claim"))
+    return (
+        policies.select("policy_id", "product_id", F.year("effective_date").alias("issue_year"))
+        .distinct()
+        .join(paid, "policy_id", "left")
+        .join(claimed, "policy_id", "left")
+        .select(
+            "policy_id",
+            "product_id",
+            "issue_year",
+            zero_fill("_premium").cast("long").alias("premium"),
+            zero_fill("_claim").cast("double").alias("claim"),
+        )
+        .withColumn("profitability", F.when(F.col("claim") > F.col("premium"), "onerous").otherwise("profitable"))
+    )
+
+
+def contract_groups(contracts: DataFrame) -> DataFrame:
+    """Contracts, money and loss ratio of each group of ``contract_profitability``."""
+    return (
+        contracts.groupBy("product_id", "issue_year", "profitability")
+        .agg(
+            F.count(F.lit(1)).alias("policy_count"),
+            F.sum("premium").alias("total_premium"),
+            F.sum("claim").alias("total_claim"),
+        )
+        .withColumn("loss_ratio", safe_ratio("total_claim", "total_premium"))
+    )
+
+
+def cohort_earned_loss_ratio(earned: DataFrame, claims: DataFrame, policies: DataFrame, last) -> DataFrame:
+    """Claims over earned premium per product, issue-year cohort and accident year.
+
+    ``earned`` is ``earned_premium_monthly`` up to the same closing date
+    ``last``; later claims are left out, and undated money stands under a NULL
+    year.  A policy's money counts once in every cohort its policies rows name.
+    """
+    counted = claims.where(F.col("claim_date").isNull() | (F.col("claim_date") <= as_date(last)))
+    money = earned.select("policy_id", "year", "earned_premium", F.lit(0).alias("_claims"), F.lit(0.0).alias("_claim"))
+    money = money.union(
+        counted.select("policy_id", F.year("claim_date"), F.lit(0.0), F.lit(1), zero_fill("claim_amount").cast("double"))
+    )
+    per_policy = money.groupBy("policy_id", "year").agg(
+        F.sum("earned_premium").alias("_earned"), F.sum("_claims").alias("_claims"), F.sum("_claim").alias("_claim")
+    )
+    cohorts = policies.select("policy_id", "product_id", F.year("effective_date").alias("issue_year")).distinct()
+    return (
+        per_policy.join(cohorts, "policy_id")
+        .groupBy("product_id", "issue_year", "year")
+        .agg(
+            F.sum("_earned").alias("earned_premium"),
+            F.sum("_claims").alias("claim_count"),
+            F.sum("_claim").alias("total_claim"),
+        )
+        .withColumn("loss_ratio", safe_ratio("total_claim", "earned_premium"))
+    )
+
+
 def product_year_premium(policies: DataFrame, premiums: DataFrame) -> DataFrame:
     """Premium per product and recorded payment year over the whole book.
 
@@ -321,11 +386,13 @@ PERSISTENCY_STATUSES = ("active", "pending", "cancelled", "expired")
 def persistency_by_cohort(policies: DataFrame, history: DataFrame) -> DataFrame:
     """Policies per product and issue-year cohort by their current status, and the share still active.
 
-    The current status is the newest history row's (exact text); a policy
-    without history counts in ``no_history``.  ``persistency`` is active
-    policies over all policies of the cohort.
+    The current status is the newest history row's (exact text); any other
+    text or NULL counts in ``other``, and a policy without history in
+    ``no_history``, so the columns add up to ``policy_count``.
+    ``persistency`` is active policies over all policies of the cohort.
     """
-    picked = newest_history_rows(history).select("policy_id", F.col("status").alias("_status"))
+    picked = newest_history_rows(history).select("policy_id", F.col("status").alias("_status"), F.lit(True).alias("_found"))
+    listed = F.coalesce(F.col("_status").isin(*PERSISTENCY_STATUSES), F.lit(False))
     # A policy has one current status, so after this distinct each policy is
     # one row of its cohort and plain conditional counts are distinct counts.
     per_policy = (
@@ -336,6 +403,7 @@ def persistency_by_cohort(policies: DataFrame, history: DataFrame) -> DataFrame:
     counts = per_policy.groupBy("product_id", "issue_year").agg(
         F.count("policy_id").alias("policy_count"),
         *[F.count_if(F.col("_status") == s).alias(s) for s in PERSISTENCY_STATUSES],
-        F.count_if(F.col("policy_id").isNotNull() & F.col("_status").isNull()).alias("no_history"),
+        F.count_if(F.col("_found") & ~listed).alias("other"),
+        F.count_if(F.col("policy_id").isNotNull() & F.col("_found").isNull()).alias("no_history"),
     )
     return counts.withColumn("persistency", safe_ratio("active", "policy_count"))

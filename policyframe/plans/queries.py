@@ -229,6 +229,27 @@ def cohort_loss_ratio(spark: SparkSession, root: str) -> DataFrame:
     return reports.cohort_loss_ratio(m.stage_policies, m.stage_premiums, m.stage_claims)
 
 
+def contract_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts by product, issue year and profitability; stores the group of every contract."""
+    m = _models(spark, root)
+    contracts = reports.contract_profitability(m.stage_policies, m.stage_premiums, m.stage_claims)
+    return reports.contract_groups(_stored(contracts, "contract_profitability"))
+
+
+def earned_premium_monthly(spark: SparkSession, root: str, last=billing.DEFAULT_LAST) -> DataFrame:
+    """Premium per policy and month, spread over the days in force up to ``last``."""
+    m = _models(spark, root)
+    return billing.earned_premium_monthly(m.status_periods, m.stage_premiums, last)
+
+
+def cohort_earned_loss_ratio(spark: SparkSession, root: str, last=billing.DEFAULT_LAST) -> DataFrame:
+    """Claims over earned premium per product, issue year and accident year."""
+    m = _models(spark, root)
+    return reports.cohort_earned_loss_ratio(
+        earned_premium_monthly(spark, root, last), m.stage_claims, m.stage_policies, last
+    )
+
+
 def product_year_premium(spark: SparkSession, root: str) -> DataFrame:
     """Premium per product and recorded payment year."""
     m = _models(spark, root)
@@ -358,6 +379,11 @@ def raw_load(spark: SparkSession, root: str) -> DataFrame:
     return jobs.raw_load(spark, root, _warehouse(spark, "raw_load"))
 
 
+def clean_book(spark: SparkSession, root: str) -> DataFrame:
+    """Store the book cleaned, with the rows that break a key set aside; rows per table."""
+    return jobs.clean_book(spark, root, _warehouse(spark, "clean_book"))
+
+
 def run_models(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Load the raw tables, then build and publish the eighteen models; rows per model."""
     warehouse = _warehouse(spark, "run_models")
@@ -390,6 +416,13 @@ def coverage_units_in_force(
     )
 
 
+def coverage_type_monthly(
+    spark: SparkSession, root: str, first=billing.DEFAULT_FIRST, last=billing.DEFAULT_LAST
+) -> DataFrame:
+    """Policies, coverage rows, limits and mean deductible in force per month and coverage type."""
+    return billing.coverage_type_monthly(billing_calendar(spark, root, first, last), _models(spark, root).stage_coverages)
+
+
 def persistency_by_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Current-status counts and persistency per product and issue-year cohort."""
     m = _models(spark, root)

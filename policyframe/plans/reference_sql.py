@@ -325,7 +325,8 @@ FROM versions v JOIN times t ON v.policy_id = t.policy_id AND v.updated_at = t.u
 
 COVERAGE_UNITS_IN_FORCE = _with(_STAGING, _PERIODS, _BILLING) + """
 , cover AS (
-    SELECT policy_id, count(coverage_id) AS n, sum(coverage_limit) AS s FROM stage_coverages GROUP BY 1),
+    SELECT policy_id, count(*) AS n, sum(coverage_limit) AS s FROM stage_coverages
+    WHERE coverage_id IS NOT NULL GROUP BY 1),
 products_ AS (SELECT DISTINCT policy_id, product_id FROM stage_policies)
 SELECT b.year, b.month, p.product_id,
        CAST(count(DISTINCT b.policy_id) AS BIGINT) AS policies_in_force,
