@@ -1,10 +1,14 @@
 """Secrets in source code, configuration and prose.
 
 Known shapes (keyword assignments, access keys, long hex strings) are matched
-directly.  Beyond them, texts are read as code: a small lexer finds pairs of
-a name and the literals or names assigned to it, literals follow
+directly.  Beyond them, texts are read as code and configuration: a small lexer
+finds pairs of a name and the literals or names assigned to it, literals follow
 the names they pass through, and a literal counts as a secret if any name that
 it reaches is a sensitive one and the literal looks random enough.
+
+A value without quotes is a literal, as in environment files, INI and YAML,
+unless it is a call or a name that the same text assigns, imports or takes as a
+parameter.
 """
 
 from __future__ import annotations
@@ -29,11 +33,19 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex")
 
 # name = "literal" | 'literal' | other_name, with ":", ":=" and "=>" as well; parts may be joined by "+".
+# Other values have no "value" here and are read as plain ones.
 PAIR = re.compile(
-    r"""(?<![\w.-])["']?(?P<name>[A-Za-z_][\w.-]{0,80})["']?[ \t]*(?::=|=>|=(?!=)|:(?!//))[ \t]*"""
-    r"""(?P<value>(?:"[^"\n]{0,500}"|'[^'\n]{0,500}'|[A-Za-z_][\w.]{0,80})(?:[ \t]*\+[ \t]*(?:"[^"\n]{0,500}"|'[^'\n]{0,500}'|[A-Za-z_][\w.]{0,80}))*)"""
+    r"""(?:(?P<line>^[ \t]*(?:(?:export|set|ENV|-)[ \t]+)?)|(?<![\w.-]))["']?(?P<name>[A-Za-z_][\w.-]{0,80})["']?[ \t]*(?::=|=>|=(?!=)|:(?!//))[ \t]*"""
+    r"""(?P<value>(?:"[^"\n]{0,500}"|'[^'\n]{0,500}'|[A-Za-z_][\w.]{0,80})(?:[ \t]*\+[ \t]*(?:"[^"\n]{0,500}"|'[^'\n]{0,500}'|[A-Za-z_][\w.]{0,80}))*)?""",
+    re.MULTILINE,
 )
 PART = re.compile(r""""(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<name>[A-Za-z_][\w.]*)""")
+# A plain value fills a line's word; inside a line it ends where a list, a call or a query string goes on.
+PLAIN_LINE = re.compile(r"""[^\s"'(\[{]\S*(?<![,;])""")
+PLAIN_INSIDE = re.compile(r"""[^\s,;&:=(){}\[\]"']+(?:=+(?![^\s,;&)}\]"']))?""")
+CALL = re.compile(r"""[A-Za-z_][\w.]*(?:\([^()\n]*(?:\((?!\s)|\)(?![^\s;,.:)\]}])|$)|\[[^\[\]\n]*(?:\](?![^\s;,.:)\]}(\[])|$))""", re.MULTILINE)
+# Names bound without an assignment: parameters and imports.
+BOUND = re.compile(r"\(([^()]*)\)[ \t]*(?:->[^\n:{]*)?[:{=]|^[ \t]*(?:from[ \t]+\S+[ \t]+)?import[ \t]+([^\n]*)", re.MULTILINE)
 # How strongly a part of a name says that its value is secret.
 NAME_WEIGHTS = {
     "password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3, "credential": 3, "credentials": 3,
@@ -56,13 +68,36 @@ def literal_score(literal: str) -> int:
     return 2 + (entropy > 3) + (len(literal) >= 20)
 
 
+def bound_names(text: str) -> set[str]:
+    """Names that the text imports or takes as parameters."""
+    return {"self", "this"}.union(*(re.findall(r"[A-Za-z_]\w*", m[1] or m[2] or "") for m in BOUND.finditer(text)))
+
+
+def plain_value(text: str, pair: re.Match) -> tuple[int, int] | None:
+    """Span of a pair's value without quotes; None if there is none or it is a call."""
+    start = pair.start("value") if pair["value"] else pair.end()
+    plain = (PLAIN_INSIDE if pair["line"] is None else PLAIN_LINE).match(text, start)
+    return plain.span() if plain and not CALL.match(text, start) else None
+
+
 def assigned_secrets(text: str) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through other names of the same text."""
     literals: dict[str, set[tuple[int, int]]] = {}
+    scores: dict[tuple[int, int], int] = {}
+    bound = None
     found = set()
     for pair in PAIR.finditer(text):
         reached = set()
-        for part in PART.finditer(text, pair.start("value"), pair.end("value")):
+        parts = list(PART.finditer(text, *pair.span("value"))) if pair["value"] else []
+        names = [part["name"] for part in parts if part["name"]]
+        if len(names) == len(parts) and (plain := plain_value(text, pair)):
+            bound = bound_names(text) if bound is None else bound
+            # A name may be followed by the brackets that close a call or a list.
+            whole = not text[pair.end() : plain[1]].strip(")]}")
+            if not (names and whole and all(n in literals or (head := n.split(".")[0]) in bound or head in literals for n in names)):
+                reached.add(plain)
+                parts = []
+        for part in parts:
             if part["name"]:
                 reached |= literals.get(part["name"], set())
             else:
@@ -70,7 +105,8 @@ def assigned_secrets(text: str) -> list[tuple[int, int]]:
         literals[pair["name"]] = reached
         score = name_score(pair["name"])
         if score:
-            found |= {span for span in reached if (own := literal_score(text[slice(*span)])) and own + score >= LEAST_SCORE}
+            scores |= {span: literal_score(text[slice(*span)]) for span in reached if span not in scores}
+            found |= {span for span in reached if scores[span] and scores[span] + score >= LEAST_SCORE}
     return sorted(found)
 
 
