@@ -7,6 +7,10 @@ each of several random subsets of the lexicon.  An edit changes only the
 subsets that hold the edited terms, so the share of equal hashes tells how
 alike two texts are.
 
+The same subsets of all terms are hashed as well.  A text with few or no
+lexicon terms, such as one of a large group of near copies, is thus never
+judged by these alone.
+
 Everything here is a built-in Spark expression.
 """
 
@@ -17,7 +21,7 @@ from pyspark.sql import functions as F
 
 from policyframe.llm.text import whole_text, words
 
-# A term belongs to the lexicon if this share of documents has it.  A document has a bounded number of
+# A term belongs to the lexicon if this share of distinct texts has it.  A document has a bounded number of
 # distinct terms, so the least share bounds the lexicon, whatever the number of documents.
 LEAST_SHARE, MOST_SHARE = 1 / 200, 1 / 10
 # Random subsets that hold one term in 8, in 64 and in 512; small ones tell long texts apart by degrees.
@@ -38,9 +42,10 @@ def terms(text: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, least_share: float = LEAST_SHARE, most_share: float = MOST_SHARE) -> list[int]:
-    """Hashes of the terms within the band, counted over all documents."""
-    total = docs.count()
-    counts = docs.select(F.explode(terms(whole_text())).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    """Hashes of the terms within the band, counted over all distinct texts."""
+    total = docs.select(F.xxhash64(whole_text())).distinct().count()
+    texts = docs.select(whole_text().alias("text")).distinct()
+    counts = texts.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
     within = counts.where((F.col("n") >= max(2, least_share * total)) & (F.col("n") <= most_share * total))
     return sorted(row.term for row in within.select("term").toLocalIterator())
 
@@ -64,23 +69,23 @@ def _level_hashes(of_text: Column, bits: int) -> Column:
 def fingerprint(text: Column, of_lexicon: list[int]) -> Column:
     """The fingerprint of a text as hexadecimal text; equal texts have equal ones.
 
-    A text without lexicon terms is hashed by all its terms, and one without
-    words by none: all digits are 0.
+    The first half hashes lexicon terms, the second half all terms.  Subsets
+    without terms have only digits 0.
     """
 
-    def informative(of_text: Column) -> Column:
-        kept = F.filter(of_text, lambda term: term.isin(of_lexicon)) if of_lexicon else of_text
-        return _bound(kept, lambda some: F.array_sort(F.when(F.size(some) > 0, some).otherwise(of_text)))
-
     def hashed(of_text: Column) -> Column:
         return F.concat(*(_level_hashes(of_text, bits) for bits in SUBSET_BITS))
 
-    return _bound(_bound(terms(text), informative), hashed)
+    def both(of_text: Column) -> Column:
+        informative = F.filter(of_text, lambda term: term.isin(of_lexicon)) if of_lexicon else F.slice(of_text, 1, 0)
+        return F.concat(_bound(informative, hashed), hashed(of_text))
+
+    return _bound(F.array_sort(terms(text)), both)
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of equal hashes among the subsets that either text has terms of; 1 for equal fingerprints."""
-    count = len(SUBSET_BITS) * SUBSETS_EACH
+    count = 2 * len(SUBSET_BITS) * SUBSETS_EACH
 
     def part(of: Column, i: Column) -> Column:
         return F.substr(of, i * DIGITS + 1, F.lit(DIGITS))
