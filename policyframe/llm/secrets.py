@@ -36,7 +36,7 @@ KINDS = ("assign", "access", "hex")
 # Other values have no "value" here and are read as plain ones.
 PAIR = re.compile(
     r"""(?:(?P<line>^[ \t]*(?:(?:export|set|ENV|-)[ \t]+)?)|(?<![\w.-]))["']?(?P<name>[A-Za-z_][\w.-]{0,80})["']?[ \t]*(?::=|=>|=(?!=)|:(?!//))[ \t]*"""
-    r"""(?P<value>(?:"[^"\n]{0,500}"|'[^'\n]{0,500}'|[A-Za-z_][\w.]{0,80})(?:[ \t]*\+[ \t]*(?:"[^"\n]{0,500}"|'[^'\n]{0,500}'|[A-Za-z_][\w.]{0,80}))*)?""",
+    r"""(?P<value>(?:"[^"\n]*+"|'[^'\n]*+'|[A-Za-z_][\w.]{0,80})(?:[ \t]*\+[ \t]*(?:"[^"\n]*+"|'[^'\n]*+'|[A-Za-z_][\w.]{0,80}))*)?""",
     re.MULTILINE,
 )
 PART = re.compile(r""""(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<name>[A-Za-z_][\w.]*)""")
