@@ -4,7 +4,8 @@ Known shapes (keyword assignments, access keys, long hex strings) are matched
 directly.  Beyond them, texts are read as code and configuration: a small lexer
 finds pairs of a name and the literals or names assigned to it, literals follow
 the names they pass through, and a literal counts as a secret if any name that
-it reaches is a sensitive one and the literal looks random enough.
+it reaches is a sensitive one and the literal looks random enough.  Under a
+strongly sensitive name, plain words are secrets, too.
 
 A value without quotes is a literal, as in environment files, INI and YAML,
 unless it is a call or a name that the same text assigns, imports or takes as a
@@ -52,32 +53,58 @@ NAME_WEIGHTS = {
     "token": 2, "apikey": 3, "private": 2, "auth": 2, "signing": 1, "encryption": 1, "access": 1, "api": 1, "key": 1,
 }
 LEAST_SCORE = 5
+# From this score on, a name makes a secret of plain words, too, unless it ends in a part that says they are about one.
+STRONG_NAME = 3
+ABOUT = {"label", "hint", "prompt", "message", "text", "title", "name", "placeholder", "help", "error", "url", "path", "file"}
+# ${NAME}, $NAME, <name>, {{name}} or {name} as a whole.
+PLACEHOLDER = re.compile(r"\$\{[^{}]*\}|\$[A-Z_][A-Z0-9_]*|<[\w .-]*>|\{\{[^{}]*\}\}|\{[\w.]*\}")
+LINE_END = re.compile(r"[ \t\r,;]*(?:#.*)?$", re.MULTILINE)
+
+
+def name_parts(name: str) -> list[str]:
+    """A name's parts in lower case, split at punctuation and changes of case."""
+    return [part.lower() for part in re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", name)]
 
 
 def name_score(name: str) -> int:
-    """Sum of the weights of a name's parts, split at punctuation and changes of case."""
-    parts = re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", name)
-    return sum(NAME_WEIGHTS.get(part.lower(), 0) for part in parts)
+    """Sum of the weights of a name's parts."""
+    return sum(NAME_WEIGHTS.get(part, 0) for part in name_parts(name))
 
 
 def literal_score(literal: str) -> int:
-    """0 for words and placeholders, up to 4 for long random strings."""
-    if len(literal) < 8 or re.search(r"[\s<>{}$]", literal) or not re.search(r"[0-9]", literal):
+    """0 for placeholders and short literals, 1 for words, up to 4 for long random strings."""
+    if len(literal) < 8 or PLACEHOLDER.fullmatch(literal):
         return 0
+    if re.search(r"\s", literal) or not re.search(r"[0-9]", literal):
+        return 1
     entropy = -sum(n / len(literal) * math.log2(n / len(literal)) for n in Counter(literal).values())
     return 2 + (entropy > 3) + (len(literal) >= 20)
 
 
+def is_secret(name: str, score: int, literal: int) -> bool:
+    """Whether a literal of a score is a secret under a name and its score."""
+    if literal == 1:
+        return score >= STRONG_NAME and name_parts(name)[-1] not in ABOUT
+    return literal > 0 and literal + score >= LEAST_SCORE
+
+
 def bound_names(text: str) -> set[str]:
     """Names that the text imports or takes as parameters."""
     return {"self", "this"}.union(*(re.findall(r"[A-Za-z_]\w*", m[1] or m[2] or "") for m in BOUND.finditer(text)))
 
 
 def plain_value(text: str, pair: re.Match) -> tuple[int, int] | None:
-    """Span of a pair's value without quotes; None if there is none or it is a call."""
+    """Span of a pair's value without quotes; None if there is none or it is a call.
+
+    A value without digits must end its line and not name a secret itself, as types and variables do.
+    """
     start = pair.start("value") if pair["value"] else pair.end()
     plain = (PLAIN_INSIDE if pair["line"] is None else PLAIN_LINE).match(text, start)
-    return plain.span() if plain and not CALL.match(text, start) else None
+    if not plain or CALL.match(text, start):
+        return None
+    if not re.search(r"[0-9]", plain[0]) and (pair["line"] is None or name_score(plain[0]) or not LINE_END.match(text, plain.end())):
+        return None
+    return plain.span()
 
 
 def assigned_secrets(text: str) -> list[tuple[int, int]]:
@@ -106,7 +133,7 @@ def assigned_secrets(text: str) -> list[tuple[int, int]]:
         score = name_score(pair["name"])
         if score:
             scores |= {span: literal_score(text[slice(*span)]) for span in reached if span not in scores}
-            found |= {span for span in reached if scores[span] and scores[span] + score >= LEAST_SCORE}
+            found |= {span for span in reached if is_secret(pair["name"], score, scores[span])}
     return sorted(found)
 
 
@@ -122,7 +149,7 @@ def secrets_in(text: str) -> list[tuple[str, int, int]]:
         known = list(found)
         found += [
             ("literal", start, end) for start, end in assigned_secrets(text)
-            if not any(start < e and s < end for _, s, e in known)
+            if not any(s <= start and end <= e for _, s, e in known)
         ]
     order = (*KINDS, "literal")
     return sorted(found, key=lambda span: (span[1], order.index(span[0])))
