@@ -258,6 +258,15 @@ def near_copy_groups(docs: DataFrame, width: int = 5, threshold: int = 80) -> Da
 
 
 def one_of_each_group(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its near-copy group."""
-    kept = near_copy_groups(docs, width, threshold).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """The rows of ``docs`` whose doc_id is the smallest of its near-copy group.
+
+    A doc_id names one document: of rows that repeat it, the one with the
+    smallest text stays.  Rows without a doc_id cannot be told apart and all stay.
+    """
+    own = F.col("doc_id") == F.col("component_id")
+    counted = near_copy_groups(docs, width, threshold).groupBy("doc_id").agg(F.count("*").alias("n"), F.bool_or(own).alias("own"))
+    kept = settled(counted.where("own"))
+    once = docs.join(kept.where("n = 1"), "doc_id", "left_semi")
+    in_order = Window.partitionBy("doc_id").orderBy("text", F.to_json(F.struct(*docs.columns)))
+    numbered = docs.join(kept.where("n > 1"), "doc_id", "left_semi").select(F.struct("*").alias("row"), F.row_number().over(in_order).alias("place"))
+    return once.union(numbered.where("place = 1").select("row.*")).union(docs.where("doc_id is null")).select(*docs.columns)
