@@ -42,39 +42,34 @@ def duplicate_line_count(text: Column) -> Column:
 def repeated_word_count(word_list: Column) -> Column:
     """Words inside three-word windows that occur twice or more in the text, the first occurrence included.
 
-    Every window becomes one long: its hash in the high bits and its position
-    in the low ones, more of them for a long text.  After sorting, equal
+    Every window becomes its 64-bit hash and its position.  After sorting, equal
     windows are neighbours; their words are compared before they count.
     """
     size = F.size(word_list)
-    bits = F.when(size < 1 << 12, F.lit(12)).when(size < 1 << 18, F.lit(18)).otherwise(F.lit(31))
 
-    def packed(i: Column) -> Column:
+    def hashed(i: Column) -> Column:
         window = F.xxhash64(F.get(word_list, i), F.get(word_list, i + 1), F.get(word_list, i + 2))
-        return F.call_function("shiftleft", window, bits).bitwiseOR(i)
-
-    def position(value: Column) -> Column:
-        return value.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("bigint"), bits) - 1).cast("int")
+        return F.struct(window.alias("hash"), i.alias("at"))
 
     def window_at(value: Column) -> Column:
-        return F.slice(word_list, position(value) + 1, 3)
+        return F.slice(word_list, value["at"] + 1, 3)
 
     def same(a: Column, b: Column) -> Column:
-        return (F.call_function("shiftright", a.bitwiseXOR(b), bits) == 0) & (window_at(a) == window_at(b))
+        return (a["hash"] == b["hash"]) & (window_at(a) == window_at(b))
 
     def repeats(windows: Column) -> Column:
         firsts = F.filter(windows, lambda value, i: same(value, F.get(windows, i + 1)))
         seconds = F.filter(windows, lambda value, i: same(F.get(windows, i - 1), value))
-        return F.array_distinct(F.concat(firsts, seconds))
+        return F.array_distinct(F.concat(firsts["at"], seconds["at"]))
 
     def covered(starts: Column) -> Column:
         widths = F.transform(starts, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(starts, i + 1) - p, F.lit(3))))
         return F.aggregate(widths, F.lit(0), lambda so_far, width: so_far + width)
 
     # A one-element array binds a list to a name, so that it is computed once.
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0).cast("bigint"), size.cast("bigint") - 3), packed))
+    windows = F.sort_array(F.transform(F.sequence(F.lit(0), size - 3), hashed))
     repeated = F.get(F.transform(F.array(windows), repeats), F.lit(0))
-    starts = F.array_sort(F.transform(repeated, position))
+    starts = F.sort_array(repeated)
     return F.when(size < 4, F.lit(0)).otherwise(F.get(F.transform(F.array(starts), covered), F.lit(0)))
 
 
