@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policyframe.llm import mixing, near_copies, packing, personal, repeats, rules, secrets, toxicity
+from policyframe.llm import exact_copies, mixing, near_copies, packing, personal, repeats, rules, secrets, toxicity, vector_codes
 from policyframe.llm.storage import settled
 from policyframe.llm.text import span_count, span_list, whole_text, words
 
@@ -95,3 +95,17 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(span_list(spans, personal.KINDS), 256).alias("base_sha256"),
         span_list(spans).alias("spans"),
     )
+
+
+def copies_by_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose texts differ in white space at most; the first of each is kept."""
+    found = exact_copies.exact_copies(table(spark, folder, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of eight entries for every usable embedding, with its error and that of its label."""
+    codes = vector_codes.vector_codes(table(spark, folder, "embeddings"))
+    return vector_codes.with_label_error(codes.vectors).select(
+        "vec_id", "code", "error", "label_error", F.lit(codes.digest()).alias("codebooks_sha256")
+    )
