@@ -67,6 +67,35 @@ def salted_join(
     return salted_big.join(salted_small, [*on, "_salt"], how).drop("_salt")
 
 
+def join_on_counted_keys(
+    big: DataFrame,
+    keyed: DataFrame,
+    on: str,
+    count: str,
+    rows: int,
+    how: str = "inner",
+    spread_by: str | Sequence[str] = (),
+    share: float = 0.001,
+) -> DataFrame:
+    """Join ``big`` to ``keyed``, whose column ``count`` says how many rows of ``big`` hold each key.
+
+    ``rows`` is the size of ``big``.  A key that holds more than ``share`` of it
+    is cut into parts of that size by a hash of the ``spread_by`` columns, and
+    its rows of ``keyed`` are repeated once per part.  No more than ``1 /
+    share`` keys can be that frequent, so only they are broadcast.  ``keyed``
+    has at most one row per key, or rows whose counts each cover the key.  The
+    result keeps the part as ``_salt``.  ``how`` is 'inner' or 'left'.
+    """
+    most = max(int(rows * share), 1)
+    parts = F.ceil(F.col(count) / most).cast("int")
+    frequent = keyed.where(F.col(count) > most).groupBy(on).agg(F.max(parts).alias("_parts"))
+    spread = [spread_by] if isinstance(spread_by, str) else list(spread_by)
+    salt = F.pmod(F.xxhash64(*(spread or [c for c in big.columns if c != on])), F.col("_parts")).cast("int")
+    salted_big = big.join(F.broadcast(frequent), on, "left").withColumn("_salt", F.coalesce(salt, F.lit(0))).drop("_parts")
+    salted_keys = keyed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.greatest(parts, F.lit(1)) - 1)))
+    return salted_big.join(salted_keys, [on, "_salt"], how)
+
+
 def next_greater(
     pairs: DataFrame, key: str, value: str, bucket, out: str = "_next"
 ) -> DataFrame:
