@@ -98,7 +98,10 @@ def active_portfolio(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
-    """Store ``df`` as table ``name`` of the session's workspace folder, replaced in full, and return the stored table."""
+    """Store ``df`` as table ``name`` of the session's workspace folder and return the stored table.
+
+    Running again makes a new version; results returned before stay readable.
+    """
     path = f"{workspace(df.sparkSession)}/tables/{name}"
     write_table(df, path)
     return read_table(df.sparkSession, path, df.schema)

@@ -1,7 +1,7 @@
 """Reading the raw policy book.
 
-A *book folder* holds one Parquet file or folder per raw table, named
-``<table>.parquet``.  Tables are read with their declared schema, never with
+A *book folder* holds one Parquet file, folder or stored table per raw table,
+named ``<table>.parquet``.  Tables are read with their declared schema, never with
 inference, so a column whose stored type does not fit fails the read.
 Reading is lazy: column pruning and filter pushdown reach the Parquet scan
 through Catalyst.
@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from policyframe.sources.schemas import RAW_SCHEMAS, RAW_TABLES
+from policyframe.sources.tables import table_folders
 
 
 def table_path(root: str, name: str) -> str:
@@ -25,10 +26,12 @@ def table_path(root: str, name: str) -> str:
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table of a book folder with its declared schema; a missing column is an error."""
     path = table_path(root, name)
-    missing = [c for c in RAW_SCHEMAS[name].names if c not in spark.read.parquet(path).columns]
+    folders = table_folders(spark, path)
+    stored = spark.read.parquet(*folders).columns
+    missing = [c for c in RAW_SCHEMAS[name].names if c not in stored]
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}")
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(*folders)
 
 
 class Book:

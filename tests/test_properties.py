@@ -101,7 +101,9 @@ def test_generated_books_match_reference_and_ignore_row_order(spark, tmp_path_fa
     con = duckdb_book(folder)
     for name in CHECKED:
         df = getattr(q, name)(spark, folder)
-        assert_same_bag(df, con, getattr(sql, name.upper()))
+        # Queries without reference SQL have hand-worked rows elsewhere.
+        if hasattr(sql, name.upper()):
+            assert_same_bag(df, con, getattr(sql, name.upper()))
         assert spark_bag(df) == spark_bag(getattr(q, name)(spark, other)), name
 
 

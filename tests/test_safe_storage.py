@@ -1,14 +1,19 @@
-"""Stored tables survive failed writes, feeds share a store, and incomplete files are refused."""
+"""Stored tables survive stops and later writes, feeds share a store, and incomplete files are refused."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
+from policyframe.operators.history import status_periods
+from policyframe.operators.staging import stage_status_history
+from policyframe.plans.jobs import bag_equal
 from policyframe.sources.book import read_raw, table_path
 from policyframe.sources.schemas import RAW_TABLES
-from policyframe.sources.tables import write_table
-from policyframe.streaming import streams, upserts
+from policyframe.sources.tables import publish_table, read_table, write_table
+from policyframe.sources.versions import Store, unused_folders
+from policyframe.streaming import incremental, streams, upserts
+from policyframe.streaming.batches import JOINED_BATCHES, add_batch
 from tests.book import write_book
 
 
@@ -17,9 +22,76 @@ def test_failed_write_keeps_the_table(spark, scratch_dir):
     assert write_table(spark.range(5), path) == 5
     with pytest.raises(Exception, match="made to fail"):
         write_table(spark.range(3).withColumn("id", F.raise_error(F.lit("made to fail")).cast("long")), path)
-    assert spark.read.parquet(path).count() == 5
+    before = read_table(spark, path)
+    assert before.count() == 5
     write_table(spark.range(2), path)
-    assert spark.read.parquet(path).count() == 2
+    assert read_table(spark, path).count() == 2
+    # What was read before the write stays readable.
+    assert before.count() == 5
+
+
+def test_changes_count_only_once_committed(spark, scratch_dir):
+    store = Store(spark, f"{scratch_dir}/store")
+    parity = (F.col("id") % 2).cast("string")
+    assert store.write(spark.range(10), "numbers", parity) == 10
+    store.write(spark.range(3), "others")
+    assert not Store(spark, store.folder).exists
+    store.commit()
+    # Stopped between writing and committing: both tables stay as they were.
+    stopped = Store(spark, store.folder)
+    stopped.write(spark.range(0), "numbers", parity, ["0"])
+    stopped.write(spark.range(1), "others")
+    found = Store(spark, store.folder)
+    assert (found.rows("numbers").count(), found.rows("others").count()) == (10, 3)
+    stopped.commit()
+    found = Store(spark, store.folder)
+    assert sorted(row.id for row in found.rows("numbers").collect()) == [1, 3, 5, 7, 9]
+    assert found.rows("others").count() == 1
+
+
+def test_old_versions_are_listed_and_own_ones_removed(spark, scratch_dir):
+    path = f"{scratch_dir}/numbers"
+    for size in (1, 2, 3):
+        write_table(spark.range(size), path)
+    assert len(unused_folders(spark, path)) == 2 and unused_folders(spark, path, keep=3) == []
+    write_table(spark.range(4), path, keep=2)
+    assert unused_folders(spark, path, keep=2) == [] and len(unused_folders(spark, path)) == 1
+    assert read_table(spark, path).count() == 4
+
+
+def test_published_table_is_plain_and_replaced_in_full(spark, scratch_dir):
+    assert publish_table(spark.range(5), "published_numbers", f"{scratch_dir}/numbers") == 5
+    assert spark.table("published_numbers").count() == 5
+    assert publish_table(spark.range(7), "published_numbers", f"{scratch_dir}/numbers") == 7
+    assert spark.table("published_numbers").count() == 7
+
+
+def test_added_batches_are_joined_into_few_parts(spark, scratch_dir):
+    store = Store(spark, f"{scratch_dir}/store")
+    for _ in range(JOINED_BATCHES + 1):
+        add_batch(store, "", spark.range(1))
+    assert len(store.folders()) == 2 and store.rows().count() == JOINED_BATCHES + 1
+
+
+@pytest.mark.parametrize("batch_first", [True, False])
+def test_batches_and_a_stream_share_status_periods(spark, scratch_dir, batch_first):
+    changes = read_raw(spark, write_book(spark, f"{scratch_dir}/book"), "policy_status_history")
+    numbered, landed = changes.where("policy_id <= 'P3'"), changes.where("policy_id > 'P2'")
+    landed.write.parquet(f"{scratch_dir}/landing")
+    store = f"{scratch_dir}/store"
+
+    def by_batch():
+        for _ in range(2):
+            incremental.merge_status_batch(spark, numbered, store, 0)
+
+    def by_stream():
+        for _ in range(2):
+            streams.status_periods_stream(spark, f"{scratch_dir}/landing", store, f"{scratch_dir}/checkpoint")
+
+    for step in (by_batch, by_stream) if batch_first else (by_stream, by_batch):
+        step()
+    expected = status_periods(stage_status_history(numbered.union(landed)))
+    assert bag_equal(incremental.merged_status_periods(spark, store), expected)
 
 
 @pytest.mark.parametrize("name", RAW_TABLES)
