@@ -18,10 +18,10 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from policyframe.functions.calendar import month_start
+from policyframe.functions.calendar import month_start, previous_day
 from policyframe.functions.kpis import with_kpis, zero_fill
 from policyframe.operators.history import active_rows
 from policyframe.operators.portfolio import (
@@ -98,15 +98,15 @@ def summarize_segments(rows: DataFrame, period_keys: list[str]) -> DataFrame:
 
 
 def portfolio_summary(
-    latest: DataFrame, premiums: DataFrame, claims: DataFrame, portfolio: DataFrame
+    latest: DataFrame, premium_by_month: DataFrame, claim_by_month: DataFrame, portfolio: DataFrame
 ) -> DataFrame:
     """Monthly KPIs per product and insured segment over the active book.
 
-    ``latest`` is ``latest_status``, ``premiums`` and ``claims`` the staged
-    tables, ``portfolio`` the ``active_portfolio``.  NULL keys group together;
-    claims in a month without premium are not counted.
+    ``latest`` is ``latest_status``, ``portfolio`` the ``active_portfolio``, and
+    the money comes as ``premium_months`` and ``claim_months``.  NULL keys group
+    together; claims in a month without premium are not counted.
     """
-    return summarize_segments(segment_policy_months(latest, premiums, claims, portfolio), ["year", "month"])
+    return summarize_segments(segment_rows_from_months(premium_by_month, claim_by_month, latest, portfolio), ["year", "month"])
 
 
 def portfolio_summary_yearly(
@@ -140,66 +140,52 @@ def coverage_summary(active_coverages: DataFrame, portfolio: DataFrame) -> DataF
     )
 
 
-def activity_calendar(latest: DataFrame, premiums: DataFrame, claims: DataFrame) -> DataFrame:
+def activity_calendar(latest: DataFrame, paid: DataFrame, claimed: DataFrame) -> DataFrame:
     """Distinct (policy_id, year, month) with a payment or claim of an active policy.
 
-    NULL year or month is kept as a value.  Months are made distinct before the
-    semi-join to the active policies, so the join only sees policy-months.
+    ``paid`` and ``claimed`` have a row for each payment and claim, or for each
+    month that has any.  NULL year or month is kept as a value.  Months are made
+    distinct before the semi-join to the active policies, so the join only sees
+    policy-months.
     """
-    months = (
-        premiums.select("policy_id", F.year("payment_date").alias("year"), F.month("payment_date").alias("month"))
-        .unionByName(
-            claims.select("policy_id", F.year("claim_date").alias("year"), F.month("claim_date").alias("month"))
-        )
-        .distinct()
-    )
+    months = paid.select(*MONTH_KEYS).union(claimed.select(*MONTH_KEYS)).distinct()
     active_ids = active_rows(latest).select("policy_id")
     return months.join(active_ids, "policy_id", "left_semi")
 
 
-def status_timeline(
-    periods: DataFrame, latest: DataFrame, premiums: DataFrame, claims: DataFrame
-) -> DataFrame:
-    """For each active policy-month with money movement, the status period on day 1 of the month.
+def status_timeline(history: DataFrame, calendar: DataFrame) -> DataFrame:
+    """For each month of the activity calendar, the policy's status period on day 1 of the month.
 
     No period on day 1 (a policy that starts mid-month) gives one row with a
-    NULL status; overlapping or repeated periods give one row each.
-
-    Each period is expanded into the month starts it contains, clipped to the
-    first and last activity month of its own policy, and matched on
-    ``(policy_id, month_start)``.  Periods of one policy do not overlap, so a
-    policy yields about as many expanded rows as it has months and periods
-    together, never their product, and the month in the join key spreads a
-    busy policy over many tasks.
+    NULL status.  Of several changes on one day, the last one in change order
+    holds from that day on; the others end before they start and cover no day.
+
+    The last change of each day and the month starts are stacked, and one window
+    over each policy's days carries the latest change forward.  Its rows are
+    bounded by the calendar, not by how many changes or payments a policy has.
     """
-    calendar = activity_calendar(latest, premiums, claims).withColumn(
-        "_month_start", month_start("year", "month")
-    )
-    bounds = calendar.where(F.col("_month_start").isNotNull()).groupBy("policy_id").agg(
-        F.min("_month_start").alias("_first"), F.max("_month_start").alias("_last")
-    )
-    start = F.col("start_date")
-    first_covered = F.when(F.dayofmonth(start) == 1, start).otherwise(F.add_months(F.trunc(start, "month"), 1))
-    lo = F.greatest(first_covered, F.col("_first"))
-    hi = F.least(F.coalesce(F.trunc("end_date", "month"), F.col("_last")), F.col("_last"))
-    covered = (
-        periods.where(start.isNotNull())
-        .join(bounds, "policy_id")
-        .select("policy_id", "policy_status", "start_date", "end_date", "updated_at", lo.alias("_lo"), hi.alias("_hi"))
-        .where(F.col("_lo") <= F.col("_hi"))
+    change = F.struct("status", "start_date", "updated_at")
+    # NULL is last in change order, so it wins.
+    order = F.struct(F.col("updated_at").isNull(), "updated_at", F.col("status").isNull(), "status")
+    changes = history.where("start_date is not null").groupBy("policy_id", "start_date").agg(F.max_by(change, order).alias("change"))
+    none = F.lit(None)
+    stacked = changes.select(
+        "policy_id", F.col("start_date").alias("day"), F.lit(False).alias("asked"), none.cast("int").alias("year"), none.cast("int").alias("month"),
+        "change", F.col("start_date").alias("change_day"),
+    ).union(calendar.select(
+        "policy_id", month_start("year", "month"), F.lit(True), "year", "month", none.cast(changes.schema["change"].dataType), none.cast("date"),
+    ))
+    by_day = Window.partitionBy("policy_id").orderBy("day", "asked")
+    next_day = F.expr("lead(change_day) IGNORE NULLS OVER (PARTITION BY policy_id ORDER BY day, asked)")
+    return (
+        stacked.withColumn("current", F.last("change", ignorenulls=True).over(by_day))
+        .withColumn("next_day", next_day)
+        .where("asked")
         .select(
-            "policy_id",
-            F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("_month_start"),
-            "policy_status",
-            "start_date",
-            "end_date",
-            "updated_at",
+            "policy_id", "year", "month", F.col("current.status").alias("policy_status"), "current.start_date",
+            F.when(F.col("current").isNotNull(), previous_day("next_day")).alias("end_date"), "current.updated_at",
         )
     )
-    joined = calendar.join(covered, ["policy_id", "_month_start"], "left")
-    return joined.select(
-        "policy_id", "year", "month", "policy_status", "start_date", "end_date", "updated_at"
-    )
 
 
 def product_dimension(products: DataFrame) -> DataFrame:

@@ -98,6 +98,11 @@ def active_multiplicity(latest: DataFrame) -> DataFrame:
     return active_rows(latest).groupBy("policy_id").agg(F.count(F.lit(1)).alias("_k"))
 
 
+def months_of(rows: DataFrame, day: str) -> DataFrame:
+    """Policy and calendar month of every row: policy_id, year, month."""
+    return rows.select("policy_id", F.year(day).alias("year"), F.month(day).alias("month"))
+
+
 def premium_months(premiums: DataFrame) -> DataFrame:
     """Payments summed per policy and payment month, before any join.
 

@@ -3,12 +3,11 @@
 Checks are declared once as data (``DECLARED_CHECKS``, 117 of them over the
 raw tables and the eighteen models) and evaluated as DataFrames:
 
-* row checks (not-null and the three date rules) of one relation share a
-  single aggregation with one ``count_if`` per check, i.e. one scan;
-* uniqueness and accepted-value checks are grouped aggregations, combined on
-  the map side, so a hot value never gathers its rows in one task;
-* relationship checks are anti-joins of the child's distinct keys against
-  the parent's distinct keys.
+* row checks (not-null, accepted values and the three date rules) of one
+  relation share a single aggregation, i.e. one scan;
+* checks on keys (uniqueness and relationships) turn each row into the keys it
+  is asked for, and one aggregation counts the keys of all relations.  It is
+  combined on the map side, so a hot key never gathers its rows in one task.
 
 Failing checks are reported, never raised: the report is itself a table.
 """
@@ -123,6 +122,12 @@ DECLARED_CHECKS: list[Check] = [
     *_not_null("coverage_dimension", "coverage_id"),
 ]
 
+# Staging models are projections of their raw table that keep every row and the columns of its checks.
+STAGED_ROWS = {
+    "policies": "stage_policies", "policy_status_history": "stage_status_history", "insureds": "stage_insureds",
+    "products": "stage_products", "coverages": "stage_coverages", "premiums": "stage_premiums", "claims": "stage_claims",
+}
+
 # Staging columns declared not-null (every staging column but the raw history end date).
 STAGING_NOT_NULL = [c for c in DECLARED_CHECKS if c.check_name == "not_null" and c.table_name.startswith("stage_")]
 
@@ -267,7 +272,7 @@ def check_updated_after_effective(policies: DataFrame) -> DataFrame:
 # Report
 
 
-def _row_check_counts(relation: str, df: DataFrame, checks: list[Check]) -> DataFrame:
+def _row_check_counts(df: DataFrame, checks: list[Check]) -> DataFrame:
     """Failures of a relation's single-pass checks, from one aggregation over it."""
 
     def failures(check: Check) -> Column:
@@ -284,7 +289,7 @@ def _row_check_counts(relation: str, df: DataFrame, checks: list[Check]) -> Data
             F.array(
                 *[
                     F.struct(
-                        F.lit(relation).alias("table_name"),
+                        F.lit(c.table_name).alias("table_name"),
                         F.lit(c.check_name).alias("check_name"),
                         F.lit(c.column_names).alias("column_names"),
                         F.col(f"_c{i}").cast("long").alias("failures"),
@@ -296,57 +301,73 @@ def _row_check_counts(relation: str, df: DataFrame, checks: list[Check]) -> Data
     ).select("r.*")
 
 
-def _one(check: Check, failures: DataFrame) -> DataFrame:
-    return failures.select(
-        F.lit(check.table_name).alias("table_name"),
-        F.lit(check.check_name).alias("check_name"),
-        F.lit(check.column_names).alias("column_names"),
-        F.col("failures").cast("long").alias("failures"),
-    )
+# Checks answered by one aggregation pass over their relation.
+_ROW_CHECKS = {"not_null", "accepted_values", *ROW_RULES}
 
 
-def _group_check(check: Check, relations: dict[str, DataFrame]) -> DataFrame:
-    df = relations[check.table_name]
-    if check.check_name in ("unique", "unique_combination"):
-        # Rows per key, then the keys held by two or more rows (NULL never repeats for unique).
-        held = df.groupBy(*check.columns).agg(F.count(F.lit(1)).alias("_rows"))
-        repeated = F.col("_rows") > 1
-        if check.check_name == "unique":
-            repeated = repeated & F.col(check.columns[0]).isNotNull()
-        failures = held.agg(F.count_if(repeated).alias("failures"))
-    elif check.check_name == "relationships":
-        parent_relation, parent_column = check.parent
-        failures = orphans(df, check.columns[0], relations[parent_relation], parent_column).agg(
-            F.count(F.lit(1)).alias("failures")
-        )
-    else:
-        raise ValueError(f"unknown check {check.check_name}")
-    return _one(check, failures)
+def _key_check_counts(relations: dict[str, DataFrame], checks: list[tuple[str, Check]]) -> DataFrame:
+    """Failures of the checks on keys, from one aggregation over the keys of all relations.
 
+    ``checks`` come with the relation that answers them; equal questions are
+    counted once and reported for each check.
+    """
+    spark = next(iter(relations.values())).sparkSession
+    questions: dict[tuple, list[Check]] = {}
+    for relation, check in checks:
+        questions.setdefault((relation, check.check_name, check.columns, check.parent), []).append(check)
+    # For each relation, the keys that its rows give: question, columns, and whether they are a parent's.
+    asked: dict[str, list[tuple[int, tuple[str, ...], bool]]] = {}
+    for number, (relation, name, columns, parent) in enumerate(questions):
+        asked.setdefault(relation, []).append((number, columns, False))
+        if parent:
+            asked.setdefault(parent[0], []).append((number, (parent[1],), True))
+
+    def keys_of(relation: str) -> DataFrame:
+        keys = [
+            F.struct(F.lit(number).alias("question"), F.array(*(F.col(c).cast("string") for c in columns)).alias("key"), F.lit(parent).alias("parent"))
+            for number, columns, parent in asked[relation]
+        ]
+        return relations[relation].select(F.inline(F.array(*keys)))
 
-# Checks answered by one aggregation pass over their relation.
-_ROW_CHECKS = {"not_null", "accepted_values", *ROW_RULES}
+    # A single NULL is no key; in a combination, NULLs are values like others.
+    keys = union_all([keys_of(relation) for relation in asked]).where((F.size("key") > 1) | F.col("key")[0].isNotNull())
+    counted = keys.groupBy("question", "key").agg(F.count_if(~F.col("parent")).alias("rows"), F.count_if("parent").alias("parents"))
+    found = counted.groupBy("question").agg(
+        F.count_if(F.col("rows") > 1).alias("repeated"), F.sum(F.when(F.col("parents") == 0, F.col("rows"))).alias("orphans")
+    )
+    reported = [
+        (number, *(check.table_name, check.check_name, check.column_names))
+        for number, same in enumerate(questions.values()) for check in same
+    ]
+    declared = spark.createDataFrame(reported, "question int, table_name string, check_name string, column_names string")
+    failures = F.when(F.col("check_name") == "relationships", F.col("orphans")).otherwise(F.col("repeated"))
+    return declared.join(found, "question", "left").select(
+        "table_name", "check_name", "column_names", F.coalesce(failures, F.lit(0)).cast("long").alias("failures")
+    )
 
 
-def quality_report(relations: dict[str, DataFrame], checks: list[Check] = DECLARED_CHECKS) -> DataFrame:
+def quality_report(
+    relations: dict[str, DataFrame], checks: list[Check] = DECLARED_CHECKS, same_rows: dict[str, str] | None = None
+) -> DataFrame:
     """Evaluate ``checks`` over ``relations`` (name -> DataFrame); one row per check.
 
     ``failures`` counts offending rows for row and relationship checks, and
     offending distinct values or key combinations for the others; ``status``
     is 'pass' at zero failures, else 'fail'.
+
+    ``same_rows`` names relations that hold the same rows and checked columns as
+    another one; their checks are answered together with it.
     """
+    answering = [((same_rows or {}).get(c.table_name, c.table_name), c) for c in checks]
     parts = []
-    for relation in dict.fromkeys(c.table_name for c in checks):
-        row_checks = [c for c in checks if c.table_name == relation and c.check_name in _ROW_CHECKS]
+    for relation in dict.fromkeys(relation for relation, _ in answering):
+        row_checks = [c for r, c in answering if r == relation and c.check_name in _ROW_CHECKS]
         if row_checks:
-            parts.append(_row_check_counts(relation, relations[relation], row_checks))
-        parts.extend(
-            _group_check(c, relations)
-            for c in checks
-            if c.table_name == relation and c.check_name not in _ROW_CHECKS
-        )
-    report = union_all(parts)
-    return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail")).select(
+            parts.append(_row_check_counts(relations[relation], row_checks))
+    key_checks = [(r, c) for r, c in answering if c.check_name not in _ROW_CHECKS]
+    if key_checks:
+        parts.append(_key_check_counts(relations, key_checks))
+    return union_all(parts).withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail")).select(
         *REPORT_COLUMNS
     )
 

@@ -4,10 +4,14 @@
 models together as one lineage of DataFrames.  Nothing runs until a model is
 read or stored; Catalyst then plans only what that model needs, so asking
 for ``product_dimension`` never touches the premiums.
+
+A job that reads many models would derive their common inputs once for each of
+them.  It can have these stored on first use instead (``store``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -45,11 +49,18 @@ class Models:
 
     Building a DataFrame makes Spark analyze its plan, so a query that needs
     one model does not pay for constructing the other seventeen.
+
+    ``store`` takes a DataFrame and its name, stores it and returns the stored
+    table.  With it, whatever several models derive from is computed once.
     """
 
-    def __init__(self, book: Book, as_of=None):
+    def __init__(self, book: Book, as_of=None, store: Callable[[DataFrame, str], DataFrame] | None = None):
         self.book = book
         self.as_of = as_of
+        self.store = store
+
+    def _once(self, df: DataFrame, name: str) -> DataFrame:
+        return self.store(df, name) if self.store else df
 
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -87,7 +98,7 @@ class Models:
 
     @cached_property
     def latest_status(self) -> DataFrame:
-        return history.latest_status(self.stage_status_history, self.stage_policies)
+        return self._once(history.latest_status(self.stage_status_history, self.stage_policies), "latest_status")
 
     @cached_property
     def status_periods(self) -> DataFrame:
@@ -107,13 +118,26 @@ class Models:
 
     @cached_property
     def active_portfolio(self) -> DataFrame:
-        return portfolio.active_portfolio(self.latest_status, self.stage_insureds, self.as_of)
+        return self._once(portfolio.active_portfolio(self.latest_status, self.stage_insureds, self.as_of), "active_portfolio")
+
+    @cached_property
+    def premium_months(self) -> DataFrame:
+        return self._once(portfolio.premium_months(self.stage_premiums), "premium_months")
+
+    @cached_property
+    def claim_months(self) -> DataFrame:
+        return self._once(portfolio.claim_months(self.stage_claims), "claim_months")
+
+    @cached_property
+    def activity_calendar(self) -> DataFrame:
+        if self.store:
+            return marts.activity_calendar(self.latest_status, self.premium_months, self.claim_months)
+        paid = portfolio.months_of(self.stage_premiums, "payment_date")
+        return marts.activity_calendar(self.latest_status, paid, portfolio.months_of(self.stage_claims, "claim_date"))
 
     @cached_property
     def portfolio_summary(self) -> DataFrame:
-        return marts.portfolio_summary(
-            self.latest_status, self.stage_premiums, self.stage_claims, self.active_portfolio
-        )
+        return marts.portfolio_summary(self.latest_status, self.premium_months, self.claim_months, self.active_portfolio)
 
     @cached_property
     def coverage_summary(self) -> DataFrame:
@@ -121,9 +145,7 @@ class Models:
 
     @cached_property
     def status_timeline(self) -> DataFrame:
-        return marts.status_timeline(
-            self.status_periods, self.latest_status, self.stage_premiums, self.stage_claims
-        )
+        return marts.status_timeline(self.stage_status_history, self.activity_calendar)
 
     @cached_property
     def product_dimension(self) -> DataFrame:
@@ -134,6 +156,6 @@ class Models:
         return marts.coverage_dimension(self.stage_coverages)
 
 
-def build_models(book: Book, as_of=None) -> Models:
+def build_models(book: Book, as_of=None, store: Callable[[DataFrame, str], DataFrame] | None = None) -> Models:
     """All eighteen models over ``book``; ``as_of`` (default today) sets insured ages."""
-    return Models(book, as_of)
+    return Models(book, as_of, store)

@@ -302,9 +302,9 @@ def missing_premium_months(
 # Data quality
 
 
-def _relations(spark: SparkSession, root: str, as_of=None) -> dict[str, DataFrame]:
+def _relations(spark: SparkSession, root: str, as_of=None, store=None) -> dict[str, DataFrame]:
     book = read_book(spark, root)
-    models = build_models(book, as_of)
+    models = build_models(book, as_of, store)
     return {**dict(book.items()), **dict(models.items())}
 
 
@@ -352,7 +352,8 @@ def check_updated_after_effective(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """All 117 declared checks over raw tables and models."""
-    return _stored(quality.quality_report(_relations(spark, root, as_of)), "quality_report")
+    relations = _relations(spark, root, as_of, _stored)
+    return _stored(quality.quality_report(relations, same_rows=quality.STAGED_ROWS), "quality_report")
 
 
 def source_freshness(spark: SparkSession, root: str, now=None, column: str = "updated_at") -> DataFrame:
@@ -434,8 +435,7 @@ def persistency_by_cohort(spark: SparkSession, root: str) -> DataFrame:
 
 def activity_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Distinct policy-months with a payment or claim of an active policy."""
-    m = _models(spark, root)
-    return marts.activity_calendar(m.latest_status, m.stage_premiums, m.stage_claims)
+    return _models(spark, root).activity_calendar
 
 
 def monthly_premiums(spark: SparkSession, root: str) -> DataFrame:
