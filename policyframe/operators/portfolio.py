@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from policyframe.functions.calendar import age_band, calendar_age
 from policyframe.operators.history import active_rows
+from policyframe.operators.skew import spread_join
 
 SEGMENT_COLUMNS = ["product_id", "insured_gender", "insured_region", "insured_age_group"]
 
@@ -51,9 +52,13 @@ def active_claims(latest: DataFrame, claims: DataFrame) -> DataFrame:
 
 
 def active_coverages(latest: DataFrame, coverages: DataFrame) -> DataFrame:
-    """Coverages of active policies; a policy with none keeps one row of NULL coverage fields."""
+    """Coverages of active policies; a policy with none keeps one row of NULL coverage fields.
+
+    The coverages of a large group contract are spread over several tasks.
+    """
     active = active_rows(latest).select("policy_id", "product_id")
-    return active.join(coverages, "policy_id", "left").select(
+    spread_by = ["coverage_id", "coverage_type", "coverage_limit", "deductible"]
+    return spread_join(active, coverages, "policy_id", spread_by, keep_few=True).select(
         "policy_id",
         "product_id",
         "coverage_id",

@@ -19,7 +19,7 @@ from policyframe.operators.portfolio import (
     active_claim_months,
     active_premium_months,
 )
-from policyframe.operators.skew import salted_join
+from policyframe.operators.skew import spread_join
 
 
 # Status history
@@ -371,12 +371,11 @@ def coverage_catalogue(policies: DataFrame, coverages: DataFrame) -> DataFrame:
 def expand_coverage_templates(policies: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Give every policy with a product the coverage set of that product.
 
-    Products are few and each holds a large share of the policies, so the
-    join is salted: each product's policies are spread over many tasks and
-    the small catalogue is repeated once per salt.
+    Products are few and may each hold a large share of the policies; those of
+    a large product are spread over several tasks.
     """
     book = policies.select("policy_id", "product_id").where(F.col("product_id").isNotNull())
-    return salted_join(book, catalogue, ["product_id"]).select("policy_id", "product_id", "coverage_id")
+    return spread_join(catalogue, book, "product_id", ["policy_id"]).select("policy_id", "product_id", "coverage_id")
 
 
 # Statuses counted by the persistency report, in report order.

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 # Largest number of copies that one row expands into inside a single task.
 REPLICATION_CHUNK = 4096
+# Keys that a frequency sketch returns at most, and those it keeps count of.
+MOST_FREQUENT, SKETCHED_KEYS = 1000, 10_000
 
 
 def collapse_copies(df: DataFrame, columns: Sequence[str], copies: str = "_copies") -> DataFrame:
@@ -49,22 +51,40 @@ def replicate_rows(df: DataFrame, copies: str = "_copies", chunk: int = REPLICAT
     return small.unionByName(large).drop("_replica", copies)
 
 
-def salted_join(
-    big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner", salts: int = 64
+def frequent_keys(df: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """The keys that hold more than ``rows_per_task`` rows, each with ``_parts``, the number of tasks they need.
+
+    One aggregation keeps a frequency sketch, partially on the map side.  It
+    finds every key with more than a thousandth of all rows, and returns a
+    thousand keys at most.
+    """
+    top = df.where(F.col(key).isNotNull()).agg(F.expr(f"approx_top_k(`{key}`, {MOST_FREQUENT}, {SKETCHED_KEYS})").alias("top"))
+    return top.select(F.inline("top")).where(F.col("count") > rows_per_task).select(
+        F.col("item").alias(key), F.ceil(F.col("count") / rows_per_task).cast("int").alias("_parts")
+    )
+
+
+def spread_join(
+    few: DataFrame, many: DataFrame, on: str, spread_by: Sequence[str], keep_few: bool = False, rows_per_task: int = 1_000_000
 ) -> DataFrame:
-    """Join on a low-cardinality key without sending each key to a single task.
-
-    Rows of ``big`` get a seeded pseudo-random salt in ``[0, salts)`` (so even
-    exact copies of one row spread out); each row of ``small`` is repeated
-    once per salt.  Every key is then spread over ``salts`` tasks, whatever
-    its size, at the cost of ``salts`` copies of the small side.  The join
-    result does not depend on which salt a row gets, only the spread does.
-    ``how`` is 'inner' or 'left' (``big`` on the left).
+    """Join where a key may hold a large share of ``many`` and few rows of ``few``.
+
+    Only keys with more than ``rows_per_task`` rows of ``many`` are split: by a
+    hash of the ``spread_by`` columns into parts of about that size, while their
+    rows of ``few`` are repeated once per part.  With ``keep_few``, rows of
+    ``few`` without a match stay, as in a left join.
     """
-    salted_big = big.withColumn("_salt", F.floor(F.rand(seed=7) * salts).cast("long"))
-    every_salt = F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
-    salted_small = small.withColumn("_salt", F.explode(every_salt))
-    return salted_big.join(salted_small, [*on, "_salt"], how).drop("_salt")
+    # A thousand rows at most, so they can go to every task.
+    frequent = F.broadcast(frequent_keys(many, on, rows_per_task))
+    parts = F.coalesce("_parts", F.lit(1))
+    part = F.pmod(F.xxhash64(*spread_by), parts).cast("int")
+    dealt = many.join(frequent, on, "left").withColumn("_part", part).drop("_parts").withColumn("_matched", F.lit(True))
+    repeated = few.join(frequent, on, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    joined = repeated.join(dealt, [on, "_part"], "left" if keep_few else "inner")
+    if keep_few:
+        # A frequent key has a match in some part; copies that found none are no rows of their own.
+        joined = joined.where(F.col("_parts").isNull() | F.col("_matched"))
+    return joined.drop("_part", "_parts", "_matched")
 
 
 def join_on_counted_keys(

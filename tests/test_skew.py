@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from policyframe.operators import history
-from policyframe.operators.skew import next_greater, replicate_rows, salted_join
+from policyframe.operators.skew import frequent_keys, next_greater, replicate_rows, spread_join
 from policyframe.plans.jobs import bag_equal
 from policyframe.sources.schemas import POLICY_STATUS_HISTORY
 
@@ -21,11 +21,22 @@ def test_replicate_rows_small_and_chunked_counts(spark):
     assert out.columns == ["k"]
 
 
-def test_salted_join_equals_plain_join(spark):
-    big = spark.createDataFrame([(i, "A" if i % 3 else "B") for i in range(200)] + [(7, "A")] * 5, "id int, p string")
-    small = spark.createDataFrame([("A", 1), ("A", 2), ("B", 3), ("C", 4)], "p string, c int")
-    assert bag_equal(salted_join(big, small, ["p"], salts=8), big.join(small, "p"))
-    assert bag_equal(salted_join(big, small, ["p"], "left", salts=8), big.join(small, "p", "left"))
+def test_spread_join_equals_plain_join(spark):
+    many = spark.createDataFrame([(i, "A" if i % 3 else "B") for i in range(200)] + [(7, "A")] * 5 + [(8, None)], "id int, p string")
+    few = spark.createDataFrame([("A", 1), ("A", 2), ("B", 3), ("C", 4), (None, 5)], "p string, c int")
+    for rows_per_task in (10, 100, 1000):
+        for keep, how in ((False, "inner"), (True, "left")):
+            got = spread_join(few, many, "p", ["id"], keep, rows_per_task)
+            assert bag_equal(got, few.join(many, "p", how))
+
+
+def test_a_frequent_key_is_spread_over_tasks(spark):
+    many = spark.range(20_000).select("id", F.when(F.col("id") < 15_000, "hot").otherwise(F.col("id").cast("string")).alias("p"))
+    frequent = {row.p: row._parts for row in frequent_keys(many, "p", 2000).collect()}
+    assert frequent == {"hot": 8}
+    few = spark.createDataFrame([("hot", 1), ("16000", 2), ("none", 3)], "p string, c int")
+    joined = spread_join(few, many, "p", ["id"], keep_few=True, rows_per_task=2000)
+    assert joined.count() == 15_002
 
 
 def test_next_greater_matches_lead(spark):
