@@ -193,6 +193,53 @@ def period_contains(day: Column) -> Column:
     return (F.col("start_date") <= day) & (F.col("end_date").isNull() | (day <= F.col("end_date")))
 
 
+def changes_by_day(history: DataFrame) -> DataFrame:
+    """The change that holds from each start day on: policy_id, start_date, status, updated_at.
+
+    Of several changes on one day, that is the last one in change order; the
+    periods of the others end before they start.  Rows without a start day
+    begin no period that contains a day.
+    """
+    # NULL is last in change order, so it wins.
+    order = F.struct(F.col("updated_at").isNull(), "updated_at", F.col("status").isNull(), "status")
+    last = F.max_by(F.struct("status", "updated_at"), order)
+    return (
+        history.where(F.col("start_date").isNotNull())
+        .groupBy("policy_id", "start_date").agg(last.alias("_change"))
+        .select("policy_id", "start_date", "_change.status", "_change.updated_at")
+    )
+
+
+def periods_on_days(history: DataFrame, asked: DataFrame) -> DataFrame:
+    """The status period that contains each asked day, as the rows of ``asked`` with the period's columns.
+
+    ``asked`` has policy_id, day and any other columns; a day without a period
+    keeps its row with NULLs.  Days and changes are stacked, and one window over
+    each policy's days carries the latest change forward.  Where ``asked`` is
+    distinct, its rows are bounded by the calendar, however many changes or
+    payments a policy has.
+    """
+    change = F.struct(F.col("status").alias("policy_status"), "start_date", "updated_at")
+    others = [c for c in asked.columns if c not in ("policy_id", "day")]
+    changes = changes_by_day(history).select(
+        "policy_id", F.col("start_date").alias("day"), F.lit(False).alias("_asked"), change.alias("_change"), "start_date",
+        *(F.lit(None).cast(asked.schema[c].dataType).alias(c) for c in others),
+    )
+    stacked = changes.union(asked.select(
+        "policy_id", "day", F.lit(True), F.lit(None).cast(changes.schema["_change"].dataType), F.lit(None).cast("date"), *others
+    ))
+    by_day = Window.partitionBy("policy_id").orderBy("day", "_asked")
+    next_start = F.expr("lead(start_date) IGNORE NULLS OVER (PARTITION BY policy_id ORDER BY day, _asked)")
+    return (
+        stacked.select("*", F.last("_change", ignorenulls=True).over(by_day).alias("_current"), next_start.alias("_next"))
+        .where("_asked")
+        .select(
+            *asked.columns, "_current.policy_status", "_current.start_date",
+            F.when(F.col("_current").isNotNull(), previous_day("_next")).alias("end_date"), "_current.updated_at",
+        )
+    )
+
+
 def status_as_of(periods: DataFrame, day) -> DataFrame:
     """Every status period that contains ``day`` (both ends inclusive)."""
     d = as_date(day)

@@ -18,12 +18,12 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policyframe.functions.calendar import month_start, previous_day
+from policyframe.functions.calendar import month_start
 from policyframe.functions.kpis import with_kpis, zero_fill
-from policyframe.operators.history import active_rows
+from policyframe.operators.history import active_rows, periods_on_days
 from policyframe.operators.portfolio import (
     SEGMENT_COLUMNS,
     active_multiplicity,
@@ -157,34 +157,11 @@ def status_timeline(history: DataFrame, calendar: DataFrame) -> DataFrame:
     """For each month of the activity calendar, the policy's status period on day 1 of the month.
 
     No period on day 1 (a policy that starts mid-month) gives one row with a
-    NULL status.  Of several changes on one day, the last one in change order
-    holds from that day on; the others end before they start and cover no day.
-
-    The last change of each day and the month starts are stacked, and one window
-    over each policy's days carries the latest change forward.  Its rows are
-    bounded by the calendar, not by how many changes or payments a policy has.
+    NULL status.
     """
-    change = F.struct("status", "start_date", "updated_at")
-    # NULL is last in change order, so it wins.
-    order = F.struct(F.col("updated_at").isNull(), "updated_at", F.col("status").isNull(), "status")
-    changes = history.where("start_date is not null").groupBy("policy_id", "start_date").agg(F.max_by(change, order).alias("change"))
-    none = F.lit(None)
-    stacked = changes.select(
-        "policy_id", F.col("start_date").alias("day"), F.lit(False).alias("asked"), none.cast("int").alias("year"), none.cast("int").alias("month"),
-        "change", F.col("start_date").alias("change_day"),
-    ).union(calendar.select(
-        "policy_id", month_start("year", "month"), F.lit(True), "year", "month", none.cast(changes.schema["change"].dataType), none.cast("date"),
-    ))
-    by_day = Window.partitionBy("policy_id").orderBy("day", "asked")
-    next_day = F.expr("lead(change_day) IGNORE NULLS OVER (PARTITION BY policy_id ORDER BY day, asked)")
-    return (
-        stacked.withColumn("current", F.last("change", ignorenulls=True).over(by_day))
-        .withColumn("next_day", next_day)
-        .where("asked")
-        .select(
-            "policy_id", "year", "month", F.col("current.status").alias("policy_status"), "current.start_date",
-            F.when(F.col("current").isNotNull(), previous_day("next_day")).alias("end_date"), "current.updated_at",
-        )
+    asked = calendar.select("policy_id", month_start("year", "month").alias("day"), "year", "month")
+    return periods_on_days(history, asked).select(
+        "policy_id", "year", "month", "policy_status", "start_date", "end_date", "updated_at"
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from policyframe.operators import billing, history, marts, portfolio, quality, reports
+from policyframe.operators import adequacy, billing, experience, history, marts, portfolio, quality, reports
 from policyframe.plans import jobs
 from policyframe.plans.models import build_models
 from policyframe.session import workspace
@@ -277,6 +277,27 @@ def expand_coverage_templates(spark: SparkSession, root: str) -> DataFrame:
     return reports.expand_coverage_templates(m.stage_policies, catalogue)
 
 
+def lapse_reinstatement(spark: SparkSession, root: str, last=billing.DEFAULT_LAST) -> DataFrame:
+    """Lapses and reinstatements per product and month since the start of cover."""
+    m = _models(spark, root)
+    return experience.lapse_reinstatement(m.stage_status_history, m.stage_policies, last)
+
+
+def contract_boundary_test(spark: SparkSession, root: str) -> DataFrame:
+    """Premiums and claims by the policy's status on their day; stores those outside cover as a table."""
+    m = _models(spark, root)
+    money = experience.money_rows(m.stage_premiums, m.stage_claims)
+    statuses = _stored(experience.statuses_on_money_days(money, m.stage_status_history), "statuses_on_money_days")
+    _stored(experience.money_outside_cover(money, statuses), "money_outside_cover")
+    return experience.contract_boundary_totals(money, statuses, m.stage_policies)
+
+
+def premium_adequacy(spark: SparkSession, root: str, as_of="2025-12-31") -> DataFrame:
+    """Expected claims and loss ratio per insured segment of the active book."""
+    segments = adequacy.segment_totals(_models(spark, root, as_of).portfolio_summary)
+    return adequacy.premium_adequacy(_stored(segments, "segment_totals"))
+
+
 # Months in force
 
 
