@@ -36,8 +36,8 @@ def final_messages(events: DataFrame) -> DataFrame:
     ``events`` has conv_id, seq, kind, role, text.  Kind ``message`` opens a
     message with its text, ``delta`` appends to the latest message, ``edit``
     replaces its text, and ``regenerate`` starts it afresh.  Events run in order
-    of seq; equal ones run by kind, role and text.  A NULL kind counts as
-    ``message``, a NULL text or role as empty.  Pieces before the first message
+    of seq; equal ones run by kind, role and text, and repeated rows one after
+    another, as events of their own.  A NULL kind counts as ``message``, a NULL text or role as empty.  Pieces before the first message
     form a message of their own, which takes the role of its first event.
     """
     filled = events.select(
@@ -45,11 +45,13 @@ def final_messages(events: DataFrame) -> DataFrame:
         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
     )
     in_order = Window.partitionBy("conv_id").orderBy("seq", F.col("kind") != "message", "kind", "role", "text")
+    # By default, a window's sums would take in all rows of equal order at once.
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = filled.select(
         "*",
         F.row_number().over(in_order).alias("place"),
-        F.count_if(F.col("kind") == "message").over(in_order).alias("opened"),
-        F.count_if(F.col("kind") != "delta").over(in_order).alias("version"),
+        F.count_if(F.col("kind") == "message").over(so_far).alias("opened"),
+        F.count_if(F.col("kind") != "delta").over(so_far).alias("version"),
     )
     pieces = F.array_sort(F.collect_list(F.struct("place", "version", "role", "text")))
     current = F.filter("pieces", lambda piece: piece["version"] == F.element_at("pieces", -1)["version"])
