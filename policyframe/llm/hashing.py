@@ -19,6 +19,8 @@ SLICE_BYTES, SLICE_ROWS = 1 << 20, 2048
 _INVERSE = U64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+# Masks that keep the first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -80,10 +82,17 @@ def prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sums, powers(_INVERSE, len(data) + 1)
 
 
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """For every place, the number that its next eight bytes form; past the end come zeros."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data) + 1, np.dtype("<u8"), padded, strides=(1,))
+
+
 def word_hashes(part: Slice, longest: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words, A-Z taken as a-z, and for each row the index of its first word (plus the end).
 
-    With ``longest``, only that many leading bytes of a word count.
+    A word's hash sums up well-mixed values of its eight-byte pieces and their
+    places.  With ``longest``, only that many leading bytes of a word count.
     """
     in_word = ~_IS_SPACE[part.data]
     edge = np.zeros(len(part.data) + 1, bool)
@@ -94,9 +103,16 @@ def word_hashes(part: Slice, longest: int | None = None) -> tuple[np.ndarray, np
     ends = np.flatnonzero(in_word & (~after | edge[1:])) + 1
     if longest:
         ends = np.minimum(ends, starts + longest)
-    sums, back = prefix_hashes(_LOWER[part.data])
-    hashes = mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
-    return hashes, np.searchsorted(starts, part.offsets)
+    sizes = ends - starts
+    pieces = -(-sizes // 8)
+    first_piece = np.cumsum(pieces) - pieces
+    word = np.repeat(np.arange(len(starts)), pieces)
+    place = np.arange(len(word)) - first_piece[word]
+    held = np.minimum(sizes[word] - 8 * place, 8)
+    values = eight_bytes(_LOWER[part.data])[starts[word] + 8 * place] & _FIRST_BYTES[held]
+    mixed = mix(values + mix(place.astype(np.uint64) + GOLDEN))
+    sums = np.add.reduceat(mixed, first_piece) if len(starts) else mixed
+    return mix(sums + sizes.astype(np.uint64)), np.searchsorted(starts, part.offsets)
 
 
 def shingle_sets(part: Slice, width: int) -> tuple[np.ndarray, np.ndarray]:

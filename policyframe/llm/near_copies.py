@@ -9,8 +9,9 @@ registers drops candidates that are clearly apart; the rest are compared on
 their full sets.
 
 Documents with equal sets count once.  Within a band value, every member is
-first compared with the smallest one; only members that are still unconnected
-are then compared with each other, in blocks.  No step pairs up a whole group.
+first compared with the smallest one.  Most members are then connected; only
+the strays are compared with the others, in blocks.  No step pairs up a whole
+group.
 """
 
 from __future__ import annotations
@@ -89,7 +90,7 @@ def likeliest_overlap(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b:
 def sketches(docs: DataFrame, width: int, count: int = REGISTERS, whole: bool = False) -> DataFrame:
     """doc_id, n_shingles, set_key (equal for equal sets only; NULL without words) and registers.
 
-    With ``whole``, ``elements`` holds the set itself, as the sorted high halves of its hashes; else it is NULL.
+    With ``whole``, ``elements`` holds the set itself, as the sorted hashes of its windows; else it is NULL.
     """
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,14 +104,13 @@ def sketches(docs: DataFrame, width: int, count: int = REGISTERS, whole: bool =
                     sums = np.concatenate([[U64(0)], np.cumsum(mix(elements + U64(k + 1)))])
                     keys[:, k] = sums[ends[1:]] - sums[ends[:-1]]
                 lines = registers(elements, row, part.rows, count)
-                high = (elements >> U64(32)).astype(np.uint32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"].slice(part.first_row, part.rows),
                         pa.array(sizes),
                         pa.array([k.tobytes() if n else None for k, n in zip(keys, sizes)], pa.binary()),
                         pa.array([line.tobytes() for line in lines], pa.binary()),
-                        pa.array([high[a:b].tobytes() if whole else None for a, b in zip(ends, ends[1:])], pa.binary()),
+                        pa.array([elements[a:b].tobytes() if whole else None for a, b in zip(ends, ends[1:])], pa.binary()),
                     ],
                     names=["doc_id", "n_shingles", "set_key", "registers", "elements"],
                 )
@@ -164,20 +164,21 @@ def _likely(pairs: DataFrame, threshold: int) -> DataFrame:
     return pairs.mapInArrow(plausible, "a bigint, b bigint")
 
 
-def _missing_links(members: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+def _missing_links(placed: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """Links between different components that share a band value.
 
-    ``members`` has bucket, doc_id and component; ``sets`` has doc_id, registers
-    and elements.  A large bucket is split into blocks, and every two blocks meet in a task of their
-    own.  Partners are compared on their full sets, the likeliest first; once
-    two components are linked, their other members need no comparison.
+    ``placed`` has bucket, doc_id, component and whether that is the ``main``
+    component of the bucket, with the numbers of blocks for members of it and
+    for the other members, the strays; ``sets`` has doc_id, registers and
+    elements.  Every block of strays meets every block of the bucket in a task
+    of its own, and the main blocks never meet each other.  Partners are compared
+    on their full sets, the likeliest first; once two components are linked,
+    their other members need no comparison.
     """
-    blocks = (F.floor(F.count("*").over(Window.partitionBy("bucket")) / BLOCK) + 1).cast("int")
-    dealt = members.withColumn("blocks", blocks).withColumn(
-        "block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    )
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    met = dealt.withColumn("other", F.explode(every)).select(
+    block = F.pmod(F.xxhash64("doc_id"), F.when(F.col("main"), F.col("main_blocks")).otherwise(F.col("stray_blocks"))).cast("int")
+    dealt = placed.withColumn("block", F.when(F.col("main"), F.col("stray_blocks") + block).otherwise(block))
+    partners = F.col("stray_blocks") + F.when(F.col("main"), 0).otherwise(F.col("main_blocks"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1))).select(
         "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block",
         "doc_id", "component",
     ).join(sets.select("doc_id", "registers", "elements"), "doc_id")
@@ -186,7 +187,7 @@ def _missing_links(members: DataFrame, sets: DataFrame, threshold: int) -> DataF
     def compared(key: tuple, table: pa.Table) -> pa.Table:
         ids, home = table["doc_id"].to_numpy(), table["component"].to_numpy().copy()
         lines, side = _registers_of(table["registers"].combine_chunks()), table["block"].to_numpy()
-        sets = [np.frombuffer(elements, np.uint32) for elements in table["elements"].to_pylist()]
+        sets = [np.frombuffer(elements, np.uint64) for elements in table["elements"].to_pylist()]
         left, right = np.flatnonzero(side == key[1].as_py()), np.flatnonzero(side == key[2].as_py())
         found = []
         for i in left:
@@ -244,8 +245,15 @@ def near_copy_groups(docs: DataFrame, width: int = 5, threshold: int = 80) -> Da
     placed = members.select("bucket", "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    unsure = settled(placed.join(mixed.where("low != high").select("bucket"), "bucket"))
+    sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("bucket").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main")).where("n > main.n")
+    blocks = largest.select(
+        "bucket", F.col("main.component").alias("main_component"), (F.floor(F.col("main.n") / BLOCK) + 1).cast("int").alias("main_blocks"),
+        (F.floor((F.col("n") - F.col("main.n")) / BLOCK) + 1).cast("int").alias("stray_blocks"),
+    )
+    unsure = settled(
+        placed.join(blocks, "bucket").withColumn("main", F.col("component") == F.col("main_component")).drop("main_component")
+    )
     fine = sketches(texts.join(unsure.select("doc_id").distinct(), "doc_id"), width, FINE_REGISTERS, whole=True)
     missing = _missing_links(unsure, fine, threshold)
     groups = components(groups.select("node", "component").toDF("a", "b").union(missing))
