@@ -114,7 +114,7 @@ def pack(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
     the document before the piece), length, ids_crc32 (of the ids as
     little-endian 32-bit numbers), doc_tokens, sequence_id, offset (in the
     sequence), tier (length the sequence is padded to) and step_group.  Repeated
-    rows are packed as documents of their own.
+    rows, and rows without a doc_id, are packed as documents of their own.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -122,7 +122,7 @@ def pack(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
         encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens=SPECIAL)
         task = TaskContext.get().partitionId() << 32
         sequence = group = 0
-        names: list[int] = []
+        names: list[int | None] = []
         tokens: dict[int, np.ndarray] = {}
         stretches: list[tuple[int, int, int]] = []
 
@@ -130,21 +130,23 @@ def pack(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
             nonlocal sequence, group, stretches
             windows, left = packed_windows(stretches, last)
             groups, group = step_groups(windows, group)
-            rows = []
+            ids_of, rows = [], []
             for (tier, window), step in zip(windows, groups):
                 offset = 0
                 for length, doc, start, end in window:
                     ids = tokens[doc]
                     crc = zlib.crc32(ids[start:end].tobytes())
-                    rows.append((names[doc], start, length, crc, len(ids), task + sequence, offset, tier, task + step))
+                    ids_of.append(names[doc])
+                    rows.append((start, length, crc, len(ids), task + sequence, offset, tier, task + step))
                     offset += length
                 sequence += 1
             stretches = [(doc, start, end) for _, doc, start, end in left]
             for doc in tokens.keys() - {doc for doc, _, _ in stretches}:
                 del tokens[doc]
-            columns = np.array(rows, np.int64).reshape(-1, 9).T
-            types = [pa.int64()] * 7 + [pa.int32(), pa.int64()]
-            return pa.RecordBatch.from_arrays([pa.array(c).cast(t) for c, t in zip(columns, types)], names=[part.split()[0] for part in SCHEMA.split(", ")])
+            columns = np.array(rows, np.int64).reshape(-1, 8).T
+            types = [pa.int64()] * 6 + [pa.int32(), pa.int64()]
+            arrays = [pa.array(ids_of, pa.int64()), *(pa.array(c).cast(t) for c, t in zip(columns, types))]
+            return pa.RecordBatch.from_arrays(arrays, names=[part.split()[0] for part in SCHEMA.split(", ")])
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
