@@ -103,10 +103,12 @@ def ordered_rules(
     """The rules by falling rejections per second, both measured on ``sample_rows`` documents.
 
     The sample decides only the order of evaluation, never a verdict, so it is
-    taken from the first rows that Spark reads and costs no scan of the table.
-    On an empty table, and among equals, the given order stays.
+    taken from the first rows that Spark finds: reading stops once there are
+    enough, whatever the size of the table.  On an empty table, and among
+    equals, the given order stays.
     """
-    sample = docs.select(whole_text().alias("text")).limit(sample_rows).withColumn("words", words(F.col("text"))).cache()
+    first = docs.select(whole_text().alias("text")).take(sample_rows)
+    sample = docs.sparkSession.createDataFrame(first, "text string").withColumn("words", words(F.col("text"))).cache()
 
     def measured(measure: Column) -> tuple[float, int]:
         best, found = float("inf"), 0
