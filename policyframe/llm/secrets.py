@@ -17,6 +17,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,8 +38,8 @@ KINDS = ("assign", "access", "hex")
 # name = "literal" | 'literal' | other_name, with ":", ":=" and "=>" as well; parts may be joined by "+".
 # Other values have no "value" here and are read as plain ones.
 PAIR = re.compile(
-    r"""(?:(?P<line>^[ \t]*(?:(?:export|set|ENV|-)[ \t]+)?)|(?<![\w.-]))["']?(?P<name>[A-Za-z_][\w.-]{0,80})["']?[ \t]*(?::=|=>|=(?!=)|:(?!//))[ \t]*"""
-    r"""(?P<value>(?:"[^"\n]*+"|'[^'\n]*+'|[A-Za-z_][\w.]{0,80})(?:[ \t]*\+[ \t]*(?:"[^"\n]*+"|'[^'\n]*+'|[A-Za-z_][\w.]{0,80}))*)?""",
+    r"""(?:(?P<line>^[ \t]*(?:(?:export|set|ENV|-)[ \t]+)?)|(?<![\w.-]))["']?(?P<name>[A-Za-z_][\w.-]*+)["']?[ \t]*(?::=|=>|=(?!=)|:(?!//))[ \t]*"""
+    r"""(?P<value>(?:"[^"\n]*+"|'[^'\n]*+'|[A-Za-z_][\w.]*+)(?:[ \t]*\+[ \t]*(?:"[^"\n]*+"|'[^'\n]*+'|[A-Za-z_][\w.]*+))*)?""",
     re.MULTILINE,
 )
 PART = re.compile(r""""(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<name>[A-Za-z_][\w.]*)""")
@@ -81,11 +83,14 @@ def literal_score(literal: str) -> int:
     return 2 + (entropy > 3) + (len(literal) >= 20)
 
 
-def is_secret(name: str, score: int, literal: int) -> bool:
-    """Whether a literal of a score is a secret under a name and its score."""
-    if literal == 1:
-        return score >= STRONG_NAME and name_parts(name)[-1] not in ABOUT
-    return literal > 0 and literal + score >= LEAST_SCORE
+def takes_words(name: str, score: int) -> bool:
+    """Whether a name of a score makes a secret of plain words, too."""
+    return score >= STRONG_NAME and name_parts(name)[-1] not in ABOUT
+
+
+def is_secret(score: int, words: bool, literal: int) -> bool:
+    """Whether a literal of a score is a secret under a name of a score that takes words or not."""
+    return words if literal == 1 else literal > 0 and literal + score >= LEAST_SCORE
 
 
 def bound_names(text: str) -> set[str]:
@@ -107,33 +112,58 @@ def plain_value(text: str, pair: re.Match) -> tuple[int, int] | None:
     return plain.span()
 
 
+@dataclass(eq=False)
+class Assigned:
+    """What a name stands for after an assignment: its own literals, and what it takes over from other names.
+
+    ``asked`` has the names' scores under which everything here has been judged.
+    """
+
+    literals: list[tuple[int, int]]
+    sources: list[Assigned]
+    asked: set[tuple[int, bool]] = field(default_factory=set)
+
+    def unjudged(self, score: int, words: bool) -> Iterator[tuple[int, int]]:
+        """Literals that lead here and were not judged yet under a name as sensitive as this one."""
+        waiting = [self]
+        while waiting:
+            node = waiting.pop()
+            if not any(score <= known and words <= both for known, both in node.asked):
+                node.asked.add((score, words))
+                waiting += node.sources
+                yield from node.literals
+
+
 def assigned_secrets(text: str) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through other names of the same text."""
-    literals: dict[str, set[tuple[int, int]]] = {}
+    assigned: dict[str, Assigned] = {}
     scores: dict[tuple[int, int], int] = {}
     bound = None
     found = set()
     for pair in PAIR.finditer(text):
-        reached = set()
+        reached = Assigned([], [])
         parts = list(PART.finditer(text, *pair.span("value"))) if pair["value"] else []
         names = [part["name"] for part in parts if part["name"]]
         if len(names) == len(parts) and (plain := plain_value(text, pair)):
             bound = bound_names(text) if bound is None else bound
             # A name may be followed by the brackets that close a call or a list.
             whole = not text[pair.end() : plain[1]].strip(")]}")
-            if not (names and whole and all(n in literals or (head := n.split(".")[0]) in bound or head in literals for n in names)):
-                reached.add(plain)
+            if not (names and whole and all(n in assigned or (head := n.split(".")[0]) in bound or head in assigned for n in names)):
+                reached.literals.append(plain)
                 parts = []
         for part in parts:
-            if part["name"]:
-                reached |= literals.get(part["name"], set())
-            else:
-                reached.add(part.span("double" if part["double"] is not None else "single"))
-        literals[pair["name"]] = reached
-        score = name_score(pair["name"])
-        if score:
-            scores |= {span: literal_score(text[slice(*span)]) for span in reached if span not in scores}
-            found |= {span for span in reached if is_secret(pair["name"], score, scores[span])}
+            if not part["name"]:
+                reached.literals.append(part.span("double" if part["double"] is not None else "single"))
+            elif part["name"] in assigned:
+                reached.sources.append(assigned[part["name"]])
+        assigned[pair["name"]] = reached
+        if score := name_score(pair["name"]):
+            words = takes_words(pair["name"], score)
+            for span in reached.unjudged(score, words):
+                if span not in scores:
+                    scores[span] = literal_score(text[slice(*span)])
+                if is_secret(score, words, scores[span]):
+                    found.add(span)
     return sorted(found)
 
 
