@@ -58,7 +58,8 @@ def fair_queue(docs: DataFrame, size: Column, seed: int = 17) -> DataFrame:
     belongs to the budget if at least half of it is served by then, which
     keeps each source within half a document of its target.
 
-    NULL is a source of its own.  Rows that repeat queue one after another.
+    NULL is a source of its own.  Rows that share a doc_id, or have none, queue
+    one after another, in an order that their columns fix.
     Texts without words take no room and are taken once if their place comes
     up.  An empty table gives an empty mix.
     """
@@ -67,7 +68,7 @@ def fair_queue(docs: DataFrame, size: Column, seed: int = 17) -> DataFrame:
         F.col("source").alias("source"),
         F.coalesce(size, F.lit(0)).cast("bigint").alias("size"),
         F.xxhash64(F.lit(seed), F.col("doc_id")).alias("turn"),
-        F.col("doc_id").alias("tie"),
+        F.xxhash64(F.struct("*")).alias("tie"),
     )
     # The turn's leading bits cut every queue into stretches that one task can sum up.
     splits = max(0, (queued.count() // QUEUE_ROWS).bit_length())
