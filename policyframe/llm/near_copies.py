@@ -90,7 +90,7 @@ def likeliest_overlap(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b:
 def sketches(docs: DataFrame, width: int, count: int = REGISTERS, whole: bool = False) -> DataFrame:
     """doc_id, n_shingles, set_key (equal for equal sets only; NULL without words) and registers.
 
-    With ``whole``, ``elements`` holds the set itself, as the sorted hashes of its windows; else it is NULL.
+    With ``whole``, ``elements`` holds the set itself, as the sorted high halves of its hashes; else it is NULL.
     """
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,13 +104,14 @@ def sketches(docs: DataFrame, width: int, count: int = REGISTERS, whole: bool =
                     sums = np.concatenate([[U64(0)], np.cumsum(mix(elements + U64(k + 1)))])
                     keys[:, k] = sums[ends[1:]] - sums[ends[:-1]]
                 lines = registers(elements, row, part.rows, count)
+                high = (elements >> U64(32)).astype(np.uint32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"].slice(part.first_row, part.rows),
                         pa.array(sizes),
                         pa.array([k.tobytes() if n else None for k, n in zip(keys, sizes)], pa.binary()),
                         pa.array([line.tobytes() for line in lines], pa.binary()),
-                        pa.array([elements[a:b].tobytes() if whole else None for a, b in zip(ends, ends[1:])], pa.binary()),
+                        pa.array([high[a:b].tobytes() if whole else None for a, b in zip(ends, ends[1:])], pa.binary()),
                     ],
                     names=["doc_id", "n_shingles", "set_key", "registers", "elements"],
                 )
@@ -165,15 +166,15 @@ def _likely(pairs: DataFrame, threshold: int) -> DataFrame:
 
 
 def _missing_links(placed: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """Links between different components that share a band value.
+    """Pairs (a, b) from different components that share a band value, to be confirmed on their full sets.
 
     ``placed`` has bucket, doc_id, component and whether that is the ``main``
     component of the bucket, with the numbers of blocks for members of it and
     for the other members, the strays; ``sets`` has doc_id, registers and
     elements.  Every block of strays meets every block of the bucket in a task
     of its own, and the main blocks never meet each other.  Partners are compared
-    on their full sets, the likeliest first; once two components are linked,
-    their other members need no comparison.
+    on the halves of their sets' hashes, the likeliest first; once two
+    components are surely linked, their other members need no comparison.
     """
     block = F.pmod(F.xxhash64("doc_id"), F.when(F.col("main"), F.col("main_blocks")).otherwise(F.col("stray_blocks"))).cast("int")
     dealt = placed.withColumn("block", F.when(F.col("main"), F.col("stray_blocks") + block).otherwise(block))
@@ -187,7 +188,7 @@ def _missing_links(placed: DataFrame, sets: DataFrame, threshold: int) -> DataFr
     def compared(key: tuple, table: pa.Table) -> pa.Table:
         ids, home = table["doc_id"].to_numpy(), table["component"].to_numpy().copy()
         lines, side = _registers_of(table["registers"].combine_chunks()), table["block"].to_numpy()
-        sets = [np.frombuffer(elements, np.uint64) for elements in table["elements"].to_pylist()]
+        sets = [np.frombuffer(elements, np.uint32) for elements in table["elements"].to_pylist()]
         left, right = np.flatnonzero(side == key[1].as_py()), np.flatnonzero(side == key[2].as_py())
         found = []
         for i in left:
@@ -196,10 +197,13 @@ def _missing_links(placed: DataFrame, sets: DataFrame, threshold: int) -> DataFr
             likely = np.flatnonzero(same >= least)
             for j in rest[likely[np.argsort(-same[likely])]]:
                 if home[i] != home[j]:
-                    common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                    if 100 * common >= threshold * (len(sets[i]) + len(sets[j]) - common):
+                    common, total = len(np.intersect1d(sets[i], sets[j], assume_unique=True)), len(sets[i]) + len(sets[j])
+                    if 100 * common >= threshold * (total - common):
                         found.append((ids[i], ids[j]))
-                        home[home == home[j]] = home[i]
+                        # Large sets share some halves by chance.
+                        common -= int(10 * len(sets[i]) * len(sets[j]) / 2**32)
+                        if 100 * common >= threshold * (total - common):
+                            home[home == home[j]] = home[i]
         pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
@@ -240,7 +244,11 @@ def near_copy_groups(docs: DataFrame, width: int = 5, threshold: int = 80) -> Da
 
     stars = members.select(F.col("doc_id").alias("a"), F.col("center").alias("b")).distinct()
     likely = _likely(stars.join(side(facts, "a"), "a").join(side(facts, "b"), "b"), threshold)
-    links = _overlapping(likely.join(side(texts, "a"), "a").join(side(texts, "b"), "b"), width, threshold)
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return _overlapping(pairs.join(side(texts, "a"), "a").join(side(texts, "b"), "b"), width, threshold)
+
+    links = confirmed(likely)
     groups = components(links)
     placed = members.select("bucket", "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
@@ -248,14 +256,17 @@ def near_copy_groups(docs: DataFrame, width: int = 5, threshold: int = 80) -> Da
     sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("bucket").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main")).where("n > main.n")
     blocks = largest.select(
-        "bucket", F.col("main.component").alias("main_component"), (F.floor(F.col("main.n") / BLOCK) + 1).cast("int").alias("main_blocks"),
-        (F.floor((F.col("n") - F.col("main.n")) / BLOCK) + 1).cast("int").alias("stray_blocks"),
+        "bucket",
+        # In a bucket of one block, all members count as strays.
+        F.when(F.col("n") > BLOCK, F.col("main.component")).alias("main_component"),
+        F.when(F.col("n") > BLOCK, F.floor(F.col("main.n") / BLOCK) + 1).otherwise(0).cast("int").alias("main_blocks"),
+        F.when(F.col("n") > BLOCK, F.floor((F.col("n") - F.col("main.n")) / BLOCK) + 1).otherwise(1).cast("int").alias("stray_blocks"),
     )
     unsure = settled(
-        placed.join(blocks, "bucket").withColumn("main", F.col("component") == F.col("main_component")).drop("main_component")
+        placed.join(blocks, "bucket").withColumn("main", F.col("component").eqNullSafe(F.col("main_component"))).drop("main_component")
     )
     fine = sketches(texts.join(unsure.select("doc_id").distinct(), "doc_id"), width, FINE_REGISTERS, whole=True)
-    missing = _missing_links(unsure, fine, threshold)
+    missing = confirmed(_missing_links(unsure, fine, threshold))
     groups = components(groups.select("node", "component").toDF("a", "b").union(missing))
     of_set = sets.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id")
