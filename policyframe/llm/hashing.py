@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +15,6 @@ import pyarrow as pa
 U64 = np.uint64
 GOLDEN = U64(0x9E3779B97F4A7C15)
 SLICE_BYTES, SLICE_ROWS = 1 << 20, 2048
-_INVERSE = U64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 # Masks that keep the first 0 to 8 bytes of a little-endian number.
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -32,18 +29,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> U64(31))
 
 
-@cache
-def _power_table(base: int, count: int) -> np.ndarray:
-    out = np.full(count, base, np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
-
-
-def powers(base: np.uint64, count: int) -> np.ndarray:
-    """``base`` to the powers 0, 1, 2, ..., from a table that is made once per process and size."""
-    return _power_table(int(base), 1 << max(count, SLICE_BYTES).bit_length())[:count]
-
-
 @dataclass(frozen=True)
 class Slice:
     """Some rows of a text column: their bytes, and where each row starts and the last one ends."""
@@ -75,24 +60,34 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[Slice]:
         row = end
 
 
-def prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Running sums that give any substring's hash: ``(sums[end] - sums[start]) * back[start]``."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers(GOLDEN, len(data)), out=sums[1:])
-    return sums, powers(_INVERSE, len(data) + 1)
-
-
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """For every place, the number that its next eight bytes form; past the end come zeros."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data) + 1, np.dtype("<u8"), padded, strides=(1,))
 
 
+def string_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hashes of some strings in ``data`` of at least one byte each.
+
+    A hash sums up well-mixed values of a string's eight-byte pieces and their
+    places.  Sums of byte values times powers of one base would be cheaper, but
+    texts of regular patterns can cancel them.
+    """
+    pieces = -(-sizes // 8)
+    first_piece = np.cumsum(pieces) - pieces
+    string = np.repeat(np.arange(len(starts)), pieces)
+    place = np.arange(len(string)) - first_piece[string]
+    held = np.minimum(sizes[string] - 8 * place, 8)
+    values = eight_bytes(data)[starts[string] + 8 * place] & _FIRST_BYTES[held]
+    mixed = mix(values + mix(place.astype(np.uint64) + GOLDEN))
+    sums = np.add.reduceat(mixed, first_piece) if len(starts) else mixed
+    return mix(sums + sizes.astype(np.uint64))
+
+
 def word_hashes(part: Slice, longest: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words, A-Z taken as a-z, and for each row the index of its first word (plus the end).
 
-    A word's hash sums up well-mixed values of its eight-byte pieces and their
-    places.  With ``longest``, only that many leading bytes of a word count.
+    With ``longest``, only that many leading bytes of a word count.
     """
     in_word = ~_IS_SPACE[part.data]
     edge = np.zeros(len(part.data) + 1, bool)
@@ -103,16 +98,7 @@ def word_hashes(part: Slice, longest: int | None = None) -> tuple[np.ndarray, np
     ends = np.flatnonzero(in_word & (~after | edge[1:])) + 1
     if longest:
         ends = np.minimum(ends, starts + longest)
-    sizes = ends - starts
-    pieces = -(-sizes // 8)
-    first_piece = np.cumsum(pieces) - pieces
-    word = np.repeat(np.arange(len(starts)), pieces)
-    place = np.arange(len(word)) - first_piece[word]
-    held = np.minimum(sizes[word] - 8 * place, 8)
-    values = eight_bytes(_LOWER[part.data])[starts[word] + 8 * place] & _FIRST_BYTES[held]
-    mixed = mix(values + mix(place.astype(np.uint64) + GOLDEN))
-    sums = np.add.reduceat(mixed, first_piece) if len(starts) else mixed
-    return mix(sums + sizes.astype(np.uint64)), np.searchsorted(starts, part.offsets)
+    return string_hashes(_LOWER[part.data], starts, ends - starts), np.searchsorted(starts, part.offsets)
 
 
 def shingle_sets(part: Slice, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -4,7 +4,8 @@ The longest previous factor of a position is the longest string that starts
 there and also starts earlier.  In suffix order, the strings that share their
 first bytes are neighbours, so a position has a previous factor of
 ``LENGTH`` bytes exactly if a smaller position stands among the neighbours that
-share that many.  Every byte under such a factor goes; the first copy stays.
+share that many.  Factors are followed up to that length, which decides what
+goes: every byte under such a factor does, and the first copy stays.
 
 To spread the suffix order over a cluster, each ``LENGTH``-byte window is
 represented by its anchor, the ``ANCHOR``-byte string in it with the smallest
@@ -47,8 +48,9 @@ def anchored_stretches(part: hashing.Slice) -> tuple[np.ndarray, np.ndarray, np.
     count = len(data) - LENGTH + 1
     if count <= 0:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
-    sums, back = hashing.prefix_hashes(data)
-    strings = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * back[: len(data) - ANCHOR + 1])
+    strings = np.zeros(len(data) - ANCHOR + 1, np.uint64)
+    for at in range(0, ANCHOR, 8):
+        strings = mix(strings + hashing.eight_bytes(data)[at : at + len(strings)])
     # The high half orders by hash, the low half holds the place and lets the leftmost win.
     smallest = (strings & ~U64(0xFFFFFFFF)) | np.arange(len(strings), dtype=np.uint64)
     width, span = LENGTH - ANCHOR + 1, 1
@@ -64,8 +66,7 @@ def anchored_stretches(part: hashing.Slice) -> tuple[np.ndarray, np.ndarray, np.
     inside = row[:count] == row[LENGTH - 1 : LENGTH - 1 + count]
     new = np.concatenate([[True], anchors[1:] != anchors[:-1]])
     starts, windows = _consecutive(inside, new)
-    ends = starts + windows - 1 + LENGTH
-    return starts, windows, strings[anchors[starts]], mix((sums[ends] - sums[starts]) * back[starts] + windows.astype(np.uint64))
+    return starts, windows, strings[anchors[starts]], hashing.string_hashes(data, starts, windows - 1 + LENGTH)
 
 
 def stretches(docs: DataFrame) -> DataFrame:
@@ -96,6 +97,7 @@ def has_previous_factor(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         order = (ranks[:-step] << U64(32)) | ranks[step:]
         known += step
     neighbours = (ranks[starts] << U64(32)) | ranks[starts + step]
+    # Equal strings stand in order of position, so the nearest smaller position comes right before.
     in_order = np.argsort(neighbours, kind="stable")
     later = np.zeros(len(starts), bool)
     later[in_order[1:]] = neighbours[in_order[1:]] == neighbours[in_order[:-1]]
@@ -166,15 +168,33 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     return marked.where("not first").select("doc_id", "start", "windows").union(_settled_by_suffix_order(unsettled))
 
 
+def _one_text_per_id(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose doc_id stands for one text, and the others: without a doc_id, or with another text than the first.
+
+    The first text of a doc_id is the one with the smallest hash.
+    """
+    hashed = F.xxhash64("text")
+    texts = docs.groupBy("doc_id").agg(F.min(hashed).alias("first"), F.max(hashed).alias("last"))
+    odd = settled(texts.where("doc_id is null or first != last").select("doc_id", "first"))
+    if odd.isEmpty():
+        return docs, docs.limit(0)
+    marked = docs.join(odd.withColumnRenamed("doc_id", "odd_id"), F.col("doc_id").eqNullSafe(F.col("odd_id")), "left")
+    apart = F.coalesce(F.col("first").isNotNull() & (F.col("doc_id").isNull() | (hashed != F.col("first"))), F.lit(False))
+    return marked.where(~apart).select(*docs.columns), marked.where(apart).select(*docs.columns)
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """What remains of every document: doc_id, n_bytes, n_removed, n_spans, kept (bytes).
 
     Texts are taken as UTF-8 bytes.  A byte goes if a string of ``LENGTH`` bytes
     covers it that also starts earlier: in a document with a smaller doc_id, or
-    before in the same one.  NULL and empty texts have no bytes.  Rows that
-    repeat a doc_id are taken as one document and give repeated rows.
+    before in the same one.  NULL and empty texts have no bytes.  Repeated rows
+    are taken as one document and give repeated results.  Rows without a doc_id,
+    and those that give a doc_id another text, have no place in the order of
+    documents: they stay whole and count as nobody's earlier copy.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    docs, apart = _one_text_per_id(docs)
     repeated = repeated_windows(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,6 +219,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    return docs.join(repeated, "doc_id", "left").mapInArrow(
+    whole = apart.select("*", F.lit(None).cast(repeated.schema["runs"].dataType).alias("runs"))
+    return docs.join(repeated, "doc_id", "left").union(whole).mapInArrow(
         cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )
