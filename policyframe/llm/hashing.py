@@ -15,6 +15,7 @@ import pyarrow as pa
 U64 = np.uint64
 GOLDEN = U64(0x9E3779B97F4A7C15)
 SLICE_BYTES, SLICE_ROWS = 1 << 20, 2048
+STRINGS = 1 << 14
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 # Masks that keep the first 0 to 8 bytes of a little-endian number.
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -73,15 +74,19 @@ def string_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np
     places.  Sums of byte values times powers of one base would be cheaper, but
     texts of regular patterns can cancel them.
     """
-    pieces = -(-sizes // 8)
-    first_piece = np.cumsum(pieces) - pieces
-    string = np.repeat(np.arange(len(starts)), pieces)
-    place = np.arange(len(string)) - first_piece[string]
-    held = np.minimum(sizes[string] - 8 * place, 8)
-    values = eight_bytes(data)[starts[string] + 8 * place] & _FIRST_BYTES[held]
-    mixed = mix(values + mix(place.astype(np.uint64) + GOLDEN))
-    sums = np.add.reduceat(mixed, first_piece) if len(starts) else mixed
-    return mix(sums + sizes.astype(np.uint64))
+    hashes = np.zeros(len(starts), np.uint64)
+    every = eight_bytes(data)
+    # Some strings at a time: their pieces take up much more room than the strings' numbers.
+    for some in (slice(at, at + STRINGS) for at in range(0, len(starts), STRINGS)):
+        pieces = -(-sizes[some] // 8)
+        first_piece = np.cumsum(pieces) - pieces
+        string = np.repeat(np.arange(len(pieces)), pieces)
+        place = np.arange(len(string)) - first_piece[string]
+        held = np.minimum(sizes[some][string] - 8 * place, 8)
+        values = every[starts[some][string] + 8 * place] & _FIRST_BYTES[held]
+        mixed = mix(values + mix(place.astype(np.uint64) + GOLDEN))
+        hashes[some] = mix(np.add.reduceat(mixed, first_piece) + sizes[some].astype(np.uint64))
+    return hashes
 
 
 def word_hashes(part: Slice, longest: int | None = None) -> tuple[np.ndarray, np.ndarray]:
