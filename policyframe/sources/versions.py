@@ -114,15 +114,17 @@ class Store:
         for all rows.  ``replaced`` lists the parts whose rows go, all by default.
         """
         observation = Observation("rows_written")
-        counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        rows = F.count(F.lit(1)).alias("rows")
         at = f"{DATA}/{uuid.uuid4().hex}"
         _written.setdefault(self.folder, set()).add(at)
         if isinstance(part, str):
-            counted.write.parquet(f"{self.folder}/{at}")
+            df.observe(observation, rows).write.parquet(f"{self.folder}/{at}")
             new = {part: at}
         else:
-            # Rebalancing gathers the rows of a part and still splits one that is large.
-            counted.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self.folder}/{at}")
+            # Rebalancing gathers the rows of a part and still splits one that is large.  Rows are counted
+            # behind it, in the tasks that write them: steps before a shuffle may run again and count twice.
+            dealt = df.withColumn(PART, part).hint("rebalance", PART).observe(observation, rows)
+            dealt.write.partitionBy(PART).parquet(f"{self.folder}/{at}")
             found = [name for name in _names(self.spark, f"{self.folder}/{at}") if "=" in name]
             new = {name.split("=", 1)[1]: f"{at}/{name}" for name in found}
         old = self.version.tables.get(table, {})
