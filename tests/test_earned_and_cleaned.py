@@ -8,6 +8,7 @@ import pytest
 
 from policyframe.plans import jobs
 from policyframe.plans import queries as q
+from policyframe.sources.tables import read_table
 from tests.book import d, rows, ts, write_book
 
 CLOSING = dt.date(2024, 3, 31)
@@ -120,9 +121,9 @@ def test_cleaning(spark, tmp_path):
     assert len(report) == 7
     assert report["policies"] == (9, 1, 5, 3)
     assert report["coverages"] == (4, 0, 3, 1)
-    kept = {(r.policy_id, r.status) for r in spark.read.parquet(f"{warehouse}/clean/policies.parquet").collect()}
+    kept = {(r.policy_id, r.status) for r in read_table(spark, f"{warehouse}/clean/policies.parquet").collect()}
     assert kept == {("A", "active"), ("B", "cancelled"), ("D", "pending")}
-    assert spark.read.parquet(f"{warehouse}/quarantine/policies.parquet").count() == 5
+    assert read_table(spark, f"{warehouse}/quarantine/policies.parquet").count() == 5
 
     again = jobs.clean_book(spark, f"{warehouse}/clean", str(tmp_path / "again")).collect()
     assert all(r.repeats_removed == r.rows_quarantined == 0 for r in again)
