@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policyframe.functions.calendar import as_date
@@ -19,11 +19,13 @@ DEFAULT_FIRST = dt.date(2023, 1, 1)
 DEFAULT_LAST = dt.date(2025, 12, 31)
 
 
-def billing_calendar(periods: DataFrame, first=DEFAULT_FIRST, last=DEFAULT_LAST) -> DataFrame:
-    """Distinct (policy_id, year, month) whose month shares a day with an active period in [first, last].
+def years_in_force(periods: DataFrame, first=DEFAULT_FIRST, last=DEFAULT_LAST) -> DataFrame:
+    """``(policy_id, year, months)``: the months of each year that share a day with an active period in [first, last].
 
-    Periods with a NULL start are skipped, an open end reaches ``last``, and a
-    period whose clipped end precedes its clipped start is dropped.
+    The months are the bits 1 to 12 of one number, so a policy takes a row a
+    year, and combining the numbers of all periods counts a month once.  Periods
+    with a NULL start are skipped, an open end reaches ``last``, and a period
+    whose clipped end precedes its clipped start is dropped.
     """
     lo, hi = as_date(first), as_date(last)
     start = F.greatest(F.col("start_date"), lo)
@@ -33,21 +35,38 @@ def billing_calendar(periods: DataFrame, first=DEFAULT_FIRST, last=DEFAULT_LAST)
         .select("policy_id", start.alias("_start"), end.alias("_end"))
         .where(F.col("_end") >= F.col("_start"))
     )
-    months = spans.select(
-        "policy_id",
-        F.explode(
-            F.sequence(F.trunc("_start", "month"), F.trunc("_end", "month"), F.expr("INTERVAL 1 MONTH"))
-        ).alias("_month"),
-    )
-    return months.select("policy_id", F.year("_month").alias("year"), F.month("_month").alias("month")).distinct()
+    years = spans.select("*", F.explode(F.sequence(F.year("_start"), F.year("_end"))).alias("year"))
+    first_month = F.when(F.col("year") == F.year("_start"), F.month("_start")).otherwise(1)
+    last_month = F.when(F.col("year") == F.year("_end"), F.month("_end")).otherwise(12)
+    months = _bits(first_month, last_month)
+    return years.groupBy("policy_id", "year").agg(F.bit_or(months).alias("months"))
+
+
+def _bits(first: Column, last: Column) -> Column:
+    """A number whose bits ``first`` to ``last`` are set."""
+    one = F.lit(1).cast("long")
+    return F.call_function("shiftleft", one, last + 1) - F.call_function("shiftleft", one, first)
+
 
+def by_month(years: DataFrame) -> DataFrame:
+    """A row per month for each row of ``years``, whose column ``months`` has the months as bits."""
+    every_month = years.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    return every_month.where(F.getbit("months", F.col("month")) == 1).drop("months")
 
-def monthly_in_force(calendar: DataFrame) -> DataFrame:
+
+def billing_calendar(periods: DataFrame, first=DEFAULT_FIRST, last=DEFAULT_LAST) -> DataFrame:
+    """Distinct (policy_id, year, month) whose month shares a day with an active period in [first, last]."""
+    return by_month(years_in_force(periods, first, last)).select("policy_id", "year", "month")
+
+
+def monthly_in_force(years: DataFrame) -> DataFrame:
     """Policies in force per calendar month; months with none are absent.
 
-    The calendar lists a policy once a month, so its rows are the policies.
+    ``years`` is ``years_in_force``.  Policies with the same months are counted
+    together before these are told apart.
     """
-    return calendar.groupBy("year", "month").agg(F.count("policy_id").alias("policy_count"))
+    alike = years.groupBy("year", "months").agg(F.count("policy_id").alias("_policies"))
+    return by_month(alike).groupBy("year", "month").agg(F.sum("_policies").alias("policy_count"))
 
 
 def missing_premium_months(calendar: DataFrame, premiums: DataFrame) -> DataFrame:
@@ -60,35 +79,39 @@ def missing_premium_months(calendar: DataFrame, premiums: DataFrame) -> DataFram
     return calendar.join(paid, ["policy_id", "year", "month"], "left_anti").select("policy_id", "year", "month")
 
 
-def coverage_units_in_force(calendar: DataFrame, policies: DataFrame, coverages: DataFrame) -> DataFrame:
+def coverage_units_in_force(years: DataFrame, policies: DataFrame, coverages: DataFrame) -> DataFrame:
     """Coverage units in force per calendar month and product.
 
-    For each month of ``billing_calendar`` and each product: the policies in
+    For each month of ``years_in_force`` and each product: the policies in
     force, their coverage rows and their total sum insured (coverage limits),
     the usual basis for spreading a contract's service over its coverage
     period.  Rows without a coverage ID are no coverage: they count in neither
-    figure.  Coverages are summed per policy before they meet the calendar,
-    and a policy takes every product its policies rows name.
+    figure.  Coverages are summed per policy before they meet its years, and
+    over all policies with the same months before these are told apart.  A
+    policy takes every product its policies rows name.
     """
     cover = coverages.where(F.col("coverage_id").isNotNull()).groupBy("policy_id").agg(
         F.count(F.lit(1)).alias("_coverages"), F.sum("coverage_limit").alias("_sum_insured")
     )
     products = policies.select("policy_id", "product_id").distinct()
-    rows = calendar.join(products, "policy_id").join(cover, "policy_id", "left")
-    return rows.groupBy("year", "month", "product_id").agg(
-        F.count_distinct("policy_id").alias("policies_in_force"),
+    # A policy has one row per year and product, so rows are policies.
+    alike = years.join(products, "policy_id").join(cover, "policy_id", "left").groupBy("year", "months", "product_id").agg(
+        F.count(F.lit(1)).alias("_policies"), F.sum("_coverages").alias("_coverages"), F.sum("_sum_insured").alias("_sum_insured")
+    )
+    return by_month(alike).groupBy("year", "month", "product_id").agg(
+        F.sum("_policies").alias("policies_in_force"),
         F.coalesce(F.sum("_coverages"), F.lit(0)).cast("long").alias("coverage_rows"),
         F.sum("_sum_insured").alias("sum_insured"),
     )
 
 
-def coverage_type_monthly(calendar: DataFrame, coverages: DataFrame) -> DataFrame:
+def coverage_type_monthly(years: DataFrame, coverages: DataFrame) -> DataFrame:
     """Coverages in force per calendar month and coverage type, whatever the policy's status today.
 
     Every coverage row with an ID counts in each month of its policy's
-    ``billing_calendar``.  Rows are summed per policy and type first, so a
-    policy joins its months with one row per type, which also makes the joined
-    rows of a type its distinct policies.
+    ``years_in_force``.  Rows are summed per policy and type first, so a policy
+    joins its years with one row per type, which also makes the joined rows of a
+    type its distinct policies.
     """
     per_policy = coverages.where(F.col("coverage_id").isNotNull()).groupBy("policy_id", "coverage_type").agg(
         F.count(F.lit(1)).alias("_rows"),
@@ -96,8 +119,12 @@ def coverage_type_monthly(calendar: DataFrame, coverages: DataFrame) -> DataFram
         F.sum("deductible").alias("_deductible"),
         F.count("deductible").alias("_deductibles"),
     )
-    return calendar.join(per_policy, "policy_id").groupBy("year", "month", "coverage_type").agg(
-        F.count(F.lit(1)).alias("policy_count"),
+    sums = [F.sum(c).alias(c) for c in ("_rows", "_limit", "_deductible", "_deductibles")]
+    alike = years.join(per_policy, "policy_id").groupBy("year", "months", "coverage_type").agg(
+        F.count(F.lit(1)).alias("_policies"), *sums
+    )
+    return by_month(alike).groupBy("year", "month", "coverage_type").agg(
+        F.sum("_policies").alias("policy_count"),
         F.sum("_rows").alias("coverage_rows"),
         F.sum("_limit").alias("total_limit"),
         F.try_divide(F.sum("_deductible"), F.sum("_deductibles")).alias("mean_deductible"),

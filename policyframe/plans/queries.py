@@ -301,6 +301,10 @@ def premium_adequacy(spark: SparkSession, root: str, as_of="2025-12-31") -> Data
 # Months in force
 
 
+def _years_in_force(spark: SparkSession, root: str, first, last) -> DataFrame:
+    return billing.years_in_force(_models(spark, root).status_periods, first, last)
+
+
 def billing_calendar(spark: SparkSession, root: str, first=billing.DEFAULT_FIRST, last=billing.DEFAULT_LAST) -> DataFrame:
     """Policy-months that an active period overlaps within [first, last]."""
     return billing.billing_calendar(_models(spark, root).status_periods, first, last)
@@ -308,7 +312,7 @@ def billing_calendar(spark: SparkSession, root: str, first=billing.DEFAULT_FIRST
 
 def monthly_in_force(spark: SparkSession, root: str, first=billing.DEFAULT_FIRST, last=billing.DEFAULT_LAST) -> DataFrame:
     """Policies in force per month of [first, last]."""
-    return billing.monthly_in_force(billing_calendar(spark, root, first, last))
+    return billing.monthly_in_force(_years_in_force(spark, root, first, last))
 
 
 def missing_premium_months(
@@ -437,7 +441,7 @@ def coverage_units_in_force(
     """Policies, coverage rows and sum insured in force per month and product."""
     m = _models(spark, root)
     return billing.coverage_units_in_force(
-        billing.billing_calendar(m.status_periods, first, last), m.stage_policies, m.stage_coverages
+        billing.years_in_force(m.status_periods, first, last), m.stage_policies, m.stage_coverages
     )
 
 
@@ -445,7 +449,7 @@ def coverage_type_monthly(
     spark: SparkSession, root: str, first=billing.DEFAULT_FIRST, last=billing.DEFAULT_LAST
 ) -> DataFrame:
     """Policies, coverage rows, limits and mean deductible in force per month and coverage type."""
-    return billing.coverage_type_monthly(billing_calendar(spark, root, first, last), _models(spark, root).stage_coverages)
+    return billing.coverage_type_monthly(_years_in_force(spark, root, first, last), _models(spark, root).stage_coverages)
 
 
 def persistency_by_cohort(spark: SparkSession, root: str) -> DataFrame:

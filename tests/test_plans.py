@@ -50,3 +50,20 @@ def test_premium_scan_reads_only_needed_columns(spark, folder):
 def test_status_filter_reaches_the_scan(spark, folder):
     df = q.status_as_of(spark, folder, "2024-06-30")
     assert "PushedFilters" in plan_of(df)
+
+
+# Queries that count policies with the same months together, and their groupings by policy and month: only payments have one.
+MONTHS_TOLD_APART_LAST = {
+    "coverage_units_in_force": 0,
+    "coverage_type_monthly": 0,
+}
+
+
+@pytest.mark.parametrize("name", MONTHS_TOLD_APART_LAST)
+def test_no_row_per_policy_and_month_is_held_in_memory(spark, folder, name):
+    plan = getattr(q, name)(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    groups = re.findall(r"Aggregate \[([^\]]*)\]", plan)
+    by_month = [g for g in groups if "policy_id#" in g and re.search(r"\b(_?month|duration|_groupingexpression)#", g)]
+    # Other groupings by an expression are those by year.
+    by_month = [g for g in by_month if "issue_year" not in g]
+    assert len(by_month) == MONTHS_TOLD_APART_LAST[name], by_month
