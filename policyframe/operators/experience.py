@@ -5,7 +5,7 @@ Statuses count in one spelling here, whatever their case and outer spaces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policyframe.functions.calendar import as_date
@@ -20,9 +20,10 @@ def _products(policies: DataFrame) -> DataFrame:
 
 
 def cover_spells(history: DataFrame, last) -> DataFrame:
-    """Each stretch of days in force up to ``last``: policy_id, first_day, start, end, lapsed, days_out.
+    """Each stretch of days in force up to ``last``: policy_id, first_day, before, start, end, lapsed, days_out.
 
-    ``first_day`` is the policy's first day in force.  A stretch lasts until the
+    ``first_day`` is the policy's first day in force, ``before`` the last day of
+    the stretch before, NULL for the first one.  A stretch lasts until the
     next change, so a policy may have several in a row.  It is ``lapsed`` if the
     next change leaves the policy out of force for another reason than expiry;
     ``days_out`` then counts the days until it is in force again, NULL if it
@@ -43,9 +44,9 @@ def cover_spells(history: DataFrame, last) -> DataFrame:
     ).where("active")
     next_status = F.coalesce("next.status", F.lit(""))
     lapsed = F.col("next").isNotNull() & ~next_status.isin("active", "expired")
+    end = F.coalesce(F.date_sub("next.start", 1), as_date(last))
     return followed.select(
-        "policy_id", "first_day", "start",
-        F.coalesce(F.date_sub("next.start", 1), as_date(last)).alias("end"),
+        "policy_id", "first_day", F.lead(end).over(backwards).alias("before"), "start", end.alias("end"),
         lapsed.alias("lapsed"),
         F.when(lapsed, F.datediff("regained", "next.start")).alias("days_out"),
     )
@@ -58,23 +59,28 @@ def lapse_reinstatement(history: DataFrame, policies: DataFrame, last) -> DataFr
     play no part.  A policy counts once under each product of its policies rows;
     one without such rows is left out.
     """
-    months = F.sequence(F.trunc("start", "month"), F.trunc("end", "month"), F.expr("INTERVAL 1 MONTH"))
-    spells = cover_spells(history, last).select("*", F.explode(months).alias("month"))
-    lapse = F.col("lapsed") & (F.col("month") == F.trunc("end", "month"))
-    boundaries = 12 * (F.year("month") - F.year("first_day")) + F.month("month") - F.month("first_day")
-    per_policy = spells.groupBy("policy_id", boundaries.cast("int").alias("duration")).agg(
-        F.count_if(lapse).alias("lapses"),
-        F.count(F.when(lapse, F.col("days_out"))).alias("reinstated"),
-        F.sum(F.when(lapse, F.col("days_out"))).alias("days_out"),
+    def duration(day: str) -> Column:
+        return 12 * (F.year(day) - F.year("first_day")) + F.month(day) - F.month("first_day")
+
+    # A month that the stretch before has reached is counted there.
+    uncounted = F.greatest(duration("start"), duration("before") + 1)
+    spells = cover_spells(history, last).select(
+        "policy_id", uncounted.alias("from"), duration("end").alias("to"), "lapsed", F.when(F.col("lapsed"), F.col("days_out")).alias("days_out")
+    )
+    # Stretches over the same months are added up before these are told apart.
+    alike = spells.join(_products(policies), "policy_id").groupBy("product_id", "from", "to").agg(
+        F.count(F.lit(1)).alias("policies"), F.count_if("lapsed").alias("lapses"),
+        F.count("days_out").alias("reinstated"), F.sum("days_out").alias("days_out"),
     )
+    months = alike.withColumn("duration", F.explode(F.sequence(F.least("from", "to"), F.col("to"))))
+    ends = F.col("duration") == F.col("to")
     return (
-        per_policy.join(_products(policies), "policy_id")
-        .groupBy("product_id", "duration")
+        months.groupBy("product_id", "duration")
         .agg(
-            F.count(F.lit(1)).alias("policies"),
-            F.sum("lapses").alias("lapses"),
-            F.sum("reinstated").alias("reinstated"),
-            F.sum("days_out").alias("_days_out"),
+            F.sum(F.when(F.col("duration") >= F.col("from"), F.col("policies")).otherwise(0)).alias("policies"),
+            F.sum(F.when(ends, F.col("lapses")).otherwise(0)).alias("lapses"),
+            F.sum(F.when(ends, F.col("reinstated")).otherwise(0)).alias("reinstated"),
+            F.sum(F.when(ends, F.col("days_out"))).alias("_days_out"),
         )
         .select(
             "product_id", "duration", "policies", "lapses", "reinstated",

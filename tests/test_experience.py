@@ -121,3 +121,10 @@ def test_segments_without_premium_are_left_out(spark):
     segments = adequacy.segment_totals(spark.createDataFrame(rows, schema))
     assert [tuple(r)[4:] for r in segments.collect()] == [(100, 12.0)]
     assert adequacy.premium_adequacy(segments.where("total_premium < 0")).count() == 0
+
+
+def test_cover_lost_and_regained_within_one_month(spark):
+    changes = [("active", "2024-01-01"), ("cancelled", "2024-01-05"), ("active", "2024-01-10"), ("cancelled", "2024-02-12")]
+    history = spark.createDataFrame([("P1", status, d(day), None, ts(day)) for status, day in changes], HISTORY)
+    found = experience.lapse_reinstatement(history, spark.createDataFrame([("P1", "A")], POLICIES), LAST).collect()
+    assert {tuple(row) for row in found} == {("A", 0, 1, 1, 1, 1.0, 5.0), ("A", 1, 1, 1, 0, 1.0, None)}

@@ -56,6 +56,7 @@ def test_status_filter_reaches_the_scan(spark, folder):
 MONTHS_TOLD_APART_LAST = {
     "coverage_units_in_force": 0,
     "coverage_type_monthly": 0,
+    "lapse_reinstatement": 0,
 }
 
 
