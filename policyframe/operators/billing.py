@@ -132,7 +132,7 @@ def coverage_type_monthly(years: DataFrame, coverages: DataFrame) -> DataFrame:
 
 
 def covered_days(periods: DataFrame, last=DEFAULT_LAST) -> DataFrame:
-    """``(policy_id, year, month, covered_days)``: days up to ``last`` inside an active period.
+    """``(policy_id, year, covered)``: days up to ``last`` inside an active period, for each month of the year.
 
     A month's days are the bits of one number.  Combining the numbers of all
     periods counts a day once, however many periods hold it, and needs no
@@ -144,20 +144,15 @@ def covered_days(periods: DataFrame, last=DEFAULT_LAST) -> DataFrame:
         .select("policy_id", "start_date", F.least(F.coalesce("end_date", hi), hi).alias("_end"))
         .where(F.col("_end") >= F.col("start_date"))
     )
-    every_month = F.sequence(F.trunc("start_date", "month"), F.trunc("_end", "month"), F.expr("INTERVAL 1 MONTH"))
-    months = spans.select("*", F.explode(every_month).alias("_month"))
-    first_day = F.dayofmonth(F.greatest("start_date", "_month"))
-    last_day = F.dayofmonth(F.least("_end", F.last_day("_month")))
-
-    def days_through(day):
-        return F.call_function("shiftleft", F.lit(1).cast("long"), day)
-
-    return (
-        months.select("policy_id", "_month", (days_through(last_day) - days_through(first_day - 1)).alias("_days"))
-        .groupBy("policy_id", "_month")
-        .agg(F.bit_count(F.bit_or("_days")).cast("int").alias("covered_days"))
-        .select("policy_id", F.year("_month").alias("year"), F.month("_month").alias("month"), "covered_days")
-    )
+    years = spans.select("*", F.explode(F.sequence(F.year("start_date"), F.year("_end"))).alias("year"))
+
+    def days_of(month: int) -> Column:
+        first_day = F.make_date("year", F.lit(month), F.lit(1))
+        start, end = F.greatest("start_date", first_day), F.least("_end", F.last_day(first_day))
+        return F.when(end >= start, _bits(F.dayofmonth(start), F.dayofmonth(end))).otherwise(0)
+
+    days = years.groupBy("policy_id", "year").agg(*(F.bit_or(days_of(m)).alias(f"_{m}") for m in range(1, 13)))
+    return days.select("policy_id", "year", F.array(*(F.bit_count(f"_{m}").cast("int") for m in range(1, 13))).alias("covered"))
 
 
 def earned_premium_monthly(periods: DataFrame, premiums: DataFrame, last=DEFAULT_LAST) -> DataFrame:
@@ -173,13 +168,15 @@ def earned_premium_monthly(periods: DataFrame, premiums: DataFrame, last=DEFAULT
         .groupBy("policy_id")
         .agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("_premium"))
     )
-    all_days = F.sum("covered_days").over(Window.partitionBy("policy_id"))
-    months = covered_days(periods, last).withColumn("_all_days", all_days)
+    in_year = F.aggregate("covered", F.lit(0).cast("long"), lambda days, month: days + month)
+    years = covered_days(periods, last).withColumn("_all_days", F.sum(in_year).over(Window.partitionBy("policy_id")))
     premium = F.coalesce("_premium", F.lit(0))
-    return months.join(paid, "policy_id", "full").select(
+    # Years meet the premium before they are split into months; without cover, there is one empty month.
+    months = years.join(paid, "policy_id", "full").select("*", F.posexplode_outer("covered").alias("_month", "covered_days"))
+    return months.where("covered_days IS NULL OR covered_days > 0").select(
         "policy_id",
         "year",
-        "month",
+        (F.col("_month") + 1).alias("month"),
         F.coalesce("covered_days", F.lit(0)).alias("covered_days"),
         F.coalesce(premium * F.col("covered_days") / F.col("_all_days"), premium.cast("double")).alias("earned_premium"),
     )

@@ -57,6 +57,7 @@ MONTHS_TOLD_APART_LAST = {
     "coverage_units_in_force": 0,
     "coverage_type_monthly": 0,
     "lapse_reinstatement": 0,
+    "earned_premium_monthly": 0,
 }
 
 
