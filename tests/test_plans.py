@@ -58,6 +58,7 @@ MONTHS_TOLD_APART_LAST = {
     "coverage_type_monthly": 0,
     "lapse_reinstatement": 0,
     "earned_premium_monthly": 0,
+    "cohort_earned_loss_ratio": 0,
 }
 
 
