@@ -59,6 +59,7 @@ MONTHS_TOLD_APART_LAST = {
     "lapse_reinstatement": 0,
     "earned_premium_monthly": 0,
     "cohort_earned_loss_ratio": 0,
+    "billing_calendar": 0,
 }
 
 
