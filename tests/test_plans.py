@@ -60,6 +60,7 @@ MONTHS_TOLD_APART_LAST = {
     "earned_premium_monthly": 0,
     "cohort_earned_loss_ratio": 0,
     "billing_calendar": 0,
+    "missing_premium_months": 1,
 }
 
 
