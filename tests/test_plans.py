@@ -61,6 +61,7 @@ MONTHS_TOLD_APART_LAST = {
     "cohort_earned_loss_ratio": 0,
     "billing_calendar": 0,
     "missing_premium_months": 1,
+    "monthly_in_force": 0,
 }
 
 
