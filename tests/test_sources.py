@@ -60,3 +60,11 @@ def test_raw_load_stores_every_row_unchanged(spark, tmp_path):
     # A second load replaces the tables and gives the same counts.
     again = {r.table_name: r.row_count for r in jobs.raw_load(spark, folder, str(tmp_path)).collect()}
     assert again == counts
+
+
+def test_rows_are_compared_with_one_shuffle(spark):
+    left = spark.createDataFrame([("a", None), ("a", None), ("b", 1.5)], "k string, v double")
+    differing = jobs.differing_rows(left, left.union(left.limit(1)))
+    assert [tuple(r.row) for r in differing.collect()] == [("a", None)]
+    same = jobs.differing_rows(left, left)
+    assert same.isEmpty() and same._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
