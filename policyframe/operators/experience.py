@@ -120,9 +120,18 @@ def contract_boundary_totals(money: DataFrame, statuses: DataFrame, policies: Da
     Money is added up per policy and day before any join.  It counts once under
     each product of the policy's rows, and under NULL for unknown policies.
     """
-    daily = money.groupBy("flow", "policy_id", "day").agg(F.count(F.lit(1)).alias("rows"), F.sum(zero_fill("amount")).alias("amount"))
+    flows = ("premium", "claim")
+    sums = [
+        (F.count_if(F.col("flow") == flow).alias(f"_{flow}_rows"), F.sum(F.when(F.col("flow") == flow, zero_fill("amount"))).alias(f"_{flow}"))
+        for flow in flows
+    ]
+    # Both flows share a row, so that the sums meet the statuses where they are, without another shuffle.
+    daily = money.groupBy("policy_id", "day").agg(*(column for pair in sums for column in pair))
+    of_flow = [F.struct(F.lit(flow).alias("flow"), F.col(f"_{flow}_rows").alias("rows"), F.col(f"_{flow}").alias("amount")) for flow in flows]
     per_policy = (
         daily.join(statuses, ["policy_id", "day"], "left")
+        .select("policy_id", "day", "status_on_day", F.inline(F.array(*of_flow)))
+        .where("rows > 0")
         .groupBy("flow", "policy_id", F.year("day").alias("year"), "status_on_day")
         .agg(F.sum("rows").alias("rows"), F.sum("amount").alias("amount"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import re
 
 import pytest
 
@@ -128,3 +129,13 @@ def test_cover_lost_and_regained_within_one_month(spark):
     history = spark.createDataFrame([("P1", status, d(day), None, ts(day)) for status, day in changes], HISTORY)
     found = experience.lapse_reinstatement(history, spark.createDataFrame([("P1", "A")], POLICIES), LAST).collect()
     assert {tuple(row) for row in found} == {("A", 0, 1, 1, 1, 1.0, 5.0), ("A", 1, 1, 1, 0, 1.0, None)}
+
+
+def test_sums_per_day_meet_the_statuses_without_another_shuffle(spark, history, policies):
+    premiums = spark.createDataFrame([("A", "P1", d("2024-01-10"), 5)], "premium_id string, policy_id string, payment_date date, amount long")
+    claims = spark.createDataFrame([("B", "P1", d("2024-01-10"), 2.0)], "claim_id string, policy_id string, claim_date date, claim_amount double")
+    money = experience.money_rows(premiums, claims)
+    totals = experience.contract_boundary_totals(money, experience.statuses_on_money_days(money, history), policies)
+    assert {tuple(row) for row in totals.collect()} == {("premium", "A", 2024, "active", 1, 5.0), ("claim", "A", 2024, "active", 1, 2.0)}
+    plan = totals._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[flow#\d+, policy_id#\d+, day#", plan)
