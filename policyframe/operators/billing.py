@@ -69,14 +69,24 @@ def monthly_in_force(years: DataFrame) -> DataFrame:
     return by_month(alike).groupBy("year", "month").agg(F.sum("_policies").alias("policy_count"))
 
 
-def missing_premium_months(calendar: DataFrame, premiums: DataFrame) -> DataFrame:
-    """Policy-months in force without any payment dated in that month (arrears to chase)."""
-    paid = (
-        premiums.where(F.col("payment_date").isNotNull())
-        .select("policy_id", F.year("payment_date").alias("year"), F.month("payment_date").alias("month"))
-        .distinct()
+def years_paid(premiums: DataFrame) -> DataFrame:
+    """``(policy_id, year, paid)``: the months of each year with a dated payment, as the bits 1 to 12 of one number."""
+    month = F.month("payment_date")
+    dated = premiums.where(F.col("payment_date").isNotNull()).select(
+        "policy_id", F.year("payment_date").alias("year"), _bits(month, month).alias("paid")
     )
-    return calendar.join(paid, ["policy_id", "year", "month"], "left_anti").select("policy_id", "year", "month")
+    return dated.groupBy("policy_id", "year").agg(F.bit_or("paid").alias("paid"))
+
+
+def missing_premium_months(years: DataFrame, premiums: DataFrame) -> DataFrame:
+    """Policy-months in force without any payment dated in that month (arrears to chase).
+
+    ``years`` is ``years_in_force``.  It meets the payments with a row per policy
+    and year, and only the months left over become rows.
+    """
+    unpaid = F.col("months").bitwiseAND(F.bitwise_not(F.coalesce("paid", F.lit(0).cast("long"))))
+    left = years.join(years_paid(premiums), ["policy_id", "year"], "left").select("policy_id", "year", unpaid.alias("months"))
+    return by_month(left).select("policy_id", "year", "month")
 
 
 def coverage_units_in_force(years: DataFrame, policies: DataFrame, coverages: DataFrame) -> DataFrame:

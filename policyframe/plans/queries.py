@@ -320,7 +320,7 @@ def missing_premium_months(
 ) -> DataFrame:
     """Policy-months in force without a payment."""
     return billing.missing_premium_months(
-        billing_calendar(spark, root, first, last), _models(spark, root).stage_premiums
+        _years_in_force(spark, root, first, last), _models(spark, root).stage_premiums
     )
 
 

@@ -52,7 +52,7 @@ def test_status_filter_reaches_the_scan(spark, folder):
     assert "PushedFilters" in plan_of(df)
 
 
-# Queries that count policies with the same months together, and their groupings by policy and month: only payments have one.
+# Queries that keep months as bits of a year until the end, and their groupings by policy and month.
 MONTHS_TOLD_APART_LAST = {
     "coverage_units_in_force": 0,
     "coverage_type_monthly": 0,
@@ -60,7 +60,8 @@ MONTHS_TOLD_APART_LAST = {
     "earned_premium_monthly": 0,
     "cohort_earned_loss_ratio": 0,
     "billing_calendar": 0,
-    "missing_premium_months": 1,
+    "missing_premium_months": 0,
+    "dropped_claims": 0,
     "monthly_in_force": 0,
 }
 
