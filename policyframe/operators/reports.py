@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from policyframe.functions.calendar import as_date
 from policyframe.functions.kpis import safe_ratio, zero_fill
+from policyframe.operators.billing import years_paid
 from policyframe.operators.history import newest_history_rows
 from policyframe.operators.marts import segment_policy_months
 from policyframe.operators.portfolio import (
@@ -131,16 +132,12 @@ def dropped_claims(active_claims: DataFrame, premiums: DataFrame) -> DataFrame:
 
     A claim with a NULL year or month never matches and is listed.
     ``premiums`` is the staged table: an active claim's policy is active, so
-    its payment months are exactly its active premium months.
+    its payment months are exactly its active premium months.  They come as one
+    row per policy and year.
     """
-    paid = premiums.select(
-        "policy_id",
-        F.year("payment_date").alias("claim_year"),
-        F.month("payment_date").alias("claim_month"),
-    ).distinct()
-    return active_claims.join(paid, ["policy_id", "claim_year", "claim_month"], "left_anti").select(
-        *active_claims.columns
-    )
+    paid = years_paid(premiums).withColumnRenamed("year", "claim_year")
+    was_paid = F.coalesce(F.getbit("paid", F.col("claim_month")), F.lit(0)) == 1
+    return active_claims.join(paid, ["policy_id", "claim_year"], "left").where(~was_paid).select(*active_claims.columns)
 
 
 def approx_segment_policy_count(
