@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from policyframe.operators import cleaning
 from policyframe.plans import jobs
 from policyframe.plans import queries as q
 from policyframe.sources.tables import read_table
@@ -127,3 +128,33 @@ def test_cleaning(spark, tmp_path):
 
     again = jobs.clean_book(spark, f"{warehouse}/clean", str(tmp_path / "again")).collect()
     assert all(r.repeats_removed == r.rows_quarantined == 0 for r in again)
+
+
+def odd_premiums():
+    day = d("2024-01-01")
+    return [
+        ("A", "P1", 1, day, "card", 2024), ("B", "P1", 1, day, "card", 2024),
+        ("C", "P1", 1, day, "card", 2024), ("C", "P1", 1, day, "card", 2024), ("C", "P1", 1, day, "card", 2024),
+        ("D", "P1", 1, day, "card", 2024), ("D", "P1", 2, day, "card", 2024),
+        (None, "P1", 1, day, "card", 2024), (None, "P1", 1, day, "card", 2024), (None, None, None, None, None, None),
+        ("", "P1", 1, day, "card", 2024),
+    ]
+
+
+def test_only_rows_that_may_break_a_key_are_judged(spark, tmp_path):
+    tables = rows() | {"premiums": odd_premiums(), "claims": []}
+    source, warehouse = write_book(spark, str(tmp_path / "book"), tables), str(tmp_path / "cleaned")
+    report = {row[0]: tuple(row)[1:] for row in jobs.clean_book(spark, source, warehouse).collect()}
+    assert report["premiums"] == (11, 3, 4, 4)
+    assert report["claims"] == (0, 0, 0, 0)
+    kept = read_table(spark, f"{warehouse}/clean/premiums.parquet").collect()
+    assert sorted(r.premium_id for r in kept) == ["", "A", "B", "C"]
+    # Rows whose key is their own go straight to the clean table.
+    judged = read_table(spark, f"{warehouse}/judged/premiums").collect()
+    assert {r.premium_id for r in judged} == {"C", "D", None}
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 2, 1_000_000])
+def test_repeated_hashes_are_found_however_frequent(spark, rows_per_task):
+    hashed = spark.createDataFrame([(1,), (2,), (2,), (3,), (3,), (3,), (3,), (None,), (None,)], "_hash long")
+    assert sorted(r[0] for r in cleaning.repeated_hashes(hashed, rows_per_task).collect()) == [2, 3]
