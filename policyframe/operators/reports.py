@@ -7,7 +7,7 @@ no join sees the raw payment or claim rows of a large group contract.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyframe.functions.calendar import as_date
@@ -127,6 +127,11 @@ def policy_month_totals(latest: DataFrame, premiums: DataFrame, claims: DataFram
     )
 
 
+def _was_paid(month: str) -> Column:
+    """Whether the column ``month`` is among the months of ``years_paid``; a NULL on either side is not."""
+    return F.coalesce(F.getbit("paid", F.col(month)), F.lit(0)) == 1
+
+
 def dropped_claims(active_claims: DataFrame, premiums: DataFrame) -> DataFrame:
     """Active claims in a policy-month without any payment, which the monthly summary leaves out.
 
@@ -136,8 +141,8 @@ def dropped_claims(active_claims: DataFrame, premiums: DataFrame) -> DataFrame:
     row per policy and year.
     """
     paid = years_paid(premiums).withColumnRenamed("year", "claim_year")
-    was_paid = F.coalesce(F.getbit("paid", F.col("claim_month")), F.lit(0)) == 1
-    return active_claims.join(paid, ["policy_id", "claim_year"], "left").where(~was_paid).select(*active_claims.columns)
+    with_paid = active_claims.join(paid, ["policy_id", "claim_year"], "left")
+    return with_paid.where(~_was_paid("claim_month")).select(*active_claims.columns)
 
 
 def approx_segment_policy_count(
@@ -165,10 +170,12 @@ def kpi_reconciliation(
     Months are those with an active payment or claim (NULL is a month of its
     own).  Each figure is summed per month from policy-month aggregates, and
     the per-month figures meet in outer joins on a NULL-safe year and month.
+    Claims are dropped as in ``dropped_claims``: the months paid come as one row
+    per policy and year, so only the claims are shuffled to find them.
     """
     prem = active_premium_months(latest, premiums)
-    clm = active_claim_months(latest, claims)
-    dropped = clm.join(prem.select("policy_id", "year", "month"), ["policy_id", "year", "month"], "left_anti")
+    clm = active_claim_months(latest, claims).join(years_paid(premiums), ["policy_id", "year"], "left")
+    dropped = F.when(~_was_paid("month"), F.col("claim_amount"))
 
     def monthly(df: DataFrame, **sums) -> DataFrame:
         return df.groupBy("year", "month").agg(*[F.sum(col).alias(name) for name, col in sums.items()])
@@ -180,19 +187,17 @@ def kpi_reconciliation(
         return df.withColumnsRenamed({"year": "_year", "month": "_month"})
 
     money_in = monthly(prem, premium_in="premium_amount").withColumn("_paid", F.lit(True))
-    claims_in = keyed(monthly(clm, claim_in="claim_amount"))
+    claims_in = keyed(monthly(clm, claim_in="claim_amount", claim_dropped=dropped))
     paid = F.col("_paid").isNotNull()
     months = money_in.join(claims_in, same_month(money_in, claims_in), "full").select(
         F.when(paid, F.col("year")).otherwise(F.col("_year")).alias("year"),
         F.when(paid, F.col("month")).otherwise(F.col("_month")).alias("month"),
         "premium_in",
         "claim_in",
+        "claim_dropped",
     )
     reported = keyed(monthly(summary, premium_reported="total_premium", claim_reported="total_claim"))
-    lost = keyed(monthly(dropped, claim_dropped="claim_amount"))
-    with_reported = months.join(reported, same_month(months, reported), "left").drop("_year", "_month")
-    totals = with_reported.join(lost, same_month(with_reported, lost), "left").drop("_year", "_month")
-    return totals.select(
+    return months.join(reported, same_month(months, reported), "left").select(
         "year",
         "month",
         zero_fill("premium_in").cast("long").alias("premium_in"),

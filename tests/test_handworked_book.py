@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from policyframe.plans import queries as q
-from tests.book import AS_OF, write_book
+from tests.book import AS_OF, d, rows, write_book
 
 NULL = None
 
@@ -154,6 +154,21 @@ def test_dropped_claims_and_reconciliation(spark, book):
     assert sum(r.premium_in for r in recon.values()) == sum(r.premium_reported for r in recon.values()) == 710
 
 
+def test_reconciliation_of_undated_and_empty_money(spark, tmp_path):
+    tables = rows()
+    tables["policies"].append(tables["policies"][0])  # P1 counts twice
+    tables["premiums"] = [("A", "P1", None, d("2024-01-20"), "card", 2024), ("B", "P1", 3, None, "card", 2024)]
+    tables["claims"] = [
+        ("C", "P1", 10.0, d("2024-01-07"), "general", "paid"), ("D", "P1", 5.0, None, "general", "paid"),
+        ("E", "P1", None, d("2024-02-07"), "general", "paid"), ("F", "P1", 7.0, d("2024-03-07"), "general", "paid"),
+        ("G", None, 9.0, d("2024-03-07"), "general", "paid"),
+    ]
+    found = q.kpi_reconciliation(spark, write_book(spark, str(tmp_path), tables), AS_OF).collect()
+    assert {(r.year, r.month): (r.premium_in, r.claim_in, r.claim_dropped) for r in found} == {
+        (2024, 1): (0, 20.0, 0.0), (None, None): (6, 10.0, 10.0), (2024, 2): (0, 0.0, 0.0), (2024, 3): (0, 14.0, 14.0),
+    }
+
+
 def test_marts_csv_round_trip(spark, book, tmp_path):
     from policyframe.plans import jobs
     from policyframe.plans.models import build_models

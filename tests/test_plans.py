@@ -52,6 +52,11 @@ def test_status_filter_reaches_the_scan(spark, folder):
     assert "PushedFilters" in plan_of(df)
 
 
+def test_dropped_claims_of_the_reconciliation_meet_a_row_per_policy_and_year(spark, folder):
+    plan = q.kpi_reconciliation(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert "bit_or" in plan and "LeftAnti" not in plan
+
+
 # Queries that keep months as bits of a year until the end, and their groupings by policy and month.
 MONTHS_TOLD_APART_LAST = {
     "coverage_units_in_force": 0,
